@@ -11,9 +11,14 @@ under a fresh folder inside the session's shared work folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chainlens.operators import block_reports, blocks, cross_chain, offline, offline_reports
-from chainlens.sources.tables import read_table
+from chainlens import schemas
+from chainlens.operators import block_reports, blocks, cross_chain, offline, offline_reports, stake
+from chainlens.plans import backfill, compaction, quarantine, ranges, table_functions
+from chainlens.sources import storage
+from chainlens.sources.tables import keep_first, read_cast, read_table, table_path
+from chainlens.streaming import block_times_stream
 
 
 def _bt(spark: SparkSession, root: str) -> DataFrame:
@@ -288,3 +293,157 @@ def recent_offline_brief(spark: SparkSession, root: str) -> DataFrame:
 def operator_flag_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Longest run of consecutive flagged epochs per operator and domain."""
     return offline_reports.operator_flag_streaks(_off(spark, root))
+
+
+# Incremental jobs, compaction and SQL ------------------------------------
+
+
+def _glob_of(path: str) -> str:
+    """A glob matching exactly `path`, so a single landed file can be read as a stream."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def confirmed_range(spark: SparkSession, root: str) -> DataFrame:
+    """Tip, end, stored maximum and next start per ingest job and chain."""
+    return ranges.confirmed_range(spark, _raw(spark, root), _bt(spark, root), _off(spark, root))
+
+
+def backfill_block_times(spark: SparkSession, root: str) -> DataFrame:
+    """Append new block_times rows after the stored ones; returns the appended rows."""
+    run = storage.new_run_dir(spark, "backfill_block_times")
+    return backfill.backfill_block_times(
+        spark,
+        _raw(spark, root),
+        f"{run}/block_times",
+        stored=_bt(spark, root),
+        quarantine_root=f"{run}/quarantine",
+    )
+
+
+def backfill_offline_operators(spark: SparkSession, root: str) -> DataFrame:
+    """Append new offline_operators rows after the stored ones; returns the appended rows."""
+    run = storage.new_run_dir(spark, "backfill_offline_operators")
+    return backfill.backfill_offline_operators(
+        spark, _raw(spark, root), f"{run}/offline_operators", stored=_off(spark, root)
+    )
+
+
+def load_block_times(spark: SparkSession, root: str) -> DataFrame:
+    """Stored block_times under the declared schema, one row per (chain, hash), earliest copy."""
+    bt = read_cast(spark, table_path(root, "block_times"), schemas.BLOCK_TIMES)
+    return keep_first(bt, ["chain", "hash"], ["ingestion_ts_ms"])
+
+
+def load_offline_operators(spark: SparkSession, root: str) -> DataFrame:
+    """Stored offline_operators under the declared schema, one row per event, earliest copy."""
+    off = read_cast(spark, table_path(root, "offline_operators"), schemas.OFFLINE_OPERATORS)
+    return keep_first(off, schemas.OFFLINE_KEY, ["ingestion_ts_ms"])
+
+
+def validate_raw_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks to quarantine, with the reason; good and quarantined blocks are written apart."""
+    run = storage.new_run_dir(spark, "validate_raw_blocks")
+    return quarantine.split_raw_blocks(spark, _raw(spark, root), f"{run}/good", f"{run}/quarantine")
+
+
+def compact_block_times(spark: SparkSession, root: str) -> DataFrame:
+    """The stored block_times rewritten once per block under each row's UTC date."""
+    run = storage.new_run_dir(spark, "compact_block_times")
+    return compaction.compact_block_times(spark, _bt(spark, root), f"{run}/block_times")
+
+
+def compact_offline_operators(spark: SparkSession, root: str) -> DataFrame:
+    """The stored offline_operators rewritten once per event under each row's UTC date."""
+    run = storage.new_run_dir(spark, "compact_offline_operators")
+    return compaction.compact_offline_operators(spark, _off(spark, root), f"{run}/offline_operators")
+
+
+def block_time_stats_range(spark: SparkSession, root: str, start_block: int | None = 100,
+                           end_block: int | None = 2_500_000) -> DataFrame:
+    """The consensus block-time report from the SQL table function, within height bounds."""
+    view = "chainlens_block_times"
+    _bt(spark, root).createOrReplaceTempView(view)
+    name = table_functions.register_block_time_stats(spark, view)
+    args = ", ".join("NULL" if v is None else str(int(v)) for v in (start_block, end_block))
+    return spark.sql(f"SELECT * FROM {name}({args})")
+
+
+# Stake model ---------------------------------------------------------------
+
+
+def _stake_inputs(spark: SparkSession, root: str):
+    return (
+        read_table(spark, root, "bundles"),
+        read_table(spark, root, "operator_stakes"),
+        read_table(spark, root, "domain_epochs"),
+    )
+
+
+def operator_epoch_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Every operator-epoch with expected and required bundles and the verdict."""
+    return stake.operator_epoch_checks(*_stake_inputs(spark, root))
+
+
+def detect_offline(spark: SparkSession, root: str) -> DataFrame:
+    """Operator-epochs flagged offline at the 1% false-positive target."""
+    return stake.detect_offline(*_stake_inputs(spark, root))
+
+
+def flag_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per-domain share of checked operator-epochs that were flagged."""
+    return stake.flag_rate(*_stake_inputs(spark, root))
+
+
+def bundle_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Modelled chance that a slot and a block carry a bundle, per domain epoch."""
+    _, st, ep = _stake_inputs(spark, root)
+    return stake.bundle_coverage(st, ep)
+
+
+def size_slot_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Smallest bundle slot probability reaching each target share, per domain epoch."""
+    _, st, ep = _stake_inputs(spark, root)
+    return stake.size_slot_probability(st, ep, read_table(spark, root, "slot_targets"))
+
+
+def coverage_vs_observed(spark: SparkSession, root: str) -> DataFrame:
+    """Modelled against observed share of bundle-carrying blocks, per domain epoch."""
+    return stake.coverage_vs_observed(*_stake_inputs(spark, root))
+
+
+def offline_event_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """The chain's own offline events against the recomputed detection."""
+    chain_rows = backfill.offline_rows(
+        _raw(spark, root).where(F.col("chain") == F.lit(schemas.CONSENSUS)), 0
+    )
+    return stake.offline_event_agreement(chain_rows, stake.detect_offline(*_stake_inputs(spark, root)))
+
+
+# Streams -------------------------------------------------------------------
+
+
+def stream_block_times(spark: SparkSession, root: str) -> DataFrame:
+    """Tail the landed raw blocks into a block_times root of the stream's own; returns its rows."""
+    run = storage.new_run_dir(spark, "stream_block_times")
+    q = block_times_stream.stream_block_times(
+        spark,
+        _glob_of(table_path(root, "raw_blocks")),
+        f"{run}/block_times",
+        f"{run}/checkpoint",
+        available_now=True,
+    )
+    q.awaitTermination()
+    return storage.read_all_block_times(spark, f"{run}/block_times")
+
+
+def stream_block_time_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly block-time windows from block_times read as a stream; closes open windows at the end."""
+    run = storage.new_run_dir(spark, "stream_block_time_windows")
+    path = _glob_of(table_path(root, "block_times"))
+    q = block_times_stream.stream_block_time_windows(
+        spark, path, f"{run}/windows", f"{run}/checkpoint", available_now=True
+    )
+    q.awaitTermination()
+    return block_times_stream.close_open_windows(
+        spark, path, f"{run}/windows", block_times_stream.final_watermark_ms(q)
+    )

@@ -1,0 +1,33 @@
+"""Reference SQL of the reports, for checking them against an independent engine.
+
+Each `<name>.sql` file sits in a `sql/` folder beside the module whose
+function computes report `<name>`. The queries are written for DuckDB over the
+same tables registered as views under their table names; they restate each
+report's rules directly (window de-duplication, list lambdas, JSON paths), so
+they share no code with the Spark plans.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+_FOLDERS = [_HERE / "operators" / "sql", _HERE / "plans" / "sql"]
+
+
+def sql_for(name: str) -> str:
+    """The reference SQL of report `name`."""
+    for folder in _FOLDERS:
+        p = folder / f"{name}.sql"
+        if p.exists():
+            return p.read_text()
+    raise KeyError(name)
+
+
+def all_sql() -> dict[str, str]:
+    """Every report that has reference SQL, by name."""
+    out = {}
+    for folder in _FOLDERS:
+        for p in sorted(folder.glob("*.sql")):
+            out[p.stem] = p.read_text()
+    return out
