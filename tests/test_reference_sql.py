@@ -1,0 +1,30 @@
+"""Every report with reference SQL matches it on the sf0.01 tables and on the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+import compare
+from chainlens import jobs, reference_sql
+
+NAMES = sorted(reference_sql.all_sql())
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    root = f"{data_dir}/{request.param}"
+    return root, compare.duck(root)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, tables, name):
+    root, con = tables
+    s_cols, s_rows = compare.spark_rows(getattr(jobs, name)(spark, root))
+    d_cols, d_rows = compare.duck_rows(con, reference_sql.sql_for(name))
+    assert s_cols == d_cols
+    assert s_rows == d_rows, compare.diff(s_rows, d_rows)
+
+
+def test_every_reference_sql_has_a_job():
+    for name in NAMES:
+        assert callable(getattr(jobs, name, None)), name
