@@ -41,6 +41,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.maxMetadataStringLength", "10000")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
