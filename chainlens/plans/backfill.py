@@ -18,7 +18,13 @@ from chainlens import schemas
 from chainlens.functions import timeutil
 from chainlens.operators import blocks as block_ops
 from chainlens.operators import offline as offline_ops
-from chainlens.plans.ranges import CONFIRMATION_DEPTH, LOOKBACK_BLOCKS, HeightRange, resolve_ranges
+from chainlens.plans.ranges import (
+    CONFIRMATION_DEPTH,
+    LOOKBACK_BLOCKS,
+    HeightRange,
+    height_maxima,
+    resolve_ranges,
+)
 from chainlens.sources import storage
 from chainlens.sources.tables import read_block_times, read_offline_operators
 
@@ -51,13 +57,12 @@ def _in_ranges(ranges: list[HeightRange], below: int = 0, chain: bool = True) ->
     return reduce(lambda a, b: a | b, conds)
 
 
-def _stored_max(df: DataFrame | None, by_chain: bool) -> dict[str, int | None]:
-    if df is None:
-        return {}
-    if by_chain:
-        return {r[0]: r[1] for r in df.groupBy("chain").agg(F.max("block_number")).collect()}
-    m = df.agg(F.max("block_number")).collect()[0][0]
-    return {schemas.CONSENSUS: m}
+def _maxima(raw: DataFrame, chains: list[str], block_times: DataFrame | None = None,
+            offline_operators: DataFrame | None = None) -> dict[str, tuple[int | None, int | None]]:
+    """(highest landed, highest stored) height per chain, in one small job (one row per chain)."""
+    rows = height_maxima(raw.where(F.col("chain").isin(chains)), block_times, offline_operators).collect()
+    col = "_bt_max" if offline_operators is None else "_off_max"
+    return {r["chain"]: (r["tip_height"], r[col]) for r in rows}
 
 
 def linked_rows_in_ranges(raw: DataFrame, ranges: list[HeightRange], ingestion_ts_ms: int) -> DataFrame:
@@ -92,8 +97,7 @@ def backfill_block_times(
     if stored is None and storage.has_parquet(spark, root):
         stored = read_block_times(spark, root)
     ranges = resolve_ranges(
-        raw,
-        _stored_max(stored, by_chain=True),
+        _maxima(raw, list(schemas.CHAINS), block_times=stored),
         list(schemas.CHAINS),
         k=k,
         start=start,
@@ -161,8 +165,7 @@ def backfill_offline_operators(
     if stored is None and storage.has_parquet(spark, root):
         stored = read_offline_operators(spark, root)
     ranges = resolve_ranges(
-        raw,
-        _stored_max(stored, by_chain=False),
+        _maxima(raw, [schemas.CONSENSUS], offline_operators=stored),
         [schemas.CONSENSUS],
         k=k,
         start=start,

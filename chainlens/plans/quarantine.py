@@ -16,22 +16,29 @@ from chainlens.operators.blocks import validate_raw_blocks
 
 
 def split_raw_blocks(spark: SparkSession, raw: DataFrame, good_root: str, quarantine_root: str) -> DataFrame:
-    """Write good and quarantined raw blocks under separate roots; return the failure list."""
+    """Write good and quarantined raw blocks under separate roots; return the failure list.
+
+    The failure list is written first (it is small and read twice); the raw rows
+    are then scanned once and each row goes to its root.
+    """
     failures_root = f"{quarantine_root}/_failures"
     validate_raw_blocks(raw).write.mode("overwrite").parquet(failures_root)
     failures = spark.read.parquet(failures_root)
-    tagged = raw.join(failures.select("chain", "hash", "reason"), ["chain", "hash"], "left")
-    (
-        tagged.where(F.col("reason").isNull())
-        .drop("reason")
-        .write.mode("append")
-        .partitionBy("chain")
-        .parquet(good_root)
-    )
+    staged = f"{quarantine_root}/_split"
     (
-        tagged.where(F.col("reason").isNotNull())
-        .write.mode("append")
-        .partitionBy("chain", "reason")
-        .parquet(f"{quarantine_root}/blocks")
+        raw.join(failures.select("chain", "hash", "reason"), ["chain", "hash"], "left")
+        .withColumn("status", F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantined")))
+        .write.mode("overwrite")
+        .partitionBy("status", "chain")
+        .parquet(staged)
     )
+    _move(spark, f"{staged}/status=good", good_root)
+    _move(spark, f"{staged}/status=quarantined", f"{quarantine_root}/blocks")
     return failures.select("chain", "block_number", "hash", "reason")
+
+
+def _move(spark: SparkSession, src: str, dst: str) -> None:
+    from chainlens.sources import storage
+
+    if storage.path_exists(spark, src):
+        storage.rename(spark, src, dst)

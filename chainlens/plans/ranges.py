@@ -38,9 +38,30 @@ class HeightRange:
         return self.start is None or self.end is None or self.start > self.end
 
 
-def landed_tips(raw: DataFrame) -> DataFrame:
-    """Highest landed height per chain (one row per chain)."""
-    return raw.groupBy("chain").agg(F.max("block_number").alias("tip_height"))
+def height_maxima(
+    raw: DataFrame, block_times: DataFrame | None, offline_operators: DataFrame | None
+) -> DataFrame:
+    """One row per chain: highest landed, stored block_times and stored offline height.
+
+    The three inputs are unioned as narrow (chain, height) rows and reduced by one
+    aggregate, so a single job with a partial phase scans all of them.
+    """
+    parts = [raw.select("chain", F.col("block_number").alias("_raw"),
+                        F.lit(None).cast("bigint").alias("_bt"), F.lit(None).cast("bigint").alias("_off"))]
+    if block_times is not None:
+        parts.append(block_times.select("chain", F.lit(None).cast("bigint").alias("_raw"),
+                                        F.col("block_number").alias("_bt"), F.lit(None).cast("bigint").alias("_off")))
+    if offline_operators is not None:
+        parts.append(offline_operators.select(F.lit(schemas.CONSENSUS).alias("chain"),
+                                              F.lit(None).cast("bigint").alias("_raw"),
+                                              F.lit(None).cast("bigint").alias("_bt"),
+                                              F.col("block_number").alias("_off")))
+    u = parts[0]
+    for p in parts[1:]:
+        u = u.unionByName(p)
+    return u.groupBy("chain").agg(
+        F.max("_raw").alias("tip_height"), F.max("_bt").alias("_bt_max"), F.max("_off").alias("_off_max")
+    )
 
 
 def confirmed_range(
@@ -53,23 +74,8 @@ def confirmed_range(
 ) -> DataFrame:
     """Per ingest job and chain: tip, end, stored maximum and the start of the next run."""
     jobs = spark.createDataFrame(JOB_CHAINS, "job string, chain string")
-    tips = landed_tips(raw)
-    if block_times is not None:
-        bt_max = block_times.groupBy("chain").agg(F.max("block_number").alias("_bt_max"))
-    else:
-        bt_max = spark.createDataFrame([], "chain string, _bt_max bigint")
-    if offline_operators is not None:
-        off_max = offline_operators.agg(F.max("block_number").alias("_off_max")).select(
-            F.lit(schemas.CONSENSUS).alias("chain"), "_off_max"
-        )
-    else:
-        off_max = spark.createDataFrame([], "chain string, _off_max bigint")
-    # Every side here has one row per chain: broadcasting them is bounded.
-    t = (
-        jobs.join(F.broadcast(tips), "chain", "left")
-        .join(F.broadcast(bt_max), "chain", "left")
-        .join(F.broadcast(off_max), "chain", "left")
-    )
+    # One row per chain: the broadcast is bounded by the number of chains.
+    t = jobs.join(F.broadcast(height_maxima(raw, block_times, offline_operators)), "chain", "left")
     end = F.col("tip_height") - F.lit(k)
     stored = F.when(F.col("job") == "block_times", F.col("_bt_max")).otherwise(F.col("_off_max"))
     default_start = F.when(
@@ -86,8 +92,7 @@ def confirmed_range(
 
 
 def resolve_ranges(
-    raw: DataFrame,
-    stored_max: dict[str, int | None],
+    maxima: dict[str, tuple[int | None, int | None]],
     chains: list[str],
     k: int = CONFIRMATION_DEPTH,
     start: int | None = None,
@@ -96,19 +101,18 @@ def resolve_ranges(
 ) -> dict[str, HeightRange]:
     """Height range per chain for one run, as driver-side literals.
 
-    Collects one row per chain. An explicit `end` bypasses the confirmation
-    depth; an explicit `start` disables resuming. `default_start(end)` gives the
-    start when nothing is stored.
+    `maxima` maps a chain to (highest landed height, highest stored height). An
+    explicit `end` bypasses the confirmation depth; an explicit `start`
+    disables resuming. `default_start(end)` gives the start when nothing is stored.
     """
-    tips = {r["chain"]: r["tip_height"] for r in landed_tips(raw.where(F.col("chain").isin(chains))).collect()}
     out = {}
     for chain in chains:
-        tip = tips.get(chain)
+        tip, stored = maxima.get(chain, (None, None))
         e = end if end is not None else (None if tip is None else tip - k)
         if start is not None:
             s = start
-        elif stored_max.get(chain) is not None:
-            s = stored_max[chain] + 1
+        elif stored is not None:
+            s = stored + 1
         else:
             s = None if e is None else default_start(e)
         out[chain] = HeightRange(chain, tip, s, e)

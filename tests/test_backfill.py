@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from builders import chain_rows, epoch_completed, h, operator_offline, raw_block, raw_df
 
 from chainlens.plans import backfill
-from chainlens.plans.ranges import resolve_ranges
+from chainlens.plans.ranges import height_maxima, resolve_ranges
 from chainlens.sources.tables import read_block_times, read_offline_operators
 
 
@@ -47,7 +47,8 @@ def test_split_backfill_equals_single_run(spark, scratch):
 
 def test_confirmation_range_defaults(spark):
     raw = raw_df(spark, [raw_block("consensus", 10_000, h("c", 1), h("c", 0), ts_ms=1)])
-    r = resolve_ranges(raw, {}, ["consensus"], k=64, default_start=lambda e: max(1, e - 5000))["consensus"]
+    maxima = {r["chain"]: (r["tip_height"], r["_bt_max"]) for r in height_maxima(raw, None, None).collect()}
+    r = resolve_ranges(maxima, ["consensus"], k=64, default_start=lambda e: max(1, e - 5000))["consensus"]
     assert (r.start, r.end) == (4936, 9936)
 
 
