@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens import schemas
-from chainlens.operators import block_reports, blocks, cross_chain, offline, offline_reports, stake
+from chainlens.operators import (
+    block_reports,
+    blocks,
+    bundle_reports,
+    cross_chain,
+    offline,
+    offline_reports,
+    stake,
+)
 from chainlens.plans import backfill, compaction, quarantine, ranges, table_functions
 from chainlens.sources import storage
 from chainlens.sources.tables import keep_first, read_cast, read_table, table_path
@@ -447,3 +455,16 @@ def stream_block_time_windows(spark: SparkSession, root: str) -> DataFrame:
     return block_times_stream.close_open_windows(
         spark, path, f"{run}/windows", block_times_stream.final_watermark_ms(q)
     )
+
+
+# Bundle reports ------------------------------------------------------------
+
+
+def late_bundle_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Per domain and day, how long after their consensus block the indexer saw bundles."""
+    return bundle_reports.late_bundle_observations(read_table(spark, root, "bundles"), _raw(spark, root))
+
+
+def operator_share_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per operator-epoch, bundle share against stake share."""
+    return bundle_reports.operator_share_drift(*_stake_inputs(spark, root))

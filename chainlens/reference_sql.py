@@ -14,6 +14,10 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 _FOLDERS = [_HERE / "operators" / "sql", _HERE / "plans" / "sql"]
 
+# Jobs whose rows carry their own write time (ingestion_ts_ms); their SQL
+# leaves that column null and is compared without it.
+WRITE_TIME = {"backfill_block_times", "backfill_offline_operators", "stream_block_times"}
+
 
 def sql_for(name: str) -> str:
     """The reference SQL of report `name`."""
@@ -24,10 +28,11 @@ def sql_for(name: str) -> str:
     raise KeyError(name)
 
 
-def all_sql() -> dict[str, str]:
-    """Every report that has reference SQL, by name."""
+def all_sql(with_write_time: bool = False) -> dict[str, str]:
+    """Every report that has reference SQL, by name; write-time jobs only when asked."""
     out = {}
     for folder in _FOLDERS:
         for p in sorted(folder.glob("*.sql")):
-            out[p.stem] = p.read_text()
+            if with_write_time or p.stem not in WRITE_TIME:
+                out[p.stem] = p.read_text()
     return out

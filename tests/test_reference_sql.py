@@ -7,7 +7,7 @@ import pytest
 import compare
 from chainlens import jobs, reference_sql
 
-NAMES = sorted(reference_sql.all_sql())
+NAMES = sorted(reference_sql.all_sql(with_write_time=True))
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -19,8 +19,13 @@ def tables(request, data_dir):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, tables, name):
     root, con = tables
-    s_cols, s_rows = compare.spark_rows(getattr(jobs, name)(spark, root))
-    d_cols, d_rows = compare.duck_rows(con, reference_sql.sql_for(name))
+    df = getattr(jobs, name)(spark, root)
+    sql = reference_sql.sql_for(name)
+    if name in reference_sql.WRITE_TIME:
+        df = df.drop("ingestion_ts_ms")
+        sql = f"SELECT * EXCLUDE (ingestion_ts_ms) FROM ({sql})"
+    s_cols, s_rows = compare.spark_rows(df)
+    d_cols, d_rows = compare.duck_rows(con, sql)
     assert s_cols == d_cols
     assert s_rows == d_rows, compare.diff(s_rows, d_rows)
 
