@@ -3,10 +3,10 @@
 `stream_block_times` reads landed raw files as a stream under the declared
 schema and, per micro-batch (`foreachBatch`):
 
-1. extracts narrow block records and writes them to the job's landed-blocks
-   table (`<state_root>/batch_id=<n>`, overwritten if the batch is replayed);
+1. extracts narrow block records and appends them to the job's landed-blocks
+   table, partitioned by chain and height bucket;
 2. reads back only the heights the batch touched, and the heights just below
-   and above them, from that table;
+   and above them, from that table (partition pruning on the bucket);
 3. applies the batch linking rules (one distinct hash at a height and one below
    it, parent matches) to blocks at the touched heights and at the heights
    above them, whose parent may just have landed;
@@ -40,41 +40,81 @@ ROTATE_SECONDS = 60
 WATERMARK_DELAY = "1 hour"
 
 
+# Heights per folder of the landed-blocks table: a micro-batch reads only the
+# folders around the heights it touched.
+STATE_BUCKET = 100_000
+
+
 def _batch_writer(spark: SparkSession, out_root: str, state_root: str, max_rows: int):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        records = block_ops.block_records(batch)
-        records.write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
+        records = block_ops.block_records(batch).withColumn(
+            "height_bucket", F.floor(F.col("block_number") / F.lit(STATE_BUCKET)).cast("bigint")
+        )
+        # Append: a replayed batch adds identical records, removed by `distinct` on read.
+        staged = f"{state_root}/_batches/batch_id={batch_id}"
+        records.write.mode("overwrite").parquet(staged)
+        new = spark.read.parquet(staged)
         bounds = (
-            spark.read.parquet(f"{state_root}/batch_id={batch_id}")
-            .groupBy("chain")
-            .agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi"))
+            new.groupBy("chain")
+            .agg(
+                F.min("block_number").alias("lo"),
+                F.max("block_number").alias("hi"),
+                F.min("timestamp_ms").alias("t_lo"),
+                F.max("timestamp_ms").alias("t_hi"),
+            )
             .collect()
         )
         if not bounds:
+            storage.remove_own(spark, staged)
             return
+        new.write.mode("append").partitionBy("chain", "height_bucket").parquet(f"{state_root}/landed")
         near = reduce(
             lambda a, b: a | b,
             [
                 (F.col("chain") == F.lit(r["chain"]))
+                & F.col("height_bucket").between(
+                    F.lit((r["lo"] - 1) // STATE_BUCKET), F.lit((r["hi"] + 1) // STATE_BUCKET)
+                )
                 & F.col("block_number").between(F.lit(r["lo"] - 1), F.lit(r["hi"] + 1))
                 for r in bounds
             ],
         )
-        landed = spark.read.parquet(state_root).where(near).drop("batch_id").distinct()
-        touched = spark.read.parquet(f"{state_root}/batch_id={batch_id}").select(
+        landed = (
+            spark.read.parquet(f"{state_root}/landed").where(near).drop("height_bucket", "batch_id").distinct()
+        )
+        touched = new.select(
             "chain", F.explode(F.array(F.col("block_number"), F.col("block_number") + 1)).alias("block_number")
         ).distinct()
         ts = storage.now_ms()
         rows = block_ops.linked_blocks(landed).join(touched, ["chain", "block_number"], "left_semi")
         if storage.has_parquet(spark, out_root):
+            # Rows this batch can produce lie at its heights and their dates (one
+            # day of slack either side for parents and children): date pruning.
+            day = 86_400_000
+            dated = reduce(
+                lambda a, b: a | b,
+                [
+                    (F.col("chain") == F.lit(r["chain"]))
+                    & F.col("block_number").between(F.lit(r["lo"] - 1), F.lit(r["hi"] + 1))
+                    & (
+                        F.col("date").isNull()
+                        | F.col("date").between(
+                            timeutil.utc_date_of_ms(F.lit((r["t_lo"] or 0) - day)),
+                            timeutil.utc_date_of_ms(F.lit((r["t_hi"] or 0) + day)),
+                        )
+                    )
+                    for r in bounds
+                ],
+            )
             written = (
                 spark.read.schema(schemas.BLOCK_TIMES)
                 .parquet(out_root)
-                .where(near)
+                .where(dated)
                 .select("chain", "block_number")
             )
             rows = rows.join(written, ["chain", "block_number"], "left_anti")
         storage.write_block_times(block_time_rows(rows, ts), out_root, max_rows)
+        storage.remove_own(spark, staged)
 
     return write_batch
 
