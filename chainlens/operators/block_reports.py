@@ -85,37 +85,46 @@ def block_time_stats(
     return distribution(deltas, "delta_since_parent_ms", exact=exact)
 
 
-def windowed_percentiles(bt: DataFrame) -> DataFrame:
-    """Per chain and UTC hour: rows, approximate p50/p90/p99 and the maximum delta."""
+def windowed_percentiles(bt: DataFrame, duration: str = "1 hour") -> DataFrame:
+    """Per chain and tumbling window of `duration`: rows, approximate p50/p90/p99 and the maximum delta.
+
+    Windows are aligned to the Unix epoch, so hours and days are UTC.
+    """
     rows = stored_blocks(bt, ["timestamp_utc", "delta_since_parent_ms"]).withColumn(
-        "window_start", timeutil.utc_hour_start(F.col("timestamp_utc"))
+        "window_start", F.window("timestamp_utc", duration).start
     )
     d = distribution(rows, "delta_since_parent_ms", ["chain", "window_start"], exact=False)
     return d.select("chain", "window_start", "rows", "p50_ms", "p90_ms", "p99_ms", "max_ms")
 
 
-def rolling_jitter(bt: DataFrame, days: int = 7) -> DataFrame:
-    """Per chain and UTC day: rows, mean, sample deviation, and the mean over the last `days` days.
+def rolling_jitter(bt: DataFrame, grain: str = "day", periods: int = 7) -> DataFrame:
+    """Per chain and UTC day (or hour): rows, mean, sample deviation, and the mean over the last `periods` of them.
 
-    The rolling mean is total delta over total rows of the calendar days in
-    range, from the daily partial sums, so the window runs over one row per
-    day, not over blocks.
+    The rolling mean is total delta over total rows of the `periods` calendar
+    buckets ending at this one (empty buckets add nothing), from the per-bucket
+    partial sums, so the window runs over one row per bucket, not over blocks.
+    With grain "day" the bucket column is the date `day`; with "hour" it is the
+    timestamp `hour`.
     """
     rows = stored_blocks(bt, ["timestamp_utc", "delta_since_parent_ms"])
-    daily = rows.groupBy("chain", timeutil.utc_date(F.col("timestamp_utc")).alias("day")).agg(
+    if grain == "day":
+        bucket = timeutil.utc_date(F.col("timestamp_utc")).alias("day")
+        index = F.unix_date("day")
+    elif grain == "hour":
+        bucket = timeutil.utc_hour_start(F.col("timestamp_utc")).alias("hour")
+        index = F.floor(F.unix_seconds("hour") / F.lit(3600)).cast("bigint")
+    else:
+        raise ValueError("grain must be 'day' or 'hour'")
+    daily = rows.groupBy("chain", bucket).agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("delta_since_parent_ms").alias("mean_ms"),
         F.stddev_samp("delta_since_parent_ms").alias("stddev_ms"),
         F.sum("delta_since_parent_ms").alias("_total"),
     )
-    w = (
-        Window.partitionBy("chain")
-        .orderBy(F.unix_date("day"))
-        .rangeBetween(-(days - 1), 0)
-    )
+    w = Window.partitionBy("chain").orderBy(index).rangeBetween(-(periods - 1), 0)
     return daily.select(
         "chain",
-        "day",
+        grain,
         "rows",
         "mean_ms",
         "stddev_ms",

@@ -156,3 +156,13 @@ def test_midnight_rows_get_their_own_date(spark):
 
     got = {r["block_number"]: r["date"] for r in compacted_block_times(bt_df(spark, rows)).collect()}
     assert got == {2: datetime.date(1970, 1, 1), 3: datetime.date(1970, 1, 2)}
+
+
+def test_rolling_jitter_by_hour_and_window_duration(spark):
+    hour = 3_600_000
+    rows = [bt_row("consensus", 2 + i, d, t) for i, (d, t) in enumerate([(10, 0), (30, 10), (50, 2 * hour), (70, 5 * hour)])]
+    got = {r["hour"].hour: (r["rows"], r["rolling_mean_ms"])
+           for r in block_reports.rolling_jitter(bt_df(spark, rows), grain="hour", periods=3).collect()}
+    assert got == {0: (2, 20.0), 2: (1, 30.0), 5: (1, 70.0)}
+    w = block_reports.windowed_percentiles(bt_df(spark, rows), duration="3 hours").collect()
+    assert sorted((r["window_start"].hour, r["rows"]) for r in w) == [(0, 3), (3, 1)]
