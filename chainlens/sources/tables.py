@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,9 +30,32 @@ def read_cast(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan Parquet written with other physical types and cast to the declared schema.
 
     Merges the schemas of all files (so one chain's extra columns are kept) and
-    casts each declared column; a column no file holds becomes null.
+    casts each declared column; a column no file holds becomes null. When the
+    files disagree on a column's type (text timestamps in one chain, say), each
+    top-level partition folder (`chain=...`) is read with its own schema, cast,
+    and the parts are unioned: one read per folder, not per file.
     """
-    df = spark.read.option("mergeSchema", "true").parquet(path)
+    try:
+        df = spark.read.option("mergeSchema", "true").parquet(path)
+        df.schema  # the footer merge happens here
+    except Exception as merge_error:
+        parts = _partition_folders(spark, path)
+        if not parts:
+            raise merge_error
+        frames = []
+        for name, value, sub in parts:
+            part = read_cast(spark, sub, schema)
+            if name in schema.fieldNames():
+                part = part.withColumn(name, F.lit(value).cast(schema[name].dataType))
+            frames.append(part)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+    return _conform(df, schema)
+
+
+def _conform(df: DataFrame, schema: StructType) -> DataFrame:
     present = set(df.columns)
     return df.select(
         *[
@@ -44,6 +67,20 @@ def read_cast(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
+def _partition_folders(spark: SparkSession, path: str) -> list[tuple[str, str, str]]:
+    """(column, value, folder) of the `column=value` folders directly under `path`."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and "=" in name and not name.startswith(("_", ".")):
+            k, v = name.split("=", 1)
+            out.append((k, v, st.getPath().toString()))
+    return out
+
+
 def read_raw_blocks(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Landed raw blocks of both chains (Parquet or JSON lines dumps)."""
     reader = spark.read.schema(schemas.RAW_BLOCKS)
@@ -105,8 +142,3 @@ def stored_offline(off: DataFrame, columns: Sequence[str] | None = None) -> Data
     out = keep_first(off.select(*needed, "ingestion_ts_ms"), key, ["ingestion_ts_ms"])
     keep = [c for c in off.columns if c in set(needed) | ({"ingestion_ts_ms"} if "ingestion_ts_ms" in cols else set())]
     return out.select(*keep)
-
-
-def lower_hex(c: Column) -> Column:
-    """Hex text compared without regard to case."""
-    return F.lower(c)
