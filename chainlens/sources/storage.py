@@ -133,9 +133,3 @@ def read_all_block_times(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], schemas.BLOCK_TIMES)
     return spark.read.schema(schemas.BLOCK_TIMES).parquet(root).select(*schemas.BLOCK_TIMES_COLUMNS)
 
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (staging); never pass a caller's path here."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

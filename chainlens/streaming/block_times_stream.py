@@ -45,76 +45,77 @@ WATERMARK_DELAY = "1 hour"
 STATE_BUCKET = 100_000
 
 
-def _batch_writer(spark: SparkSession, out_root: str, state_root: str, max_rows: int):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        records = block_ops.block_records(batch).withColumn(
-            "height_bucket", F.floor(F.col("block_number") / F.lit(STATE_BUCKET)).cast("bigint")
-        )
-        # Append: a replayed batch adds identical records, removed by `distinct` on read.
-        staged = f"{state_root}/_batches/batch_id={batch_id}"
-        records.write.mode("overwrite").parquet(staged)
-        new = spark.read.parquet(staged)
-        bounds = (
-            new.groupBy("chain")
-            .agg(
-                F.min("block_number").alias("lo"),
-                F.max("block_number").alias("hi"),
-                F.min("timestamp_ms").alias("t_lo"),
-                F.max("timestamp_ms").alias("t_hi"),
+def _write_linked(spark: SparkSession, new: DataFrame, bounds, out_root: str, state_root: str,
+                  max_rows: int) -> None:
+    """Write the rows that the batch's blocks complete: at their heights and just above."""
+    near = reduce(
+        lambda a, b: a | b,
+        [
+            (F.col("chain") == F.lit(r["chain"]))
+            & F.col("height_bucket").between(
+                F.lit((r["lo"] - 1) // STATE_BUCKET), F.lit((r["hi"] + 1) // STATE_BUCKET)
             )
-            .collect()
-        )
-        if not bounds:
-            storage.remove_own(spark, staged)
-            return
-        new.write.mode("append").partitionBy("chain", "height_bucket").parquet(f"{state_root}/landed")
-        near = reduce(
+            & F.col("block_number").between(F.lit(r["lo"] - 1), F.lit(r["hi"] + 1))
+            for r in bounds
+        ],
+    )
+    landed = spark.read.parquet(f"{state_root}/landed").where(near).drop("height_bucket").distinct()
+    touched = new.select(
+        "chain", F.explode(F.array(F.col("block_number"), F.col("block_number") + 1)).alias("block_number")
+    ).distinct()
+    ts = storage.now_ms()
+    rows = block_ops.linked_blocks(landed).join(touched, ["chain", "block_number"], "left_semi")
+    if storage.has_parquet(spark, out_root):
+        # Rows this batch can produce lie at its heights and their dates (one
+        # day of slack either side for parents and children): date pruning.
+        day = 86_400_000
+        dated = reduce(
             lambda a, b: a | b,
             [
                 (F.col("chain") == F.lit(r["chain"]))
-                & F.col("height_bucket").between(
-                    F.lit((r["lo"] - 1) // STATE_BUCKET), F.lit((r["hi"] + 1) // STATE_BUCKET)
-                )
                 & F.col("block_number").between(F.lit(r["lo"] - 1), F.lit(r["hi"] + 1))
+                & (
+                    F.col("date").isNull()
+                    | F.col("date").between(
+                        timeutil.utc_date_of_ms(F.lit((r["t_lo"] or 0) - day)),
+                        timeutil.utc_date_of_ms(F.lit((r["t_hi"] or 0) + day)),
+                    )
+                )
                 for r in bounds
             ],
         )
-        landed = (
-            spark.read.parquet(f"{state_root}/landed").where(near).drop("height_bucket", "batch_id").distinct()
+        written = (
+            spark.read.schema(schemas.BLOCK_TIMES).parquet(out_root).where(dated).select("chain", "block_number")
         )
-        touched = new.select(
-            "chain", F.explode(F.array(F.col("block_number"), F.col("block_number") + 1)).alias("block_number")
-        ).distinct()
-        ts = storage.now_ms()
-        rows = block_ops.linked_blocks(landed).join(touched, ["chain", "block_number"], "left_semi")
-        if storage.has_parquet(spark, out_root):
-            # Rows this batch can produce lie at its heights and their dates (one
-            # day of slack either side for parents and children): date pruning.
-            day = 86_400_000
-            dated = reduce(
-                lambda a, b: a | b,
-                [
-                    (F.col("chain") == F.lit(r["chain"]))
-                    & F.col("block_number").between(F.lit(r["lo"] - 1), F.lit(r["hi"] + 1))
-                    & (
-                        F.col("date").isNull()
-                        | F.col("date").between(
-                            timeutil.utc_date_of_ms(F.lit((r["t_lo"] or 0) - day)),
-                            timeutil.utc_date_of_ms(F.lit((r["t_hi"] or 0) + day)),
-                        )
-                    )
-                    for r in bounds
-                ],
-            )
-            written = (
-                spark.read.schema(schemas.BLOCK_TIMES)
-                .parquet(out_root)
-                .where(dated)
-                .select("chain", "block_number")
+        rows = rows.join(written, ["chain", "block_number"], "left_anti")
+    storage.write_block_times(block_time_rows(rows, ts), out_root, max_rows)
+
+
+def _batch_writer(spark: SparkSession, out_root: str, state_root: str, max_rows: int):
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch's narrow records are used three times; they are kept for the
+        # batch only (recomputed from the landed files if an executor is lost).
+        new = block_ops.block_records(batch).withColumn(
+            "height_bucket", F.floor(F.col("block_number") / F.lit(STATE_BUCKET)).cast("bigint")
+        ).persist()
+        try:
+            bounds = (
+                new.groupBy("chain")
+                .agg(
+                    F.min("block_number").alias("lo"),
+                    F.max("block_number").alias("hi"),
+                    F.min("timestamp_ms").alias("t_lo"),
+                    F.max("timestamp_ms").alias("t_hi"),
+                )
+                .collect()
             )
-            rows = rows.join(written, ["chain", "block_number"], "left_anti")
-        storage.write_block_times(block_time_rows(rows, ts), out_root, max_rows)
-        storage.remove_own(spark, staged)
+            if not bounds:
+                return
+            # Append: a replayed batch adds identical records, removed by `distinct` on read.
+            new.write.mode("append").partitionBy("chain", "height_bucket").parquet(f"{state_root}/landed")
+            _write_linked(spark, new, bounds, out_root, state_root, max_rows)
+        finally:
+            new.unpersist()
 
     return write_batch
 
