@@ -40,9 +40,9 @@ ROTATE_SECONDS = 60
 WATERMARK_DELAY = "1 hour"
 
 
-# Heights per folder of the landed-blocks table: a micro-batch reads only the
-# folders around the heights it touched.
-STATE_BUCKET = 100_000
+# Heights per folder of the landed-blocks table (about 70 days of consensus
+# blocks): a micro-batch reads only the folders around the heights it touched.
+STATE_BUCKET = 1_000_000
 
 
 def _write_linked(spark: SparkSession, new: DataFrame, bounds, out_root: str, state_root: str,
