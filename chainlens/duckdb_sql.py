@@ -1,4 +1,4 @@
-"""Reference SQL of the reports, for checking them against an independent engine.
+"""DuckDB restatements of the reports, for checking them against an independent engine.
 
 Each `<name>.sql` file sits in a `sql/` folder beside the module whose
 function computes report `<name>`. The queries are written for DuckDB over the
@@ -20,7 +20,7 @@ WRITE_TIME = {"backfill_block_times", "backfill_offline_operators", "stream_bloc
 
 
 def sql_for(name: str) -> str:
-    """The reference SQL of report `name`."""
+    """The DuckDB SQL of report `name`."""
     for folder in _FOLDERS:
         p = folder / f"{name}.sql"
         if p.exists():
@@ -29,7 +29,7 @@ def sql_for(name: str) -> str:
 
 
 def all_sql(with_write_time: bool = False) -> dict[str, str]:
-    """Every report that has reference SQL, by name; write-time jobs only when asked."""
+    """Every report that has DuckDB SQL, by name; write-time jobs only when asked."""
     out = {}
     for folder in _FOLDERS:
         for p in sorted(folder.glob("*.sql")):

@@ -388,7 +388,7 @@ def _stake_inputs(spark: SparkSession, root: str):
 
 
 def operator_epoch_checks(spark: SparkSession, root: str) -> DataFrame:
-    """Every operator-epoch with expected and required bundles and the verdict."""
+    """Every operator-epoch with expected and required bundles and whether it is flagged."""
     return stake.operator_epoch_checks(*_stake_inputs(spark, root))
 
 

@@ -1,13 +1,13 @@
-"""Every report with reference SQL matches it on the sf0.01 tables and on the odd tables."""
+"""Every report with a DuckDB restatement matches it on the sf0.01 tables and on the odd tables."""
 
 from __future__ import annotations
 
 import pytest
 
 import compare
-from chainlens import jobs, reference_sql
+from chainlens import duckdb_sql, jobs
 
-NAMES = sorted(reference_sql.all_sql(with_write_time=True))
+NAMES = sorted(duckdb_sql.all_sql(with_write_time=True))
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -17,11 +17,11 @@ def tables(request, data_dir):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, tables, name):
+def test_matches_duckdb_sql(spark, tables, name):
     root, con = tables
     df = getattr(jobs, name)(spark, root)
-    sql = reference_sql.sql_for(name)
-    if name in reference_sql.WRITE_TIME:
+    sql = duckdb_sql.sql_for(name)
+    if name in duckdb_sql.WRITE_TIME:
         df = df.drop("ingestion_ts_ms")
         sql = f"SELECT * EXCLUDE (ingestion_ts_ms) FROM ({sql})"
     s_cols, s_rows = compare.spark_rows(df)
@@ -30,6 +30,6 @@ def test_matches_reference_sql(spark, tables, name):
     assert s_rows == d_rows, compare.diff(s_rows, d_rows)
 
 
-def test_every_reference_sql_has_a_job():
+def test_every_duckdb_sql_has_a_job():
     for name in NAMES:
         assert callable(getattr(jobs, name, None)), name

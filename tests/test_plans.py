@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from chainlens import jobs, reference_sql
+from chainlens import duckdb_sql, jobs
 
 BATCH_REPORTS = sorted(
-    set(reference_sql.all_sql())
+    set(duckdb_sql.all_sql())
     | {"block_time_stats", "windowed_percentiles", "preview_blocks", "size_slot_probability"}
 )
 
