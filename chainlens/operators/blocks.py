@@ -128,6 +128,11 @@ def linked_blocks(records: DataFrame) -> DataFrame:
     )
 
 
+def block_deltas(raw: DataFrame) -> DataFrame:
+    """Linked blocks of landed raw blocks, with their deltas (see `linked_blocks`)."""
+    return linked_blocks(block_records(raw))
+
+
 def reorg_edges(raw: DataFrame) -> DataFrame:
     """Blocks whose parent is not the one block landed at the height below.
 

@@ -163,8 +163,13 @@ def _bucket(value: Column, bounds: list[tuple], top: str, inclusive: bool = Fals
     return expr.otherwise(F.lit(top))
 
 
-def _share(grouped: DataFrame, count_col: str, digits: int) -> Column:
-    """count * 100 / total, with the total taken from the grouped counts."""
+def share_of_total(count_col: str, digits: int) -> Column:
+    """count * 100 / total at `digits` decimals, ties away from zero.
+
+    The total is summed over the grouped counts (one row per group), so the
+    events are scanned once and only the small grouped result meets in one
+    partition.
+    """
     total = F.sum(count_col).over(Window.partitionBy())
     return numeric.ratio_rounded(F.col(count_col) * 100, total, digits)
 
@@ -176,7 +181,7 @@ def shortfall_severity(off: DataFrame) -> DataFrame:
         _bucket(F.col("shortfall_pct"), SEVERITY_BUCKETS, SEVERITY_TOP).alias("severity_bucket")
     ).agg(F.count(F.lit(1)).alias("event_count"))
     return grouped.select(
-        "severity_bucket", "event_count", _share(grouped, "event_count", 2).alias("pct_of_total")
+        "severity_bucket", "event_count", share_of_total("event_count", 2).alias("pct_of_total")
     )
 
 
@@ -187,7 +192,7 @@ def severity_with_offline(off: DataFrame) -> DataFrame:
         _bucket(F.col("shortfall_pct"), SEVERITY_WITH_OFFLINE_BUCKETS, SEVERITY_WITH_OFFLINE_TOP)
     )
     grouped = rows.groupBy(label.alias("severity")).agg(F.count(F.lit(1)).alias("events"))
-    return grouped.select("severity", "events", _share(grouped, "events", 1).alias("pct"))
+    return grouped.select("severity", "events", share_of_total("events", 1).alias("pct"))
 
 
 def production_buckets(off: DataFrame) -> DataFrame:

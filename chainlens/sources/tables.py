@@ -81,10 +81,11 @@ def _partition_folders(spark: SparkSession, path: str) -> list[tuple[str, str, s
     return out
 
 
-def read_raw_blocks(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Landed raw blocks of both chains (Parquet or JSON lines dumps)."""
+def read_raw_blocks(spark: SparkSession, path: str, chain: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Landed raw blocks (Parquet or JSON lines dumps), optionally of one chain."""
     reader = spark.read.schema(schemas.RAW_BLOCKS)
-    return reader.json(path) if fmt == "json" else reader.parquet(path)
+    df = reader.json(path) if fmt == "json" else reader.parquet(path)
+    return df if chain is None else df.where(F.col("chain") == F.lit(chain))
 
 
 def read_block_times(spark: SparkSession, path: str, chain: str | None = None) -> DataFrame:

@@ -175,8 +175,14 @@ def stream_block_time_windows(
     available_now: bool = False,
     delay: str = WATERMARK_DELAY,
     rotate_seconds: int = ROTATE_SECONDS,
+    state_partitions: int | None = None,
 ):
-    """Start the windowed aggregate over block_times read as a stream; returns the StreamingQuery."""
+    """Start the windowed aggregate over block_times read as a stream; returns the StreamingQuery.
+
+    `state_partitions` fixes the number of state-store partitions when the
+    checkpoint is new (default: the session's shuffle partitions); a restarted
+    query keeps the count recorded in its checkpoint.
+    """
     source = spark.readStream.schema(schemas.BLOCK_TIMES).parquet(block_times_path)
     writer = (
         hourly_windows(source, delay)
@@ -190,7 +196,14 @@ def stream_block_time_windows(
         if available_now
         else writer.trigger(processingTime=f"{rotate_seconds} seconds")
     )
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def close_open_windows(

@@ -166,3 +166,15 @@ def test_rolling_jitter_by_hour_and_window_duration(spark):
     assert got == {0: (2, 20.0), 2: (1, 30.0), 5: (1, 70.0)}
     w = block_reports.windowed_percentiles(bt_df(spark, rows), duration="3 hours").collect()
     assert sorted((r["window_start"].hour, r["rows"]) for r in w) == [(0, 3), (3, 1)]
+
+
+def test_sql_table_function_equals_dataframe_report(spark, data_dir):
+    from chainlens import jobs
+    from chainlens.sources.tables import read_table
+
+    root = f"{data_dir}/sf0.01"
+    bt = read_table(spark, root, "block_times")
+    for lo, hi in [(100, 2_500_000), (None, 3_000_000), (None, None), (10**9, None)]:
+        via_sql = jobs.block_time_stats_range(spark, root, lo, hi).collect()
+        via_df = block_reports.block_time_stats(bt, start=lo, end=hi, exact=True).collect()
+        assert [tuple(r) for r in via_sql] == [tuple(r) for r in via_df]
