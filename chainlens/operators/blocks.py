@@ -31,16 +31,18 @@ BLOCK_FIELDS = [
 ]
 
 
-def block_records(raw: DataFrame) -> DataFrame:
-    """One narrow row per distinct landed block, with its resolved time and enrichment.
+def block_records(raw: DataFrame, distinct: bool = True) -> DataFrame:
+    """One narrow row per landed block, with its resolved time and enrichment.
 
     Consensus rows carry the segment-header flag and the bundle count; domain
     rows carry the consensus hash from their digest. The other chain's columns
-    are null.
+    are null. With `distinct=False` repeated copies are kept, for callers that
+    group by height anyway (`collect_set` collapses them there, map-side), which
+    saves a shuffle.
     """
     is_consensus = F.col("chain") == F.lit(schemas.CONSENSUS)
     is_evm = F.col("chain") == F.lit(schemas.EVM)
-    return raw.select(
+    rec = raw.select(
         "chain",
         "block_number",
         "hash",
@@ -51,7 +53,8 @@ def block_records(raw: DataFrame) -> DataFrame:
         ),
         F.when(is_consensus, extract.event_count(extract.BUNDLE_STORED)).alias("bundle_count"),
         F.when(is_evm, extract.digest_link()).alias("consensus_block_hash"),
-    ).distinct()
+    )
+    return rec.distinct() if distinct else rec
 
 
 def _null_like(c: Column) -> Column:
@@ -130,7 +133,7 @@ def linked_blocks(records: DataFrame) -> DataFrame:
 
 def block_deltas(raw: DataFrame) -> DataFrame:
     """Linked blocks of landed raw blocks, with their deltas (see `linked_blocks`)."""
-    return linked_blocks(block_records(raw))
+    return linked_blocks(block_records(raw, distinct=False))
 
 
 def reorg_edges(raw: DataFrame) -> DataFrame:
@@ -139,7 +142,7 @@ def reorg_edges(raw: DataFrame) -> DataFrame:
     Heights with no block below, or with several distinct hashes below, are not
     edges. Output: chain, block_number, hash, parent_hash, prev_hash.
     """
-    rec = raw.select("chain", "block_number", "hash", "parent_hash").distinct()
+    rec = raw.select("chain", "block_number", "hash", "parent_hash")
     g = height_groups(rec, ["hash", "parent_hash"], ["hash"])
     return (
         g.where(_distinct_hashes("nbrs") == 1)
@@ -157,7 +160,7 @@ def reorg_edges(raw: DataFrame) -> DataFrame:
 
 def fork_siblings(raw: DataFrame) -> DataFrame:
     """Blocks sharing their height with another hash, and whether a landed child builds on each."""
-    rec = raw.select("chain", "block_number", "hash", "parent_hash").distinct()
+    rec = raw.select("chain", "block_number", "hash", "parent_hash")
     # Each block is also sent to the height below as a child, carrying its parent hash.
     g = height_groups(rec, ["hash", "parent_hash"], ["parent_hash"], neighbour_offset=-1)
     siblings = _distinct_hashes("blks")
@@ -203,7 +206,7 @@ def validate_raw_blocks(raw: DataFrame) -> DataFrame:
         "block_number",
         "hash",
         extract.resolved_timestamp().isNull().alias("no_ts"),
-    ).distinct()
+    )
     per_height = rec.groupBy("chain", "block_number").agg(
         F.collect_set(F.struct("hash", "no_ts")).alias("blks")
     )

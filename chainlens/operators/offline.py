@@ -15,19 +15,19 @@ from chainlens import schemas
 from chainlens.functions import extract, numeric, timeutil
 
 
-def consensus_event_blocks(raw: DataFrame) -> DataFrame:
-    """Distinct consensus blocks with their epoch events, offline events and resolved time."""
-    return (
-        raw.where(F.col("chain") == F.lit(schemas.CONSENSUS))
-        .select(
-            "block_number",
-            "hash",
-            extract.resolved_timestamp().alias("timestamp_ms"),
-            extract.epoch_events().alias("epochs"),
-            extract.offline_events().alias("offlines"),
-        )
-        .dropDuplicates(["hash"])
+def consensus_event_blocks(raw: DataFrame, distinct: bool = True) -> DataFrame:
+    """Consensus blocks with their epoch events, offline events and resolved time.
+
+    Once per hash unless `distinct=False` (for callers that group by height).
+    """
+    blocks = raw.where(F.col("chain") == F.lit(schemas.CONSENSUS)).select(
+        "block_number",
+        "hash",
+        extract.resolved_timestamp().alias("timestamp_ms"),
+        extract.epoch_events().alias("epochs"),
+        extract.offline_events().alias("offlines"),
     )
+    return blocks.dropDuplicates(["hash"]) if distinct else blocks
 
 
 def epoch_transition_blocks(raw: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def _maxima(raw: DataFrame, chains: list[str], block_times: DataFrame | None = N
 def linked_rows_in_ranges(raw: DataFrame, ranges: list[HeightRange], ingestion_ts_ms: int) -> DataFrame:
     """block_times rows of non-conflicted blocks in the ranges whose parent is the one block below."""
     scoped = raw.where(_in_ranges(ranges, below=1))
-    linked = block_ops.linked_blocks(block_ops.block_records(scoped)).where(_in_ranges(ranges))
+    linked = block_ops.linked_blocks(block_ops.block_records(scoped, distinct=False)).where(_in_ranges(ranges))
     return block_time_rows(linked, ingestion_ts_ms)
 
 
@@ -126,7 +126,7 @@ def offline_rows(raw: DataFrame, ingestion_ts_ms: int) -> DataFrame:
     One `groupBy(height)` finds heights with a single distinct hash; only epoch
     blocks carry their (narrow) event payload through it.
     """
-    blocks = offline_ops.consensus_event_blocks(raw)
+    blocks = offline_ops.consensus_event_blocks(raw, distinct=False)
     payload = F.when(
         F.size("epochs") > 0, F.struct("hash", "timestamp_ms", "epochs", "offlines")
     )

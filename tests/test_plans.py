@@ -57,9 +57,9 @@ def test_linking_is_one_shuffle_of_narrow_rows(spark, data_dir):
     from chainlens.sources.tables import read_table
 
     raw = read_table(spark, f"{data_dir}/sf0.001", "raw_blocks")
-    df = blocks.linked_blocks(blocks.block_records(raw))
-    df._jdf.queryExecution().executedPlan()
-    physical = df._jdf.queryExecution().sparkPlan().toString()
-    # One exchange to de-duplicate the narrow records, one to group by height.
-    assert physical.count("Exchange") <= 2 or "Exchange" not in physical
-    assert "Window" not in _plan(df)
+    plan = _plan(blocks.block_deltas(raw))
+    # Copies collapse in the partial collect_set; the grouping by height is the only exchange.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Window" not in plan
+    read = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "events" in read and "digest_logs" in read and "extrinsics" in read
