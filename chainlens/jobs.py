@@ -468,3 +468,8 @@ def late_bundle_observations(spark: SparkSession, root: str) -> DataFrame:
 def operator_share_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per operator-epoch, bundle share against stake share."""
     return bundle_reports.operator_share_drift(*_stake_inputs(spark, root))
+
+
+def link_source_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per source of the side mapping, agreement of its links with the header digests."""
+    return blocks.link_source_agreement(_raw(spark, root), read_table(spark, root, "domain_links"))

@@ -325,3 +325,30 @@ def reconcile_links(raw: DataFrame, mapping: DataFrame) -> DataFrame:
         .otherwise(F.lit("unresolved"))
         .alias("link_source"),
     )
+
+
+def link_source_agreement(raw: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per source of the side mapping: how often its link agrees with the header digest.
+
+    Mapping rows count once per (lower-cased domain hash, lower-cased link,
+    source). Each is matched to the landed domain block of that hash (case
+    ignored): `blocks_found` counts matches, `with_digest` those whose block
+    carries a digest link, `agree` and `disagree` compare the two links.
+    """
+    digest = (
+        domain_links_from_digest(raw)
+        .groupBy(F.lower("hash").alias("_key"))
+        .agg(F.max("consensus_block_hash").alias("_digest"))
+        .withColumn("_landed", F.lit(True))
+    )
+    m = mapping.select(
+        F.lower("domain_hash").alias("_key"), F.lower("consensus_block_hash").alias("_link"), "source"
+    ).distinct()
+    j = m.join(digest, "_key", "left")
+    return j.groupBy("source").agg(
+        F.count(F.lit(1)).alias("mapping_rows"),
+        F.count_if(F.col("_landed").isNotNull()).alias("blocks_found"),
+        F.count_if(F.col("_digest").isNotNull()).alias("with_digest"),
+        F.count_if(F.col("_digest") == F.col("_link")).alias("agree"),
+        F.count_if(F.col("_digest").isNotNull() & (F.col("_digest") != F.col("_link"))).alias("disagree"),
+    )

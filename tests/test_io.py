@@ -77,3 +77,17 @@ def test_quarantine_split_writes_good_and_bad_apart(spark, scratch):
     bad = spark.read.parquet(f"{scratch}/q/blocks").select("hash").collect()
     assert sorted(r[0] for r in good) == sorted([h("c", 1), h("c", 3)])
     assert len(bad) == 3
+
+
+def test_json_dumps_read_like_parquet(spark, scratch):
+    from chainlens.operators import blocks
+    from chainlens.sources.tables import read_raw_blocks
+
+    rows = chain_rows("consensus", "c", [0, 6, 13, 19], wrong_parent={3})
+    rows += chain_rows("evm", "d", [1, 8])
+    raw_df(spark, rows).write.json(f"{scratch}/dump")
+    got = blocks.block_deltas(read_raw_blocks(spark, f"{scratch}/dump", fmt="json"))
+    want = blocks.block_deltas(raw_df(spark, rows))
+    cols = ["chain", "block_number", "delta_since_parent_ms"]
+    assert _rows(got, cols) == _rows(want, cols) == [("consensus", 2, 6000), ("consensus", 4, 6000), ("evm", 2, 7000)]
+    assert read_raw_blocks(spark, f"{scratch}/dump", chain="evm", fmt="json").count() == 2
