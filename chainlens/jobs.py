@@ -473,3 +473,8 @@ def operator_share_drift(spark: SparkSession, root: str) -> DataFrame:
 def link_source_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Per source of the side mapping, agreement of its links with the header digests."""
     return blocks.link_source_agreement(_raw(spark, root), read_table(spark, root, "domain_links"))
+
+
+def epoch_production_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per domain epoch, expected against observed bundles, with checked and flagged operators."""
+    return bundle_reports.epoch_production_summary(*_stake_inputs(spark, root))

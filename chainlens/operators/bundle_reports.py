@@ -72,3 +72,34 @@ def operator_share_drift(bundles: DataFrame, operator_stakes: DataFrame, domain_
         bundle_share.alias("bundle_share"),
         F.when(F.col("share") > 0, bundle_share / F.col("share")).alias("share_ratio"),
     )
+
+
+def epoch_production_summary(bundles: DataFrame, operator_stakes: DataFrame, domain_epochs: DataFrame) -> DataFrame:
+    """Per domain epoch with stakes: expected bundles (slots x b) against those observed, and the verdicts.
+
+    expected_bundles is the epoch's slots times its bundle slot probability;
+    observed_bundles counts its distinct bundles from staked operators;
+    operators, checked and flagged count its operator-epochs.
+    """
+    checks = stake.operator_epoch_checks(bundles, operator_stakes, domain_epochs)
+    per = checks.groupBy(*stake.EPOCH_KEY).agg(
+        F.count(F.lit(1)).alias("operators"),
+        F.sum("submitted_bundles").cast("bigint").alias("observed_bundles"),
+        F.count_if("checked").alias("checked"),
+        F.count_if("flagged").alias("flagged"),
+    )
+    ep = stake.epochs(domain_epochs).select(
+        *stake.EPOCH_KEY, (F.col("slots") * F.col("b")).alias("expected_bundles")
+    )
+    out = per.join(ep, stake.EPOCH_KEY, "inner")
+    return out.select(
+        *stake.EPOCH_KEY,
+        "expected_bundles",
+        "observed_bundles",
+        F.when(F.col("expected_bundles") > 0, F.col("observed_bundles") / F.col("expected_bundles")).alias(
+            "observed_over_expected"
+        ),
+        "operators",
+        "checked",
+        "flagged",
+    )
