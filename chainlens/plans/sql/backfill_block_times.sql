@@ -12,7 +12,7 @@ tips AS (SELECT chain, max(block_number) - 64 AS e FROM raw_blocks GROUP BY chai
 st AS (SELECT chain, max(block_number) AS m FROM block_times GROUP BY chain),
 rng AS (SELECT tips.chain, coalesce(st.m + 1, greatest(1, tips.e - 5000)) AS s, tips.e FROM tips LEFT JOIN st USING (chain))
 SELECT b.chain, b.block_number, b.hash, b.parent_hash, b.ts AS timestamp_ms,
-       make_timestamp(b.ts * 1000) AS timestamp_utc, b.ts - p.one_ts AS delta_since_parent_ms,
+       to_timestamp((b.ts * 1000) / 1000000.0) AS timestamp_utc, b.ts - p.one_ts AS delta_since_parent_ms,
        NULL::BIGINT AS ingestion_ts_ms, b.seg AS contained_store_segment_headers, b.bc AS bundle_count,
        b.link AS consensus_block_hash, (DATE '1970-01-01' + CAST(floor(b.ts / 86400000) AS INTEGER)) AS date
 FROM res b

@@ -25,7 +25,7 @@ off AS (SELECT block_number, hash, ts,
                TRY_CAST(json_extract(data, '$[3].minRequiredBundles') AS BIGINT) AS required
         FROM ev WHERE section = 'domains' AND method = 'OperatorOffline'
           AND block_number IN (SELECT block_number FROM ep))
-SELECT o.block_number, o.hash AS block_hash, o.ts AS timestamp_ms, make_timestamp(o.ts * 1000) AS timestamp_utc,
+SELECT o.block_number, o.hash AS block_hash, o.ts AS timestamp_ms, to_timestamp((o.ts * 1000) / 1000000.0) AS timestamp_utc,
        o.domain_id,
        coalesce((SELECT arg_min(ep.epoch_index, ep.pos) FROM ep WHERE ep.block_number = o.block_number
                  AND ep.domain_id = o.domain_id), 0) AS epoch_index,
