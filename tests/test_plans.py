@@ -63,3 +63,26 @@ def test_linking_is_one_shuffle_of_narrow_rows(spark, data_dir):
     assert "Window" not in plan
     read = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "events" in read and "digest_logs" in read and "extrinsics" in read
+
+
+@pytest.mark.parametrize(
+    "name, column",
+    [
+        ("ingest_summary", "events"),
+        ("epoch_events", "events"),
+        ("offline_events", "events"),
+        ("consensus_enrichment", "events"),
+        ("domain_links_from_digest", "digest_logs"),
+        ("reconcile_links", "digest_logs"),
+        ("reorg_edges", None),
+        ("fork_siblings", None),
+        ("height_gaps", None),
+    ],
+)
+def test_raw_scans_read_only_the_nested_column_they_use(spark, data_dir, name, column):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    raw_scans = [s.split("\n")[0] for s in plan.split("ReadSchema: ")[1:] if "block_number" in s.split("\n")[0]]
+    assert raw_scans
+    for schema in raw_scans:
+        nested = {c for c in ("extrinsics", "events", "digest_logs") if f"{c}:" in schema}
+        assert nested == ({column} if column else set()), schema
