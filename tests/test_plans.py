@@ -81,7 +81,7 @@ def test_linking_is_one_shuffle_of_narrow_rows(spark, data_dir):
 )
 def test_raw_scans_read_only_the_nested_column_they_use(spark, data_dir, name, column):
     plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
-    raw_scans = [s.split("\n")[0] for s in plan.split("ReadSchema: ")[1:] if "block_number" in s.split("\n")[0]]
+    raw_scans = [s.split("\n")[0] for s in plan.split("ReadSchema: ")[1:] if "chain:string" in s.split("\n")[0]]
     assert raw_scans
     for schema in raw_scans:
         nested = {c for c in ("extrinsics", "events", "digest_logs") if f"{c}:" in schema}
