@@ -91,3 +91,17 @@ def test_json_dumps_read_like_parquet(spark, scratch):
     cols = ["chain", "block_number", "delta_since_parent_ms"]
     assert _rows(got, cols) == _rows(want, cols) == [("consensus", 2, 6000), ("consensus", 4, 6000), ("evm", 2, 7000)]
     assert read_raw_blocks(spark, f"{scratch}/dump", chain="evm", fmt="json").count() == 2
+
+
+def test_every_job_runs_on_empty_tables(spark, scratch):
+    import inspect
+
+    from chainlens import jobs
+
+    for name, schema in schemas.TABLES.items():
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{scratch}/{name}.parquet")
+    names = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
+             if f.__module__ == jobs.__name__ and not n.startswith("_")]
+    for name in names:
+        rows = getattr(jobs, name)(spark, scratch).collect()
+        assert len(rows) <= 3, name
