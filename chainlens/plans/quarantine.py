@@ -16,29 +16,30 @@ from chainlens.operators.blocks import validate_raw_blocks
 
 
 def split_raw_blocks(spark: SparkSession, raw: DataFrame, good_root: str, quarantine_root: str) -> DataFrame:
-    """Write good and quarantined raw blocks under separate roots; return the failure list.
+    """Write good and quarantined raw blocks under separate new roots; return the failure list.
 
-    The failure list is written first (it is small and read twice); the raw rows
-    are then scanned once and each row goes to its root.
+    Both roots must not exist yet. The failure list is written first (it is
+    small and read twice); the raw rows are then scanned once into a staging
+    folder split by status, whose two halves are moved into place.
     """
-    failures_root = f"{quarantine_root}/_failures"
-    validate_raw_blocks(raw).write.mode("overwrite").parquet(failures_root)
+    from chainlens.sources import storage
+
+    for root in (good_root, f"{quarantine_root}/blocks"):
+        if storage.path_exists(spark, root):
+            raise FileExistsError(f"{root} exists; split into new folders")
+    run = storage.now_ms()
+    failures_root = f"{quarantine_root}/failures-{run}"
+    validate_raw_blocks(raw).write.mode("errorifexists").parquet(failures_root)
     failures = spark.read.parquet(failures_root)
-    staged = f"{quarantine_root}/_split"
+    staged = f"{quarantine_root}/_split-{run}"
     (
         raw.join(failures.select("chain", "hash", "reason"), ["chain", "hash"], "left")
         .withColumn("status", F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantined")))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("status", "chain")
         .parquet(staged)
     )
-    _move(spark, f"{staged}/status=good", good_root)
-    _move(spark, f"{staged}/status=quarantined", f"{quarantine_root}/blocks")
+    for status, target in (("good", good_root), ("quarantined", f"{quarantine_root}/blocks")):
+        if storage.path_exists(spark, f"{staged}/status={status}"):
+            storage.rename(spark, f"{staged}/status={status}", target)
     return failures.select("chain", "block_number", "hash", "reason")
-
-
-def _move(spark: SparkSession, src: str, dst: str) -> None:
-    from chainlens.sources import storage
-
-    if storage.path_exists(spark, src):
-        storage.rename(spark, src, dst)
