@@ -31,11 +31,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables", metavar="TABLES")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
+    parser.add_argument("--ui", action="store_true", help="keep the Spark web UI on (off by default)")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"chainlens-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"chainlens-{args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     df = getattr(jobs, args.job)(spark, args.tables)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
