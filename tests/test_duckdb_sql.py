@@ -33,3 +33,28 @@ def test_matches_duckdb_sql(spark, tables, name):
 def test_every_duckdb_sql_has_a_job():
     for name in NAMES:
         assert callable(getattr(jobs, name, None)), name
+
+
+TIME_SENSITIVE = ["rolling_jitter", "offline_daily", "offline_by_hour", "hourly_connected_comparison",
+                  "daily_domain_vs_consensus", "rolling_daily_avg", "compact_block_times", "backfill_offline_operators"]
+
+
+@pytest.mark.parametrize("name", TIME_SENSITIVE)
+def test_results_do_not_depend_on_session_time_zone_or_ansi(spark, data_dir, name):
+    root = f"{data_dir}/sf0.01"
+    con = compare.duck(root)
+    before = {k: spark.conf.get(k) for k in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = getattr(jobs, name)(spark, root)
+        sql = duckdb_sql.sql_for(name)
+        if name in duckdb_sql.WRITE_TIME:
+            df = df.drop("ingestion_ts_ms")
+            sql = f"SELECT * EXCLUDE (ingestion_ts_ms) FROM ({sql})"
+        s_cols, s_rows = compare.spark_rows(df)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    d_cols, d_rows = compare.duck_rows(con, sql)
+    assert s_rows == d_rows, compare.diff(s_rows, d_rows)
