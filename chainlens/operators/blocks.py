@@ -195,18 +195,9 @@ def conflicted_heights(records: DataFrame) -> DataFrame:
     )
 
 
-def validate_raw_blocks(raw: DataFrame) -> DataFrame:
-    """Blocks to quarantine before ingest, with the first failed check.
-
-    'conflicting_hash' when another distinct hash landed at the same height,
-    else 'no_timestamp' when no timestamp resolves. Exact repeats are not failures.
-    """
-    rec = raw.select(
-        "chain",
-        "block_number",
-        "hash",
-        extract.resolved_timestamp().isNull().alias("no_ts"),
-    )
+def validate_records(records: DataFrame) -> DataFrame:
+    """Quarantine checks over narrow records (chain, block_number, hash, timestamp_ms)."""
+    rec = records.select("chain", "block_number", "hash", F.col("timestamp_ms").isNull().alias("no_ts"))
     per_height = rec.groupBy("chain", "block_number").agg(
         F.collect_set(F.struct("hash", "no_ts")).alias("blks")
     )
@@ -227,6 +218,17 @@ def validate_raw_blocks(raw: DataFrame) -> DataFrame:
     )
 
 
+def validate_raw_blocks(raw: DataFrame) -> DataFrame:
+    """Blocks to quarantine before ingest, with the first failed check.
+
+    'conflicting_hash' when another distinct hash landed at the same height,
+    else 'no_timestamp' when no timestamp resolves. Exact repeats are not failures.
+    """
+    return validate_records(
+        raw.select("chain", "block_number", "hash", extract.resolved_timestamp().alias("timestamp_ms"))
+    )
+
+
 def height_gaps(raw: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
     """Maximal runs of missing heights strictly between a chain's lowest and highest landed height.
 

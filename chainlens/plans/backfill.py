@@ -65,10 +65,16 @@ def _maxima(raw: DataFrame, chains: list[str], block_times: DataFrame | None = N
     return {r["chain"]: (r["tip_height"], r[col]) for r in rows}
 
 
-def linked_rows_in_ranges(raw: DataFrame, ranges: list[HeightRange], ingestion_ts_ms: int) -> DataFrame:
+def scoped_records(raw: DataFrame, ranges: list[HeightRange]) -> DataFrame:
+    """Narrow records of the raw blocks in the ranges and the height just below each."""
+    return block_ops.block_records(raw.where(_in_ranges(ranges, below=1)), distinct=False)
+
+
+def linked_rows_in_ranges(raw: DataFrame, ranges: list[HeightRange], ingestion_ts_ms: int,
+                          records: DataFrame | None = None) -> DataFrame:
     """block_times rows of non-conflicted blocks in the ranges whose parent is the one block below."""
-    scoped = raw.where(_in_ranges(ranges, below=1))
-    linked = block_ops.linked_blocks(block_ops.block_records(scoped, distinct=False)).where(_in_ranges(ranges))
+    rec = records if records is not None else scoped_records(raw, ranges)
+    linked = block_ops.linked_blocks(rec).where(_in_ranges(ranges))
     return block_time_rows(linked, ingestion_ts_ms)
 
 
@@ -107,16 +113,25 @@ def backfill_block_times(
     active = [r for r in ranges.values() if not r.empty]
     if not active:
         return spark.createDataFrame([], schemas.BLOCK_TIMES)
-    rows = linked_rows_in_ranges(raw, active, ts)
-    if stored is not None:
-        have = stored.where(_in_ranges(active)).select("chain", "block_number").distinct()
-        rows = rows.join(have, ["chain", "block_number"], "left_anti")
-    storage.write_block_times(rows, root, max_rows)
+    # The nested raw rows are read once: the narrow records feed both the new
+    # rows and the quarantine list, and are kept for this run only.
+    rec = scoped_records(raw, active)
     if quarantine_root is not None:
-        bad = block_ops.validate_raw_blocks(raw.where(_in_ranges(active))).where(
-            F.col("reason") == F.lit("conflicting_hash")
-        )
-        bad.write.mode("append").partitionBy("chain").parquet(quarantine_root)
+        rec = rec.persist()
+    try:
+        rows = linked_rows_in_ranges(raw, active, ts, records=rec)
+        if stored is not None:
+            have = stored.where(_in_ranges(active)).select("chain", "block_number").distinct()
+            rows = rows.join(have, ["chain", "block_number"], "left_anti")
+        storage.write_block_times(rows, root, max_rows)
+        if quarantine_root is not None:
+            bad = block_ops.validate_records(rec.where(_in_ranges(active))).where(
+                F.col("reason") == F.lit("conflicting_hash")
+            )
+            bad.write.mode("append").partitionBy("chain").parquet(quarantine_root)
+    finally:
+        if quarantine_root is not None:
+            rec.unpersist()
     return storage.read_written_block_times(spark, root, ts)
 
 
