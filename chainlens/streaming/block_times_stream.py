@@ -64,31 +64,40 @@ def _write_linked(spark: SparkSession, new: DataFrame, bounds, out_root: str, st
         "chain", F.explode(F.array(F.col("block_number"), F.col("block_number") + 1)).alias("block_number")
     ).distinct()
     ts = storage.now_ms()
-    rows = block_ops.linked_blocks(landed).join(touched, ["chain", "block_number"], "left_semi")
+    rows = block_time_rows(
+        block_ops.linked_blocks(landed).join(touched, ["chain", "block_number"], "left_semi"), ts
+    )
     if storage.has_parquet(spark, out_root):
-        # Rows this batch can produce lie at its heights and their dates (one
-        # day of slack either side for parents and children): date pruning.
-        day = 86_400_000
-        dated = reduce(
+        # A row already written at a height is the same block as a new one there
+        # (another hash would make the height conflicted and give no row), so it
+        # has the same date: matching on (chain, height, date) is exact, and the
+        # date key lets dynamic partition pruning skip other days' folders.
+        heights = reduce(
             lambda a, b: a | b,
             [
                 (F.col("chain") == F.lit(r["chain"]))
                 & F.col("block_number").between(F.lit(r["lo"] - 1), F.lit(r["hi"] + 1))
-                & (
-                    F.col("date").isNull()
-                    | F.col("date").between(
-                        timeutil.utc_date_of_ms(F.lit((r["t_lo"] or 0) - day)),
-                        timeutil.utc_date_of_ms(F.lit((r["t_hi"] or 0) + day)),
-                    )
-                )
                 for r in bounds
             ],
         )
         written = (
-            spark.read.schema(schemas.BLOCK_TIMES).parquet(out_root).where(dated).select("chain", "block_number")
+            spark.read.schema(schemas.BLOCK_TIMES)
+            .parquet(out_root)
+            .where(heights)
+            .select(
+                F.col("chain").alias("_c"),
+                F.col("block_number").alias("_n"),
+                F.col("date").alias("_d"),
+                F.lit(True).alias("_written"),
+            )
+        )
+        cond = (
+            (rows["chain"] == written["_c"])
+            & (rows["block_number"] == written["_n"])
+            & rows["date"].eqNullSafe(written["_d"])
         )
-        rows = rows.join(written, ["chain", "block_number"], "left_anti")
-    storage.write_block_times(block_time_rows(rows, ts), out_root, max_rows)
+        rows = rows.join(written, cond, "left").where(F.col("_written").isNull()).select(*rows.columns)
+    storage.write_block_times(rows, out_root, max_rows)
 
 
 def _batch_writer(spark: SparkSession, out_root: str, state_root: str, max_rows: int):
@@ -104,8 +113,6 @@ def _batch_writer(spark: SparkSession, out_root: str, state_root: str, max_rows:
                 .agg(
                     F.min("block_number").alias("lo"),
                     F.max("block_number").alias("hi"),
-                    F.min("timestamp_ms").alias("t_lo"),
-                    F.max("timestamp_ms").alias("t_hi"),
                 )
                 .collect()
             )

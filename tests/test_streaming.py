@@ -100,3 +100,16 @@ def test_window_stream_across_files_and_restart(spark, scratch):
     # The stream itself wrote each closed window once.
     written = spark.read.parquet(out)
     assert written.count() == written.dropDuplicates(["chain", "window_start"]).count()
+
+
+def test_repeated_parent_after_a_long_halt_writes_nothing_twice(spark, scratch):
+    day = 86_400
+    blocks = chain_rows("consensus", "c", [0, 6, 6 + 3 * day, 12 + 3 * day])
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    _land(spark, blocks, landing, "f0")
+    block_times_stream.stream_block_times(spark, f"{landing}/*", out, ck, available_now=True).awaitTermination()
+    # The block before the halt lands again in a later file.
+    _land(spark, [blocks[1]], landing, "f1")
+    block_times_stream.stream_block_times(spark, f"{landing}/*", out, ck, available_now=True).awaitTermination()
+    got = read_all_block_times(spark, out)
+    assert sorted(r["block_number"] for r in got.collect()) == [2, 3, 4]
