@@ -478,3 +478,8 @@ def link_source_agreement(spark: SparkSession, root: str) -> DataFrame:
 def epoch_production_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per domain epoch, expected against observed bundles, with checked and flagged operators."""
     return bundle_reports.epoch_production_summary(*_stake_inputs(spark, root))
+
+
+def landing_quality_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain and UTC day, landed blocks and how many are conflicted, reorg edges or untimed."""
+    return blocks.landing_quality_daily(_raw(spark, root))

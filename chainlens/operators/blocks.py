@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens import schemas
-from chainlens.functions import extract
+from chainlens.functions import extract, timeutil
 
 BLOCK_FIELDS = [
     "hash",
@@ -112,8 +112,8 @@ def linked_blocks(records: DataFrame) -> DataFrame:
     nothing. Output: chain, block_number, the block fields and delta_since_parent_ms.
     """
     g = height_groups(records, BLOCK_FIELDS, ["hash", "timestamp_ms"])
-    b = F.col("blks")[0]
-    p = F.col("nbrs")[0]
+    b = F.get(F.col("blks"), 0)
+    p = F.get(F.col("nbrs"), 0)
     return g.where(
         (_distinct_hashes("blks") == 1)
         & (_distinct_hashes("nbrs") == 1)
@@ -146,7 +146,7 @@ def reorg_edges(raw: DataFrame) -> DataFrame:
     g = height_groups(rec, ["hash", "parent_hash"], ["hash"])
     return (
         g.where(_distinct_hashes("nbrs") == 1)
-        .select("chain", "h", F.col("nbrs")[0]["hash"].alias("prev_hash"), F.explode("blks").alias("b"))
+        .select("chain", "h", F.get(F.col("nbrs"), 0)["hash"].alias("prev_hash"), F.explode("blks").alias("b"))
         .where(F.col("b.parent_hash") != F.col("prev_hash"))
         .select(
             "chain",
@@ -354,3 +354,33 @@ def link_source_agreement(raw: DataFrame, mapping: DataFrame) -> DataFrame:
         F.count_if(F.col("_digest") == F.col("_link")).alias("agree"),
         F.count_if(F.col("_digest").isNotNull() & (F.col("_digest") != F.col("_link"))).alias("disagree"),
     )
+
+
+def landing_quality_daily(raw: DataFrame) -> DataFrame:
+    """Per chain and UTC day of the block time: landed blocks and how many fail each check.
+
+    blocks counts distinct hashes; conflicted those at a height holding another
+    hash; reorg_edges those whose height below holds exactly one hash that is
+    not their parent; no_timestamp those whose time does not resolve (their day
+    is null). One grouping by height, as in the linking.
+    """
+    rec = raw.select(
+        "chain", "block_number", "hash", "parent_hash", extract.resolved_timestamp().alias("timestamp_ms")
+    )
+    g = height_groups(rec, ["hash", "parent_hash", "timestamp_ms"], ["hash"])
+    per_block = g.where(F.size("blks") > 0).select(
+        "chain",
+        _distinct_hashes("blks").alias("_n"),
+        _distinct_hashes("nbrs").alias("_below"),
+        F.get(F.col("nbrs"), 0)["hash"].alias("_prev"),
+        F.explode("blks").alias("b"),
+    ).dropDuplicates(["chain", "b"])
+    day = timeutil.utc_date_of_ms(F.col("b.timestamp_ms"))
+    return per_block.groupBy("chain", day.alias("day")).agg(
+        F.count_distinct("b.hash").alias("blocks"),
+        F.count_distinct(F.when(F.col("_n") > 1, F.col("b.hash"))).alias("conflicted"),
+        F.count_distinct(
+            F.when((F.col("_below") == 1) & (F.col("b.parent_hash") != F.col("_prev")), F.col("b.hash"))
+        ).alias("reorg_edges"),
+        F.count_distinct(F.when(F.col("b.timestamp_ms").isNull(), F.col("b.hash"))).alias("no_timestamp"),
+    )

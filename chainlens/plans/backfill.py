@@ -152,10 +152,10 @@ def offline_rows(raw: DataFrame, ingestion_ts_ms: int) -> DataFrame:
         (F.size("_hashes") == 1) & (F.size("_payloads") > 0)
     ).select(
         "block_number",
-        F.col("_payloads")[0]["hash"].alias("hash"),
-        F.col("_payloads")[0]["timestamp_ms"].alias("timestamp_ms"),
-        F.col("_payloads")[0]["epochs"].alias("epochs"),
-        F.col("_payloads")[0]["offlines"].alias("offlines"),
+        F.get(F.col("_payloads"), 0)["hash"].alias("hash"),
+        F.get(F.col("_payloads"), 0)["timestamp_ms"].alias("timestamp_ms"),
+        F.get(F.col("_payloads"), 0)["epochs"].alias("epochs"),
+        F.get(F.col("_payloads"), 0)["offlines"].alias("offlines"),
     )
     return offline_ops.offline_rows_from_blocks(epoch_blocks, ingestion_ts_ms)
 
