@@ -12,7 +12,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_FOLDERS = [_HERE / "operators" / "sql", _HERE / "plans" / "sql"]
+_FOLDERS = [_HERE / "operators" / "sql", _HERE / "plans" / "sql", _HERE / "streaming" / "sql"]
 
 # Jobs whose rows carry their own write time (ingestion_ts_ms); their SQL
 # leaves that column null and is compared without it.
