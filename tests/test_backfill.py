@@ -1,4 +1,7 @@
-"""Incremental backfills, resume rules, confirmation depth, reruns and file layout."""
+"""Incremental backfills, resume rules, confirmation depth, reruns and file layout.
+
+Blocks, stakes, bundles and events built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Linking, reorg edges, conflicts, timestamps, digests and enrichment on hand-built blocks."""
+"""Linking, reorg edges, conflicts, timestamps, digests and enrichment on hand-built blocks.
+
+Blocks, stakes, bundles and events built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

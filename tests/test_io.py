@@ -1,4 +1,7 @@
-"""Readers, writers, CSV import, compaction and the quarantine split, in fresh folders."""
+"""Readers, writers, CSV import, compaction and the quarantine split, in fresh folders.
+
+Blocks, stakes, bundles and events built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Offline-event extraction, rounding, buckets, rolling windows and empty inputs."""
+"""Offline-event extraction, rounding, buckets, rolling windows and empty inputs.
+
+Blocks, stakes, bundles and events built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

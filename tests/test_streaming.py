@@ -1,4 +1,7 @@
-"""The streaming jobs give the batch result across several files and a restart."""
+"""The streaming jobs give the batch result across several files and a restart.
+
+Blocks, stakes, bundles and events built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
