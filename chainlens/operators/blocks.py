@@ -185,16 +185,6 @@ def fork_siblings(raw: DataFrame) -> DataFrame:
     )
 
 
-def conflicted_heights(records: DataFrame) -> DataFrame:
-    """(chain, block_number) of heights holding more than one distinct hash."""
-    return (
-        records.groupBy("chain", "block_number")
-        .agg(F.count_distinct("hash").alias("n"))
-        .where(F.col("n") > 1)
-        .select("chain", "block_number")
-    )
-
-
 def validate_records(records: DataFrame) -> DataFrame:
     """Quarantine checks over narrow records (chain, block_number, hash, timestamp_ms)."""
     rec = records.select("chain", "block_number", "hash", F.col("timestamp_ms").isNull().alias("no_ts"))
