@@ -45,41 +45,57 @@ WATERMARK_DELAY = "1 hour"
 STATE_BUCKET = 1_000_000
 
 
-def _write_linked(spark: SparkSession, new: DataFrame, bounds, out_root: str, state_root: str,
+def _write_linked(spark: SparkSession, new: DataFrame, spans: dict, out_root: str, state_root: str,
                   max_rows: int) -> None:
-    """Write the rows that the batch's blocks complete: at their heights and just above."""
-    near = reduce(
-        lambda a, b: a | b,
+    """Write the rows the batch completes or releases.
+
+    `spans` maps a chain to (lo, hi, released_lo, limit): the batch's height
+    range, the first height the batch's tip advance releases, and the highest
+    height that may be written. Candidates are the batch's heights and the ones
+    just above (a parent may just have landed) plus the released heights, all
+    at or below the limit.
+    """
+    def rng(lo, hi, chain):
+        return (F.col("chain") == F.lit(chain)) & F.col("block_number").between(F.lit(lo), F.lit(hi))
+
+    # Two height ranges per chain: the batch's own (with the parents below),
+    # and the released one (empty unless the tip advanced), never the gap between.
+    ranges = []
+    for c, (lo, hi, rel_lo, limit) in spans.items():
+        ranges.append((c, lo - 1, min(hi + 1, limit)))
+        if rel_lo <= limit:
+            ranges.append((c, rel_lo - 1, limit))
+    ranges = [(c, a, b) for c, a, b in ranges if a <= b]
+    if not ranges:
+        return
+    read_range = reduce(lambda x, y: x | y, [rng(a, b, c) for c, a, b in ranges])
+    near = read_range & reduce(
+        lambda x, y: x | y,
         [
-            (F.col("chain") == F.lit(r["chain"]))
-            & F.col("height_bucket").between(
-                F.lit((r["lo"] - 1) // STATE_BUCKET), F.lit((r["hi"] + 1) // STATE_BUCKET)
-            )
-            & F.col("block_number").between(F.lit(r["lo"] - 1), F.lit(r["hi"] + 1))
-            for r in bounds
+            (F.col("chain") == F.lit(c)) & F.col("height_bucket").between(F.lit(a // STATE_BUCKET), F.lit(b // STATE_BUCKET))
+            for c, a, b in ranges
         ],
     )
     landed = spark.read.parquet(f"{state_root}/landed").where(near).drop("height_bucket").distinct()
     touched = new.select(
         "chain", F.explode(F.array(F.col("block_number"), F.col("block_number") + 1)).alias("block_number")
-    ).distinct()
+    )
+    limit_ok = reduce(lambda a, b: a | b, [rng(-(1 << 62), limit, c) for c, (_, _, _, limit) in spans.items()])
+    released = reduce(lambda a, b: a | b, [rng(rel_lo, limit, c) for c, (_, _, rel_lo, limit) in spans.items()])
     ts = storage.now_ms()
+    linked = block_ops.linked_blocks(landed)
     rows = block_time_rows(
-        block_ops.linked_blocks(landed).join(touched, ["chain", "block_number"], "left_semi"), ts
+        linked.join(touched.where(limit_ok).distinct(), ["chain", "block_number"], "left_semi")
+        .unionByName(linked.where(released))
+        .dropDuplicates(["chain", "block_number"]),
+        ts,
     )
     if storage.has_parquet(spark, out_root):
         # A row already written at a height is the same block as a new one there
         # (another hash would make the height conflicted and give no row), so it
         # has the same date: matching on (chain, height, date) is exact, and the
         # date key lets dynamic partition pruning skip other days' folders.
-        heights = reduce(
-            lambda a, b: a | b,
-            [
-                (F.col("chain") == F.lit(r["chain"]))
-                & F.col("block_number").between(F.lit(r["lo"] - 1), F.lit(r["hi"] + 1))
-                for r in bounds
-            ],
-        )
+        heights = read_range
         written = (
             spark.read.schema(schemas.BLOCK_TIMES)
             .parquet(out_root)
@@ -100,7 +116,7 @@ def _write_linked(spark: SparkSession, new: DataFrame, bounds, out_root: str, st
     storage.write_block_times(rows, out_root, max_rows)
 
 
-def _batch_writer(spark: SparkSession, out_root: str, state_root: str, max_rows: int):
+def _batch_writer(spark: SparkSession, out_root: str, state_root: str, max_rows: int, hold_back: int):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch's narrow records are used three times; they are kept for the
         # batch only (recomputed from the landed files if an executor is lost).
@@ -110,17 +126,32 @@ def _batch_writer(spark: SparkSession, out_root: str, state_root: str, max_rows:
         try:
             bounds = (
                 new.groupBy("chain")
-                .agg(
-                    F.min("block_number").alias("lo"),
-                    F.max("block_number").alias("hi"),
-                )
+                .agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi"))
                 .collect()
             )
             if not bounds:
                 return
+            # Landed tip per chain before this batch, from a table of one row per
+            # chain and batch (a replayed batch appends an identical row).
+            tips_root = f"{state_root}/tips"
+            before = {}
+            if storage.has_parquet(spark, tips_root):
+                prior = spark.read.parquet(tips_root).where(F.col("batch_id") < F.lit(batch_id))
+                before = {r["chain"]: r["tip"] for r in prior.groupBy("chain").agg(F.max("tip").alias("tip")).collect()}
+            spans = {}
+            for r in bounds:
+                old_tip = before.get(r["chain"])
+                tip = r["hi"] if old_tip is None else max(old_tip, r["hi"])
+                limit = tip - hold_back
+                released_lo = (old_tip - hold_back + 1) if old_tip is not None else limit + 1
+                spans[r["chain"]] = (r["lo"], r["hi"], min(released_lo, limit + 1), limit)
             # Append: a replayed batch adds identical records, removed by `distinct` on read.
             new.write.mode("append").partitionBy("chain", "height_bucket").parquet(f"{state_root}/landed")
-            _write_linked(spark, new, bounds, out_root, state_root, max_rows)
+            _write_linked(spark, new, spans, out_root, state_root, max_rows)
+            spark.createDataFrame(
+                [(r["chain"], spans[r["chain"]][3] + hold_back, batch_id) for r in bounds],
+                "chain string, tip bigint, batch_id bigint",
+            ).write.mode("append").parquet(tips_root)
         finally:
             new.unpersist()
 
@@ -136,16 +167,22 @@ def stream_block_times(
     available_now: bool = False,
     rotate_seconds: int = ROTATE_SECONDS,
     max_rows: int = storage.MAX_ROWS_PER_FILE,
+    hold_back: int = 0,
 ):
     """Start the tailing job; returns the StreamingQuery.
 
     With `available_now` it consumes what has landed and stops; otherwise a
     micro-batch runs every `rotate_seconds`, and files hold at most `max_rows`
-    rows, so output rotates by rows or time.
+    rows, so output rotates by rows or time. With `hold_back` = K a height is
+    written only once the landed tip of its chain is at least K above it, so a
+    late sibling within K blocks of the tip is seen before anything is written;
+    the newest K heights wait for later batches.
     """
     state_root = state_root or f"{checkpoint.rstrip('/')}_landed"
     source = spark.readStream.schema(schemas.RAW_BLOCKS).parquet(raw_path)
-    writer = source.writeStream.foreachBatch(_batch_writer(spark, out_root, state_root, max_rows)).option(
+    writer = source.writeStream.foreachBatch(
+        _batch_writer(spark, out_root, state_root, max_rows, hold_back)
+    ).option(
         "checkpointLocation", checkpoint
     )
     writer = (

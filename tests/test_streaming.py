@@ -116,3 +116,22 @@ def test_repeated_parent_after_a_long_halt_writes_nothing_twice(spark, scratch):
     block_times_stream.stream_block_times(spark, f"{landing}/*", out, ck, available_now=True).awaitTermination()
     got = read_all_block_times(spark, out)
     assert sorted(r["block_number"] for r in got.collect()) == [2, 3, 4]
+
+
+def test_hold_back_waits_for_the_tip_and_sees_late_siblings(spark, scratch):
+    blocks = chain_rows("consensus", "c", [6 * i for i in range(12)])
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+
+    def run():
+        q = block_times_stream.stream_block_times(spark, f"{landing}/*", out, ck, available_now=True, hold_back=3)
+        q.awaitTermination()
+        return sorted(r["block_number"] for r in read_all_block_times(spark, out).collect())
+
+    _land(spark, blocks[:8], landing, "f0")
+    assert run() == [2, 3, 4, 5]  # tip 8: heights up to 5 are written
+    # A late sibling at height 7 (made up for the test), within the hold-back: height 7
+    # and its child are never written.
+    sibling = dict(blocks[6], hash="0x" + "5" * 64)
+    _land(spark, [sibling], landing, "f1")
+    _land(spark, blocks[8:], landing, "f2")
+    assert run() == [2, 3, 4, 5, 6, 9]  # tip 12: heights up to 9 released; 7 and 8 stay out
