@@ -84,12 +84,13 @@ def _write_linked(spark: SparkSession, new: DataFrame, spans: dict, out_root: st
     released = reduce(lambda a, b: a | b, [rng(rel_lo, limit, c) for c, (_, _, rel_lo, limit) in spans.items()])
     ts = storage.now_ms()
     linked = block_ops.linked_blocks(landed)
-    rows = block_time_rows(
-        linked.join(touched.where(limit_ok).distinct(), ["chain", "block_number"], "left_semi")
-        .unionByName(linked.where(released))
-        .dropDuplicates(["chain", "block_number"]),
-        ts,
+    flagged = touched.distinct().withColumn("_touched", F.lit(True))
+    candidates = (
+        linked.join(flagged, ["chain", "block_number"], "left")
+        .where((F.col("_touched").isNotNull() & limit_ok) | released)
+        .drop("_touched")
     )
+    rows = block_time_rows(candidates, ts)
     if storage.has_parquet(spark, out_root):
         # A row already written at a height is the same block as a new one there
         # (another hash would make the height conflicted and give no row), so it
