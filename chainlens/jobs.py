@@ -483,3 +483,8 @@ def epoch_production_summary(spark: SparkSession, root: str) -> DataFrame:
 def landing_quality_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per chain and UTC day, landed blocks and how many are conflicted, reorg edges or untimed."""
     return blocks.landing_quality_daily(_raw(spark, root))
+
+
+def operator_offline_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per operator and domain, epochs flagged by the chain against the recomputed detection."""
+    return stake.operator_offline_history(offline_event_agreement(spark, root))
