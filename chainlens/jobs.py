@@ -488,3 +488,8 @@ def landing_quality_daily(spark: SparkSession, root: str) -> DataFrame:
 def operator_offline_history(spark: SparkSession, root: str) -> DataFrame:
     """Per operator and domain, epochs flagged by the chain against the recomputed detection."""
     return stake.operator_offline_history(offline_event_agreement(spark, root))
+
+
+def domain_link_latency_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day, domain block time minus linked consensus block time, as a distribution."""
+    return cross_chain.daily_cross_chain_latency(_bt(spark, root))
