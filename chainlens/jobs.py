@@ -3,9 +3,12 @@
 Each function takes a SparkSession and the folder holding the tables as
 `<name>.parquet` (raw_blocks, block_times, offline_operators, bundles,
 operator_stakes, domain_epochs, domain_links, slot_targets) and returns a lazy
-DataFrame. Jobs that write (backfills, compaction, streams, imports) write
+DataFrame. Jobs that write (backfills, compaction, quarantine, streams) write
 under a fresh folder inside the session's shared work folder
-(`spark.checkpoint.dir`) and return what they wrote.
+(`spark.checkpoint.dir`) and return what they wrote; to write into a live
+dataset, call the functions of `chainlens.plans` and `chainlens.streaming`
+with its root instead. Every function here also runs from the command line:
+`python -m chainlens NAME TABLES`.
 """
 
 from __future__ import annotations
