@@ -86,3 +86,14 @@ def test_raw_scans_read_only_the_nested_column_they_use(spark, data_dir, name, c
     for schema in raw_scans:
         nested = {c for c in ("extrinsics", "events", "digest_logs") if f"{c}:" in schema}
         assert nested == ({column} if column else set()), schema
+
+
+@pytest.mark.parametrize("name", ["block_time_stats", "offline_summary", "operator_flag_frequency",
+                                  "detect_offline", "reorg_edges", "height_gaps"])
+def test_aggregates_combine_map_side_before_shuffling(spark, data_dir, name):
+    lines = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")).splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert exchanges
+    # Below at least one hash exchange sits a partial aggregate: copies and hot
+    # keys collapse before rows cross the network.
+    assert any("partial_" in lines[i + 1] or "partial_" in lines[i + 2] for i in exchanges)
