@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.llm.tables import Workspace, runs_of
-from chainlens.llm.tokens import Encoder
+from chainlens.llm.tokens import shared_encoder
 
 # Pieces that one task packs together; only the last sequences of each such group can stay underfull.
 GROUP = 1 << 16
@@ -57,6 +57,8 @@ def _exchange(donor: list[int], other: list[int], room: int, sizes: list[int]) -
     ok = at < len(take)
     gain = np.where(ok, amount - take[np.minimum(at, len(take) - 1)], 0)
     best = int(np.argmax(gain))
+    if not gain[best]:
+        return 0, [], []
     return int(gain[best]), give[best], [back[at[best] - 1]] if at[best] else []
 
 
@@ -93,11 +95,11 @@ def improve(bins: list[list[int]], sizes: list[int], capacity: int) -> list[list
 
 def _pieces(tokenizer: str, capacity: int, end_id: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = Encoder(tokenizer, "<u4", spaces=False), np.array([end_id], "<u4").tobytes()
+        encoder, end = shared_encoder(tokenizer, "<u4", False), np.array([end_id], "<u4").tobytes()
         for pdf in batches:
             out = []
-            for doc, text in zip(pdf["doc_id"].array, pdf["text"], strict=True):
-                ids = encoder.encode(text) + end
+            for doc, ids in zip(pdf["doc_id"].array, encoder.encode(pdf["text"].tolist()), strict=True):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     out.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from chainlens.llm import arrays
 from chainlens.llm.tables import Workspace, runs_of
-from chainlens.llm.tokens import Encoder
+from chainlens.llm.tokens import shared_encoder
 
 DOCUMENTS_PER_SHARD = 20_000
 KEYS_PER_BLOCK = 50_000
@@ -45,9 +45,9 @@ def _open(uri: str):
 
 def _records(tokenizer: str, dtype: str):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, width = Encoder(tokenizer, dtype, spaces=True), np.dtype(dtype).itemsize
+        encoder, width = shared_encoder(tokenizer, dtype, True), np.dtype(dtype).itemsize
         for pdf in batches:
-            ids = [encoder.encode(t) for t in pdf["text"]]
+            ids = encoder.encode(pdf["text"].tolist())
             yield pd.DataFrame({"record": [struct.pack(_HEAD, d, len(x) // width) + x for d, x in zip(pdf["doc"], ids, strict=True)]})
 
     return rows

@@ -8,14 +8,20 @@ needs the tokenizer only once.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 
 import numpy as np
 
+from chainlens.llm.arrays import slices
+
 # Different parts that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 _RUN = re.compile(r"\s ")
+# A word and the signs after it are looked up apart, so "word," and "word." need no new ids.
+_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_WORD_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
 
 
 class Encoder:
@@ -35,33 +41,59 @@ class Encoder:
         self._first: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self._dtype).tobytes() for e in found]
 
-    def _learn(self, known: dict[str, bytes], parts: set[str], lead: str) -> None:
-        if len(known) + len(parts) > REMEMBERED:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words that follow a space, in one call: a bar stands between them and shows where each ends."""
+        ids = np.array(self._tokenizer.encode_batch_fast([" " + " | ".join(words) + " |"], add_special_tokens=False)[0].ids, self._dtype)
+        ends = np.flatnonzero(ids == ids[-1]) * ids.itemsize
+        joined = ids.tobytes()
+        return [joined[a:b] for a, b in zip([0, *(ends[:-1] + ids.itemsize).tolist()], ends.tolist(), strict=True)]
+
+    def _learn(self, parts: set[str]) -> None:
+        """Remembers the ids of parts that follow a space."""
+        known, lead = self._after, " " if self._spaces else ""
+        split = {p: m.groups() for p in parts if (m := _WORD_AND_SIGNS.fullmatch(p))}
+        words = {w for w, _ in split.values()} | (parts - split.keys())
+        words = {w for w in words if w not in known}
+        plain = [w for w in words if _WORD.fullmatch(w)]
+        if plain:
+            known.update(zip(plain, self._encode_words(plain), strict=True))
+        new = [w for w in words if w not in known]
+        signs = [s for s in {s for _, s in split.values()} if s not in self._first]
+        self._first.update(zip(signs, self._encode(signs), strict=True))
+        known.update(zip(new, self._encode([lead + w for w in new]), strict=True))
+        known.update({p: known[w] + self._first[s] for p, (w, s) in split.items()})
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each whole text; null has none."""
+        out: list[bytes] = []
+        for a, b in slices([len(t or "") for t in texts]):
+            out += self._encode_some([t or "" for t in texts[a:b]])
+        return out
+
+    def _encode_some(self, texts: list[str]) -> list[bytes]:
+        known, first = self._after, self._first
+        if len(known) > REMEMBERED or len(first) > REMEMBERED:
             known.clear()
-        new = [p for p in parts if p not in known]
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            known.update(zip(some, self._encode([lead + p for p in some]), strict=True))
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of one whole text; null has none."""
-        if not text:
-            return b""
-        if self._spaces and _RUN.search(text):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        known = self._after
-        if self._spaces:
-            if first not in self._first:
-                self._learn(self._first, {first}, "")
-        else:
-            rest.append(first)
-        new = {p for p in rest if p not in known}
-        if new:
-            self._learn(known, new if len(known) + len(new) <= REMEMBERED else set(rest), " " if self._spaces else "")
-        if self._spaces:
-            return self._first[first] + b"".join([known[p] for p in rest])
-        return known[first] + b"".join([known[p] for p in rest[:-1]])
+            first.clear()
+        parts = [None if self._spaces and _RUN.search(t) else t.split(" ") for t in texts]
+        heads = {p[0] for p in parts if p}.difference(first)
+        first.update(zip(heads, self._encode(list(heads)), strict=True))
+        new: set[str] = set()
+        for p in parts:
+            if p:
+                new.update(p[1:])
+        if new := new.difference(known):
+            self._learn(new)
+        return [
+            first[p[0]] + b"".join(map(known.__getitem__, p[1:])) if p else self._encode([t])[0]
+            for t, p in zip(texts, parts, strict=True)
+        ]
+
+
+@functools.lru_cache(maxsize=4)
+def shared_encoder(path: str, dtype: str, spaces: bool) -> Encoder:
+    """The process's own encoder, which keeps what it remembers from task to task."""
+    return Encoder(path, dtype, spaces)
