@@ -30,7 +30,17 @@ LABELLED_BLOCKS = """
   6 1.00   4 1.00   5 1.00  1 1
  10 0.00  90 0.00   0 0.00  1 1
  25 0.90  30 0.80  10 1.00  1 1
+ 40 0.00  90 0.00   2 1.00  1 1
+  3 0.00   0 0.00   0 0.00  1 1
+  5 1.00   0 0.00   0 0.00  1 1
+  1 0.00   2 1.00   3 1.00  1 1
+ 70 0.10   6 0.00   4 0.00  1 1
+  2 1.00   1 1.00   1 1.00  1 1
   1 1.00   0 0.00   1 1.00 -1 0
+ 80 0.00  70 0.00  90 0.00 -1 0
+ 35 0.00   5 0.00  45 0.00 -1 0
+ 20 0.10 100 0.00  75 0.00 -1 0
+110 0.00   0 0.00   0 0.00 -1 0
   2 1.00   1 1.00   1 1.00 -1 0
   7 0.00   1 1.00  12 0.00 -1 0
  15 0.00 100 0.00   0 0.00 -1 0
@@ -50,6 +60,15 @@ LABELLED_BLOCKS = """
  12 0.00  55 0.10  40 0.00  0 1
  70 0.20   5 0.00  30 0.00  0 1
  30 0.25  90 0.00  10 0.00  0 1
+ 40 0.00  30 0.00   0 0.00  0 1
+ 90 0.00   1 1.00  40 0.00  0 1
+ 30 0.00   0 0.00   0 0.00  0 1
+ 22 0.00   1 1.00   1 1.00  0 1
+ 60 0.00  30 0.00   2 1.00  0 1
+ 45 0.10   0 0.00   3 0.00  0 1
+  1 1.00   1 1.00  90 0.00  0 0
+  2 1.00  40 0.00   1 1.00  0 0
+  4 1.00  80 0.00  60 0.00  0 0
   1 1.00   1 1.00   2 1.00  0 0
   3 1.00   2 1.00   1 1.00  0 0
   5 0.80   3 1.00   4 1.00  0 0

@@ -22,6 +22,8 @@ from chainlens.llm.tokens import shared_encoder
 
 # Pieces that one task packs together; only the last sequences of each such group can stay underfull.
 GROUP = 1 << 16
+# Each step of the local search tries the emptiest bins in turn, with the fullest that have room.
+DONORS, PARTNERS = 8, 100
 
 
 def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
@@ -70,15 +72,20 @@ def improve(bins: list[list[int]], sizes: list[int], capacity: int) -> list[list
     under = {b for b in range(len(bins)) if fill[b] < capacity}
     used = len(bins)
     while used > fewest and len(under) > 1:
-        donor = min(under, key=fill.__getitem__)
-        best = (0, -1, [], [])
-        for b in sorted(under - {donor}, key=lambda b: -fill[b]):
-            gain, give, take = _exchange(bins[donor], bins[b], capacity - fill[b], sizes)
-            if gain > best[0]:
-                best = (gain, b, give, take)
-            if gain and gain == capacity - fill[b]:
+        by_fill = sorted(under, key=fill.__getitem__)
+        best = (0, -1, -1, [], [])
+        for donor in by_fill[:DONORS]:
+            for b in by_fill[: -PARTNERS - 1 : -1]:
+                if fill[b] < fill[donor] or b == donor:
+                    continue
+                gain, give, take = _exchange(bins[donor], bins[b], capacity - fill[b], sizes)
+                if gain > best[0]:
+                    best = (gain, donor, b, give, take)
+                if gain and gain == capacity - fill[b]:
+                    break
+            if best[0]:
                 break
-        gain, b, give, take = best
+        gain, donor, b, give, take = best
         if not gain:
             break
         bins[donor] = [i for i in bins[donor] if i not in give] + take

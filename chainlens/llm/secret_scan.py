@@ -1,6 +1,6 @@
 """Secrets in texts: known patterns, and strings that pass a battery of randomness tests.
 
-Candidates are long runs of the characters that keys are written in. For each,
+Candidates are long runs of the characters that keys are written in, with at least one digit. For each,
 the encoding is inferred from its characters, and three tests ask whether it
 could be random in it: chi-squared uniformity over the alphabet, runs above and
 below the alphabet's middle, and serial correlation. Their p-values are combined
@@ -31,7 +31,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 MIN_CHARS = 20
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+_CANDIDATE = re.compile(r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}")  # without any digit it is taken for a word
 # Alphabets from narrow to wide; a candidate's encoding is the first that has all its characters.
 ALPHABETS = (
     string.digits,
