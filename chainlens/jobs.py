@@ -13,6 +13,8 @@ with its root instead. Every function here also runs from the command line:
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -451,13 +453,18 @@ def stream_block_time_windows(spark: SparkSession, root: str) -> DataFrame:
     """Hourly block-time windows from block_times read as a stream; closes open windows at the end."""
     run = storage.new_run_dir(spark, "stream_block_time_windows")
     path = _glob_of(table_path(root, "block_times"))
-    q = block_times_stream.stream_block_time_windows(
-        spark, path, f"{run}/windows", f"{run}/checkpoint", available_now=True
-    )
-    q.awaitTermination()
-    return block_times_stream.close_open_windows(
-        spark, path, f"{run}/windows", block_times_stream.final_watermark_ms(q)
-    )
+    queries = {
+        chain: block_times_stream.stream_block_time_windows(
+            spark, path, f"{run}/{chain}/windows", f"{run}/{chain}/checkpoint", chain, available_now=True
+        )
+        for chain in schemas.CHAINS
+    }
+    parts = []
+    for chain, q in queries.items():
+        q.awaitTermination()
+        watermark = block_times_stream.final_watermark_ms(q)
+        parts.append(block_times_stream.close_open_windows(spark, path, f"{run}/{chain}/windows", chain, watermark))
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 # Bundle reports ------------------------------------------------------------

@@ -97,7 +97,7 @@ def backfill_block_times(
     holds). Per chain, end = tip - k and start = stored maximum + 1, else
     max(1, end - lookback); an explicit start or end overrides them. A block's
     parent may lie just below start. Conflicted heights (several distinct
-    hashes) yield no row; with `quarantine_root` their blocks are written there.
+    hashes) yield no row; with `quarantine_root` their blocks are written there, once.
     """
     ts = ingestion_ts_ms if ingestion_ts_ms is not None else storage.now_ms()
     if stored is None and storage.has_parquet(spark, root):
@@ -123,12 +123,16 @@ def backfill_block_times(
         if stored is not None:
             have = stored.where(_in_ranges(active)).select("chain", "block_number").distinct()
             rows = rows.join(have, ["chain", "block_number"], "left_anti")
-        storage.write_block_times(rows, root, max_rows)
         if quarantine_root is not None:
+            # Before the block rows: once these are stored, the next run starts above them.
             bad = block_ops.validate_records(rec.where(_in_ranges(active))).where(
                 F.col("reason") == F.lit("conflicting_hash")
             )
+            if storage.has_parquet(spark, quarantine_root):
+                known = spark.read.schema(bad.schema).parquet(quarantine_root)
+                bad = bad.join(known.select("chain", "hash").distinct(), ["chain", "hash"], "left_anti").select(*bad.columns)
             bad.write.mode("append").partitionBy("chain").parquet(quarantine_root)
+        storage.write_block_times(rows, root, max_rows)
     finally:
         if quarantine_root is not None:
             rec.unpersist()

@@ -64,4 +64,4 @@ def import_csv(spark: SparkSession, path: str, dataset: str, root: str) -> DataF
         storage.write_block_times(rows, root)
     else:
         storage.write_offline_operators(rows, root)
-    return spark.read.schema(DATASETS[dataset]).parquet(root).select(*[f.name for f in DATASETS[dataset].fields])
+    return rows

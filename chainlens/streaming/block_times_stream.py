@@ -217,18 +217,22 @@ def stream_block_time_windows(
     block_times_path: str,
     out_root: str,
     checkpoint: str,
+    chain: str,
     available_now: bool = False,
     delay: str = WATERMARK_DELAY,
     rotate_seconds: int = ROTATE_SECONDS,
     state_partitions: int | None = None,
 ):
-    """Start the windowed aggregate over block_times read as a stream; returns the StreamingQuery.
+    """Start the windowed aggregate over one chain's block_times read as a stream; returns the StreamingQuery.
 
+    Each chain has its own query, output and checkpoint, and so its own
+    watermark: a chain that lands hours behind the other loses nothing. Rows
+    further behind their own chain are dropped; `late_rows` counts them.
     `state_partitions` fixes the number of state-store partitions when the
     checkpoint is new (default: the session's shuffle partitions); a restarted
     query keeps the count recorded in its checkpoint.
     """
-    source = spark.readStream.schema(schemas.BLOCK_TIMES).parquet(block_times_path)
+    source = spark.readStream.schema(schemas.BLOCK_TIMES).parquet(block_times_path).where(F.col("chain") == chain)
     writer = (
         hourly_windows(source, delay)
         .writeStream.outputMode("append")
@@ -252,9 +256,9 @@ def stream_block_time_windows(
 
 
 def close_open_windows(
-    spark: SparkSession, block_times_path: str, out_root: str, watermark_ms: int | None
+    spark: SparkSession, block_times_path: str, out_root: str, chain: str, watermark_ms: int | None
 ) -> DataFrame:
-    """After a bounded run, all windows: those the stream wrote, plus those still open.
+    """After a bounded run, all windows of the chain: those the stream wrote, plus those still open.
 
     Open windows are the ones ending after the final watermark; only source rows
     from an hour before that watermark on are read (a pushed-down filter), and
@@ -265,7 +269,7 @@ def close_open_windows(
         if storage.has_parquet(spark, out_root)
         else spark.createDataFrame([], "chain string, window_start timestamp, rows bigint, mean_ms double, max_ms bigint")
     )
-    src = spark.read.schema(schemas.BLOCK_TIMES).parquet(block_times_path)
+    src = spark.read.schema(schemas.BLOCK_TIMES).parquet(block_times_path).where(F.col("chain") == chain)
     if watermark_ms is not None:
         src = src.where(F.col("timestamp_utc") >= F.timestamp_millis(F.lit(watermark_ms - 3_600_000)))
     one = stored_blocks(src, ["timestamp_utc", "delta_since_parent_ms"])
@@ -281,6 +285,13 @@ def close_open_windows(
     return written.unionByName(open_w)
 
 
+def late_rows(query) -> int:
+    """Rows that the query's kept progress reports as dropped, because they came behind the watermark."""
+    return sum(
+        op.get("numRowsDroppedByWatermark", 0) for p in query.recentProgress or [] for op in p.get("stateOperators") or []
+    )
+
+
 def final_watermark_ms(query) -> int | None:
     """The event-time watermark a finished query reached, in Unix ms (None if it saw no rows)."""
     import datetime

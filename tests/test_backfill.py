@@ -84,6 +84,16 @@ def test_conflicted_heights_are_quarantined(spark, scratch):
     assert sorted(r["hash"] for r in q) == sorted([h("c", 3), h("s", 3)])
 
 
+def test_a_conflict_at_the_top_is_quarantined_once(spark, scratch):
+    rows = chain_rows("consensus", "c", [0, 6, 12])
+    rows.append(raw_block("consensus", 3, h("s", 3), h("c", 2), ts_ms=12_500))
+    for run, added in ((1, 1), (2, 0)):
+        out = backfill.backfill_block_times(spark, raw_df(spark, rows), f"{scratch}/bt", k=0, ingestion_ts_ms=run,
+                                            quarantine_root=f"{scratch}/q")
+        assert out.count() == added
+        assert spark.read.parquet(f"{scratch}/q").count() == 2
+
+
 def test_offline_backfill_resumes_and_reruns_add_nothing(spark, scratch):
     rows = []
     for n in range(1, 201):

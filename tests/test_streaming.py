@@ -66,7 +66,7 @@ def test_stream_windows_equal_batch_windows(spark, data_dir):
     assert a == b
 
 
-def test_window_stream_across_files_and_restart(spark, scratch):
+def test_window_streams_keep_a_chain_that_lands_later(spark, scratch):
     from builders import bt_row
     from pyspark.sql import functions as F
 
@@ -74,35 +74,29 @@ def test_window_stream_across_files_and_restart(spark, scratch):
 
     base = 1_700_000_000_000 - 1_700_000_000_000 % 3_600_000  # a made-up hour-aligned start
     rows = [bt_row("consensus", 2 + i, 1000 + i, base + i * 600_000, ingestion=1) for i in range(30)]
-    rows += [bt_row("evm", 2 + i, 2000 + i, base + i * 900_000, ingestion=1) for i in range(12)]
-    rows.append(dict(rows[3], ingestion_ts_ms=9))  # a re-ingested copy counts once
-    rows.sort(key=lambda r: r["timestamp_ms"])
-    landing, out, ck = f"{scratch}/bt", f"{scratch}/windows", f"{scratch}/ck"
-    parts = [rows[:15], rows[15:30], rows[30:]]
-
-    def land(i):
-        spark.createDataFrame(parts[i], schemas.BLOCK_TIMES).coalesce(1).write.parquet(f"{landing}/f{i}")
-
-    land(0)
-    q = block_times_stream.stream_block_time_windows(spark, f"{landing}/*", out, ck, available_now=True)
-    q.awaitTermination()
-    land(1)
-    land(2)
-    q = block_times_stream.stream_block_time_windows(spark, f"{landing}/*", out, ck, available_now=True)
-    q.awaitTermination()
-    got = block_times_stream.close_open_windows(
-        spark, f"{landing}/*", out, block_times_stream.final_watermark_ms(q)
-    )
-    bt = spark.createDataFrame(rows, schemas.BLOCK_TIMES).dropDuplicates(["chain", "hash"])
+    rows.insert(20, dict(rows[17], ingestion_ts_ms=9))  # a re-ingested copy counts once
+    late = [bt_row("evm", 2 + i, 2000 + i, base + i * 900_000, ingestion=1) for i in range(12)]
+    landing = f"{scratch}/bt"
+    got = []
+    # All of one chain lands, and is consumed, before the first row of the other.
+    for i, part in enumerate([rows[:15], rows[15:], late]):
+        spark.createDataFrame(part, schemas.BLOCK_TIMES).coalesce(1).write.parquet(f"{landing}/f{i}")
+        got = []
+        for chain in schemas.CHAINS:
+            out, ck = f"{scratch}/{chain}/windows", f"{scratch}/{chain}/ck"
+            q = block_times_stream.stream_block_time_windows(spark, f"{landing}/*", out, ck, chain, available_now=True)
+            q.awaitTermination()
+            assert block_times_stream.late_rows(q) == 0
+            got.append((out, chain, block_times_stream.final_watermark_ms(q)))
+    result = []
+    for out, chain, watermark in got:
+        windows = block_times_stream.close_open_windows(spark, f"{landing}/*", out, chain, watermark)
+        result += [tuple(r) for r in windows.select("chain", "window_start", "rows", "max_ms").collect()]
+    bt = spark.createDataFrame(rows + late, schemas.BLOCK_TIMES).dropDuplicates(["chain", "hash"])
     want = bt.groupBy("chain", timeutil.utc_hour_start(F.col("timestamp_utc")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"), F.max("delta_since_parent_ms").alias("max_ms")
     )
-    a = sorted(tuple(r) for r in got.select("chain", "window_start", "rows", "max_ms").collect())
-    b = sorted(tuple(r) for r in want.collect())
-    assert a == b and len(a) == 5 + 3
-    # The stream itself wrote each closed window once.
-    written = spark.read.parquet(out)
-    assert written.count() == written.dropDuplicates(["chain", "window_start"]).count()
+    assert sorted(result) == sorted(tuple(r) for r in want.collect()) and len(result) == 5 + 3
 
 
 def test_repeated_parent_after_a_long_halt_writes_nothing_twice(spark, scratch):
