@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 PERIOD = 1000
 BLOCK_CHARS = 8192
 # Documents whose running lengths one window sums up.
-CHUNK = 50_000
+CHUNK = 5_000
 
 
 def quotas(weights: list[float], period: int) -> list[int]:
@@ -52,6 +52,11 @@ def schedule(quota: list[int]) -> list[tuple[int, int]]:
     return out
 
 
+def _key(source: object) -> str:
+    """A source as a text that is never null, so that joins on it keep their partitioning."""
+    return "" if source is None else f"={source}"
+
+
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, smoothing: float = 0.7) -> DataFrame:
     """`docs` in mixed order: the same rows and columns, range-partitioned and sorted by their slots.
 
@@ -69,35 +74,26 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         return docs
     given = [weights.get(t.source, 0.0) if weights else float(t.chars) ** smoothing for t in totals]
     quota = quotas(given, max(PERIOD, 4 * len(totals)))
-    plan = [
-        {"source": totals[i].source, "block": k, "slot": slot, "quota": quota[i], "period": sum(quota)}
-        for slot, (i, k) in enumerate(schedule(quota))
-    ]
-    kind = "array<struct<source: string, block: bigint, slot: bigint, quota: bigint, period: bigint>>"
-    slots = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), kind)))
-    sources = slots.groupBy("source").agg(F.max("quota").alias("quota"), F.max("period").alias("period"))
+    plan = [{"key": _key(totals[i].source), "block": k, "slot": slot} for slot, (i, k) in enumerate(schedule(quota))]
+    facts = [{"key": _key(t.source), "quota": q, "chunks": -(-t.n // CHUNK)} for t, q in zip(totals, quota, strict=True)]
+    table = lambda rows, kind: docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{kind}>>")))
+    slots = table(plan, "key: string, block: bigint, slot: bigint")
+    sources = table(facts, "key: string, quota: bigint, chunks: bigint")
 
     # A place in the source: documents in hashed order, summed up in chunks, then over chunks.
-    chunks = -(-sum(t.n for t in totals) // CHUNK)
-    order = F.xxhash64("doc_id", "text")
-    keys = docs.select(
-        F.struct("*").alias("row"), F.col("source").cast("string").alias("source"), order.alias("order"),
-        F.pmod(order, F.lit(chunks)).alias("chunk"), length.alias("length"),
-    )
-    sums = keys.groupBy("source", "chunk").agg(F.sum("length").alias("sum"))
-    before = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.select("source", "chunk", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("base"))
-    within = Window.partitionBy("source", "chunk").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
-    placed = keys.withColumn("at", F.coalesce(F.sum("length").over(within), F.lit(0)))
-    same = lambda a, b, *names: [a[n].eqNullSafe(b[n]) for n in names]
-    placed = placed.join(sums, same(placed, sums, "source", "chunk")).select(
-        "row", placed["source"], "order", (F.col("at") + F.col("base")).alias("at")
-    )
-    placed = placed.join(F.broadcast(sources), same(placed, sources, "source")).select(
-        "row", placed["source"], "order", "at", "quota", "period", F.floor(F.col("at") / BLOCK_CHARS).alias("number")
-    )
-    placed = placed.withColumn("block", F.col("number") % F.col("quota"))
-    placed = placed.join(F.broadcast(slots.select("source", "block", "slot")), same(placed, slots, "source", "block")).select(
-        "row", "order", "at", (F.floor(F.col("number") / F.col("quota")) * F.col("period") + F.col("slot")).alias("slot")
+    key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("key")
+    order = F.xxhash64("doc_id", "text").alias("order")
+    chunk = F.pmod("order", "chunks").alias("chunk")
+    sums = docs.select(key, order, length.alias("length")).join(F.broadcast(sources), "key")
+    sums = sums.groupBy("key", chunk).agg(F.sum("length").alias("sum"))
+    before = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select("key", "chunk", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("base"))
+    within = Window.partitionBy("key", "chunk").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
+    placed = docs.select(F.struct("*").alias("row"), key, order, length.alias("length")).join(F.broadcast(sources), "key")
+    placed = placed.select("row", "key", "order", "length", "quota", chunk).withColumn("at", F.coalesce(F.sum("length").over(within), F.lit(0)))
+    placed = placed.join(sums, ["key", "chunk"]).withColumn("at", F.col("at") + F.col("base"))
+    placed = placed.withColumn("number", F.expr(f"at div {BLOCK_CHARS}")).withColumn("block", F.expr("number % quota"))
+    placed = placed.join(F.broadcast(slots), ["key", "block"]).select(
+        "row", "order", "at", F.expr(f"number div quota * {sum(quota)} + slot").alias("slot")
     )
     return placed.repartitionByRange("slot", "at", "order").sortWithinPartitions("slot", "at", "order").select("row.*")
