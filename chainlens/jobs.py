@@ -13,6 +13,7 @@ with its root instead. Every function here also runs from the command line:
 
 from __future__ import annotations
 
+import datetime
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,10 @@ from chainlens.operators import (
     cross_chain,
     offline,
     offline_reports,
+    outages,
     stake,
 )
-from chainlens.plans import backfill, compaction, quarantine, ranges, table_functions
+from chainlens.plans import backfill, compaction, forks, quarantine, ranges, table_functions
 from chainlens.sources import storage
 from chainlens.sources.tables import keep_first, read_cast, read_table, table_path
 from chainlens.streaming import block_times_stream
@@ -333,6 +335,31 @@ def backfill_block_times(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def backfill_chain_slice(
+    spark: SparkSession,
+    root: str,
+    chain: str = schemas.EVM,
+    start_time: str = "2024-05-29T08:03:00+00:00",
+    block_count: int = 2_000_000,
+    stored_name: str = "domain-evm",
+) -> DataFrame:
+    """Backfill one chain over its own range and file it under a chosen name; returns the appended rows."""
+    run = storage.new_run_dir(spark, "backfill_chain_slice")
+    start = datetime.datetime.fromisoformat(start_time)
+    return backfill.backfill_chain(
+        spark, _raw(spark, root), f"{run}/block_times", chain, start, block_count, stored_name, stored=_bt(spark, root)
+    )
+
+
+def settle_forked_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Recover block_times rows at forked heights that later blocks have settled; returns the appended rows."""
+    run = storage.new_run_dir(spark, "settle_forked_blocks")
+    return forks.settle_forked_blocks(
+        spark, _raw(spark, root), f"{run}/block_times", f"{run}/forks", stored=_bt(spark, root),
+        quarantine_root=f"{run}/quarantine",
+    )
+
+
 def backfill_offline_operators(spark: SparkSession, root: str) -> DataFrame:
     """Append new offline_operators rows after the stored ones; returns the appended rows."""
     run = storage.new_run_dir(spark, "backfill_offline_operators")
@@ -432,6 +459,23 @@ def offline_event_agreement(spark: SparkSession, root: str) -> DataFrame:
     return stake.offline_event_agreement(chain_rows, stake.detect_offline(*_stake_inputs(spark, root)))
 
 
+def offline_domain_slowdown(spark: SparkSession, root: str) -> DataFrame:
+    """Per domain epoch, how much its flagged operators slow the domain."""
+    return outages.domain_slowdown(operator_epoch_checks(spark, root), read_table(spark, root, "domain_epochs"))
+
+
+def operator_joint_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of operators flagged together more often than chance would have it."""
+    checks = f"{storage.new_run_dir(spark, 'operator_joint_outages')}/checks"
+    operator_epoch_checks(spark, root).write.parquet(checks)
+    return outages.joint_outages(spark.read.parquet(checks))
+
+
+def offline_network_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly offline events against consensus block times and bundle supply."""
+    return outages.network_conditions(_bt(spark, root), _off(spark, root))
+
+
 # Streams -------------------------------------------------------------------
 
 
@@ -485,6 +529,11 @@ def link_source_agreement(spark: SparkSession, root: str) -> DataFrame:
     return blocks.link_source_agreement(_raw(spark, root), read_table(spark, root, "domain_links"))
 
 
+def reconcile_bundle_index(spark: SparkSession, root: str) -> DataFrame:
+    """Every bundle of the index or the chain, and on which side it stands."""
+    return bundle_reports.reconcile_bundle_index(_raw(spark, root), read_table(spark, root, "bundles"))
+
+
 def epoch_production_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per domain epoch, expected against observed bundles, with checked and flagged operators."""
     return bundle_reports.epoch_production_summary(*_stake_inputs(spark, root))

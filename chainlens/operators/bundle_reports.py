@@ -1,17 +1,17 @@
-"""Reports over the indexed bundles: observation lag and production against stake.
+"""Reports over the indexed bundles: observation lag, production against stake, agreement with the chain.
 
 Bundles are counted once per bundle hash (the smallest copy, as in the stake
-model). Both reports aggregate with a partial phase, so an operator or a
+model). The reports aggregate with a partial phase, so an operator or a
 domain holding a large share of all bundles collapses map-side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens import schemas
-from chainlens.functions import timeutil
+from chainlens.functions import extract, timeutil
 from chainlens.operators import stake
 from chainlens.operators.blocks import resolve_timestamps
 from chainlens.sources.tables import keep_first
@@ -103,3 +103,41 @@ def epoch_production_summary(bundles: DataFrame, operator_stakes: DataFrame, dom
         "checked",
         "flagged",
     )
+
+
+def reconcile_bundle_index(raw: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Every bundle that the chain recorded or the index holds, and on which side it stands.
+
+    A bundle is its hash, height, domain and operator; case of hex digits is
+    ignored. Only heights with one landed consensus block count. hash_on_both
+    tells a bundle that the sides record differently from one that is missing.
+
+    Both sides meet in one grouping by height, where a group is a block's bundles.
+    """
+    entry = "struct<bundle_hash: string, domain_id: bigint, operator_id: bigint>"
+    stored = F.transform(
+        extract.event_filter(extract.BUNDLE_STORED),
+        lambda e: F.struct(
+            F.lower(F.get_json_object(e["data"], "$[1]")).alias("bundle_hash"),
+            extract.json_long(e["data"], "$[0]").alias("domain_id"),
+            extract.json_long(e["data"], "$[2]").alias("operator_id"),
+        ),
+    )
+    chain = raw.where(F.col("chain") == F.lit(schemas.CONSENSUS)).select(
+        "block_number", F.lower("hash").alias("hash"), stored.cast(f"array<{entry}>").alias("stored"),
+        F.lit(None).cast(entry).alias("indexed"),
+    )
+    index = bundles.select(
+        "block_number", F.lit(None).cast("string").alias("hash"), F.lit(None).cast(f"array<{entry}>").alias("stored"),
+        F.struct(F.lower("bundle_hash").alias("bundle_hash"), "domain_id", "operator_id").cast(entry).alias("indexed"),
+    )
+    heights = chain.unionByName(index).groupBy("block_number").agg(
+        F.min("hash").alias("first"), F.max("hash").alias("last"),
+        F.array_distinct(F.flatten(F.collect_set("stored"))).alias("stored"), F.collect_set("indexed").alias("indexed"),
+    ).where("first = last")
+    rows = heights.select("block_number", "stored", "indexed", F.explode(F.array_union("stored", "indexed")).alias("b")).select(
+        "b.bundle_hash", "block_number", "b.domain_id", "b.operator_id",
+        F.array_contains("stored", F.col("b")).alias("on_chain"), F.array_contains("indexed", F.col("b")).alias("in_index"),
+    )
+    same_hash = Window.partitionBy("bundle_hash")
+    return rows.withColumn("hash_on_both", F.max("on_chain").over(same_hash) & F.max("in_index").over(same_hash))

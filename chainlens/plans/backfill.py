@@ -9,13 +9,14 @@ rerun, or an explicit start below the stored maximum, appends nothing twice.
 
 from __future__ import annotations
 
+import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens import schemas
-from chainlens.functions import timeutil
+from chainlens.functions import extract, timeutil
 from chainlens.operators import blocks as block_ops
 from chainlens.operators import offline as offline_ops
 from chainlens.plans.ranges import (
@@ -78,6 +79,14 @@ def linked_rows_in_ranges(raw: DataFrame, ranges: list[HeightRange], ingestion_t
     return block_time_rows(linked, ingestion_ts_ms)
 
 
+def quarantine_blocks(spark: SparkSession, bad: DataFrame, root: str) -> None:
+    """Append blocks (chain, hash and more) to the quarantine list under `root`, each once."""
+    if storage.has_parquet(spark, root):
+        known = spark.read.schema(bad.schema).parquet(root)
+        bad = bad.join(known.select("chain", "hash").distinct(), ["chain", "hash"], "left_anti").select(*bad.columns)
+    bad.write.mode("append").partitionBy("chain").parquet(root)
+
+
 def backfill_block_times(
     spark: SparkSession,
     raw: DataFrame,
@@ -128,10 +137,7 @@ def backfill_block_times(
             bad = block_ops.validate_records(rec.where(_in_ranges(active))).where(
                 F.col("reason") == F.lit("conflicting_hash")
             )
-            if storage.has_parquet(spark, quarantine_root):
-                known = spark.read.schema(bad.schema).parquet(quarantine_root)
-                bad = bad.join(known.select("chain", "hash").distinct(), ["chain", "hash"], "left_anti").select(*bad.columns)
-            bad.write.mode("append").partitionBy("chain").parquet(quarantine_root)
+            quarantine_blocks(spark, bad, quarantine_root)
         storage.write_block_times(rows, root, max_rows)
     finally:
         if quarantine_root is not None:
@@ -139,6 +145,49 @@ def backfill_block_times(
     return storage.read_written_block_times(spark, root, ts)
 
 
+def backfill_chain(
+    spark: SparkSession,
+    raw: DataFrame,
+    root: str,
+    chain: str,
+    start_time: datetime.datetime,
+    block_count: int,
+    stored_name: str | None = None,
+    stored: DataFrame | None = None,
+    ingestion_ts_ms: int | None = None,
+) -> DataFrame:
+    """Append block_times rows of one chain from a start time on, and return them.
+
+    The range starts at the lowest non-conflicted height whose block has a time at or
+    after `start_time` (with a time zone) and covers `block_count` heights, landed or not; it neither
+    resumes nor holds back heights. Rows are filed under `stored_name` (default:
+    the chain's own name), and heights stored under that name are left alone.
+    To report on a renamed chain, read it with `tables.with_chain_names`.
+    """
+    ts = ingestion_ts_ms if ingestion_ts_ms is not None else storage.now_ms()
+    name = stored_name or chain
+    if stored is None and storage.has_parquet(spark, root):
+        stored = read_block_times(spark, root)
+    start_ms = int(start_time.timestamp() * 1000)
+    start = (
+        raw.where(F.col("chain") == F.lit(chain))
+        .groupBy("block_number")
+        .agg(F.min("hash").alias("first"), F.max("hash").alias("last"), F.max(extract.resolved_timestamp()).alias("time"))
+        .where((F.col("first") == F.col("last")) & (F.col("time") >= F.lit(start_ms)))
+        .agg(F.min("block_number"))
+        .first()[0]
+    )
+    if start is None:
+        return spark.createDataFrame([], schemas.BLOCK_TIMES)
+    rows = linked_rows_in_ranges(raw, [HeightRange(chain, None, start, start + block_count - 1)], ts)
+    rows = rows.withColumn("chain", F.lit(name))
+    if stored is not None:
+        have = stored.where(_in_ranges([HeightRange(name, None, start, start + block_count - 1)]))
+        rows = rows.join(have.select("block_number").distinct(), "block_number", "left_anti")
+    storage.write_block_times(rows, root)
+    return storage.read_written_block_times(spark, root, ts)
+
+
 def offline_rows(raw: DataFrame, ingestion_ts_ms: int) -> DataFrame:
     """offline_operators rows of the non-conflicted epoch blocks among consensus `raw`.
 

@@ -94,6 +94,14 @@ def read_block_times(spark: SparkSession, path: str, chain: str | None = None) -
     return df if chain is None else df.where(F.col("chain") == F.lit(chain))
 
 
+def with_chain_names(bt: DataFrame, names: dict[str, str]) -> DataFrame:
+    """block_times with stored chain names (keys) read as those that the reports expect (values).
+
+    Filters on the chain still skip the folders of other chains.
+    """
+    return bt.replace(names, subset=["chain"])
+
+
 def read_offline_operators(spark: SparkSession, path: str) -> DataFrame:
     """Stored offline_operators rows."""
     return read_declared(spark, path, schemas.OFFLINE_OPERATORS)
