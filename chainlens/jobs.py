@@ -14,7 +14,6 @@ with its root instead. Every function here also runs from the command line:
 from __future__ import annotations
 
 import datetime
-import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ from chainlens.operators import (
 from chainlens.plans import backfill, compaction, forks, quarantine, ranges, table_functions
 from chainlens.sources import storage
 from chainlens.sources.tables import keep_first, read_cast, read_table, table_path
-from chainlens.streaming import block_times_stream
+from chainlens.streaming import block_times_stream, window_stream
 
 
 def _bt(spark: SparkSession, root: str) -> DataFrame:
@@ -490,25 +489,16 @@ def stream_block_times(spark: SparkSession, root: str) -> DataFrame:
         available_now=True,
     )
     q.awaitTermination()
-    return storage.read_all_block_times(spark, f"{run}/block_times")
+    return block_times_stream.read_streamed_block_times(spark, f"{run}/block_times")
 
 
 def stream_block_time_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly block-time windows from block_times read as a stream; closes open windows at the end."""
+    """Hourly block-time windows from block_times read as a stream, the newest ones included."""
     run = storage.new_run_dir(spark, "stream_block_time_windows")
     path = _glob_of(table_path(root, "block_times"))
-    queries = {
-        chain: block_times_stream.stream_block_time_windows(
-            spark, path, f"{run}/{chain}/windows", f"{run}/{chain}/checkpoint", chain, available_now=True
-        )
-        for chain in schemas.CHAINS
-    }
-    parts = []
-    for chain, q in queries.items():
-        q.awaitTermination()
-        watermark = block_times_stream.final_watermark_ms(q)
-        parts.append(block_times_stream.close_open_windows(spark, path, f"{run}/{chain}/windows", chain, watermark))
-    return functools.reduce(DataFrame.unionByName, parts)
+    q = window_stream.stream_block_time_windows(spark, path, f"{run}/windows", f"{run}/checkpoint", available_now=True)
+    q.awaitTermination()
+    return window_stream.read_windows(spark, f"{run}/windows", open_too=True)
 
 
 # Bundle reports ------------------------------------------------------------

@@ -50,6 +50,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def read_folders(spark: SparkSession, root: str, schema, column: str, values: set[int]) -> DataFrame:
+    """Rows under `root/chain=.../<column>=<value>/` for the given values; other folders aren't listed."""
+    names = ",".join(map(str, sorted(values)))
+    return spark.read.schema(schema).option("basePath", root).parquet(f"{root}/chain=*/{column}={{{names}}}")
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)

@@ -1,161 +1,83 @@
-"""Streaming jobs: tail landed raw blocks into block_times, and hourly windows over block_times.
-
-`stream_block_times` reads landed raw files as a stream under the declared
-schema and, per micro-batch (`foreachBatch`):
-
-1. extracts narrow block records and appends them to the job's landed-blocks
-   table, partitioned by chain and height bucket;
-2. reads back only the heights the batch touched, and the heights just below
-   and above them, from that table (partition pruning on the bucket);
-3. applies the batch linking rules (one distinct hash at a height and one below
-   it, parent matches) to blocks at the touched heights and at the heights
-   above them, whose parent may just have landed;
-4. appends the rows not yet written to the output root, by chain and UTC date.
-
-Replaying a batch after a failure rewrites its records and skips rows already
-written, so a restart neither loses nor repeats rows. Rows are never retracted:
-a conflicting sibling that lands after a block was written does not remove it.
-
-`stream_block_time_windows` is a watermarked, windowed aggregate in append
-mode: each hourly window is written once, when the watermark passes its end.
-A bounded run (`availableNow`) can close the windows still open at the end of
-its input with `close_open_windows`.
+"""Tails landed raw blocks into block_times.
+
+Landed raw files are read as a stream under the declared schema. Each
+micro-batch (`foreachBatch`)
+
+1. appends its narrow block records to the job's landed-blocks table, with the
+   number of the batch, in folders of BUCKET heights;
+2. reads back only the heights it touched and their neighbours;
+3. lists touched heights that now hold several blocks under `_conflicts` in the output root:
+   rows at these heights and right above them are withdrawn;
+4. appends the rows that this batch completed: those whose block or parent landed first in it.
+
+So a batch costs the same whatever has landed before, and a block may land in
+any order: `read_streamed_block_times` gives what a backfill of all landed
+blocks would. A batch replayed after a stop finds its own records again and
+leaves out rows that it had already written.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens import schemas
-from chainlens.functions import timeutil
 from chainlens.operators import blocks as block_ops
 from chainlens.plans.backfill import block_time_rows
 from chainlens.sources import storage
-from chainlens.sources.tables import stored_blocks
 
 ROTATE_SECONDS = 60
-WATERMARK_DELAY = "1 hour"
+# Heights per folder of the landed-blocks table (about 3 hours of consensus blocks).
+BUCKET = 2_000
+_KEY = ["chain", "block_number"]
+_CONFLICTS = "_conflicts/heights"  # in the output root, where readers of the rows pass it over
 
 
-# Heights per folder of the landed-blocks table (about 70 days of consensus
-# blocks): a micro-batch reads only the folders around the heights it touched.
-STATE_BUCKET = 1_000_000
+def _and_next(heights: DataFrame, first: int = 0) -> DataFrame:
+    """The heights `first` to 1 above each of `heights`, once."""
+    around = F.sequence(F.col("block_number") + first, F.col("block_number") + 1)
+    return heights.select("chain", F.explode(around).alias("block_number")).distinct()
 
 
-def _write_linked(spark: SparkSession, new: DataFrame, spans: dict, out_root: str, state_root: str,
-                  max_rows: int) -> None:
-    """Write the rows the batch completes or releases.
-
-    `spans` maps a chain to (lo, hi, released_lo, limit): the batch's height
-    range, the first height the batch's tip advance releases, and the highest
-    height that may be written. Candidates are the batch's heights and the ones
-    just above (a parent may just have landed) plus the released heights, all
-    at or below the limit.
-    """
-    def rng(lo, hi, chain):
-        return (F.col("chain") == F.lit(chain)) & F.col("block_number").between(F.lit(lo), F.lit(hi))
-
-    # Two height ranges per chain: the batch's own (with the parents below),
-    # and the released one (empty unless the tip advanced), never the gap between.
-    ranges = []
-    for c, (lo, hi, rel_lo, limit) in spans.items():
-        ranges.append((c, lo - 1, min(hi + 1, limit)))
-        if rel_lo <= limit:
-            ranges.append((c, rel_lo - 1, limit))
-    ranges = [(c, a, b) for c, a, b in ranges if a <= b]
-    if not ranges:
-        return
-    read_range = reduce(lambda x, y: x | y, [rng(a, b, c) for c, a, b in ranges])
-    near = read_range & reduce(
-        lambda x, y: x | y,
-        [
-            (F.col("chain") == F.lit(c)) & F.col("height_bucket").between(F.lit(a // STATE_BUCKET), F.lit(b // STATE_BUCKET))
-            for c, a, b in ranges
-        ],
-    )
-    landed = spark.read.parquet(f"{state_root}/landed").where(near).drop("height_bucket").distinct()
-    touched = new.select(
-        "chain", F.explode(F.array(F.col("block_number"), F.col("block_number") + 1)).alias("block_number")
-    )
-    limit_ok = reduce(lambda a, b: a | b, [rng(-(1 << 62), limit, c) for c, (_, _, _, limit) in spans.items()])
-    released = reduce(lambda a, b: a | b, [rng(rel_lo, limit, c) for c, (_, _, rel_lo, limit) in spans.items()])
-    ts = storage.now_ms()
-    linked = block_ops.linked_blocks(landed)
-    flagged = touched.distinct().withColumn("_touched", F.lit(True))
-    candidates = (
-        linked.join(flagged, ["chain", "block_number"], "left")
-        .where((F.col("_touched").isNotNull() & limit_ok) | released)
-        .drop("_touched")
-    )
-    rows = block_time_rows(candidates, ts)
-    if storage.has_parquet(spark, out_root):
-        # A row already written at a height is the same block as a new one there
-        # (another hash would make the height conflicted and give no row), so it
-        # has the same date: matching on (chain, height, date) is exact, and the
-        # date key lets dynamic partition pruning skip other days' folders.
-        heights = read_range
-        written = (
-            spark.read.schema(schemas.BLOCK_TIMES)
-            .parquet(out_root)
-            .where(heights)
-            .select(
-                F.col("chain").alias("_c"),
-                F.col("block_number").alias("_n"),
-                F.col("date").alias("_d"),
-                F.lit(True).alias("_written"),
-            )
-        )
-        cond = (
-            (rows["chain"] == written["_c"])
-            & (rows["block_number"] == written["_n"])
-            & rows["date"].eqNullSafe(written["_d"])
-        )
-        rows = rows.join(written, cond, "left").where(F.col("_written").isNull()).select(*rows.columns)
-    storage.write_block_times(rows, out_root, max_rows)
-
+def _batch_writer(spark: SparkSession, out_root: str, state_root: str, max_rows: int):
+    bucket = F.floor(F.col("block_number") / F.lit(BUCKET)).cast("bigint")
+    landed_root = f"{state_root}/landed"
+    may_repeat = True  # only the first batch after a start can be one that ran before
 
-def _batch_writer(spark: SparkSession, out_root: str, state_root: str, max_rows: int, hold_back: int):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch's narrow records are used three times; they are kept for the
-        # batch only (recomputed from the landed files if an executor is lost).
-        new = block_ops.block_records(batch).withColumn(
-            "height_bucket", F.floor(F.col("block_number") / F.lit(STATE_BUCKET)).cast("bigint")
-        ).persist()
+        nonlocal may_repeat
+        # Kept for the batch only; recomputed from the landed files if an executor is lost.
+        new = block_ops.block_records(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
         try:
-            bounds = (
-                new.groupBy("chain")
-                .agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi"))
-                .collect()
-            )
-            if not bounds:
+            touched = new.select(*_KEY).distinct()
+            # One row for each BUCKET heights that the batch touches.
+            buckets = _and_next(touched, -1).select("chain", bucket.alias("b")).distinct().collect()
+            if not buckets:
                 return
-            # Landed tip per chain before this batch, from a table of one row per
-            # chain and batch (a replayed batch appends an identical row).
-            tips_root = f"{state_root}/tips"
-            before = {}
-            if storage.has_parquet(spark, tips_root):
-                prior = spark.read.parquet(tips_root).where(F.col("batch_id") < F.lit(batch_id))
-                before = {r["chain"]: r["tip"] for r in prior.groupBy("chain").agg(F.max("tip").alias("tip")).collect()}
-            spans = {}
-            for r in bounds:
-                old_tip = before.get(r["chain"])
-                tip = r["hi"] if old_tip is None else max(old_tip, r["hi"])
-                limit = tip - hold_back
-                released_lo = (old_tip - hold_back + 1) if old_tip is not None else limit + 1
-                spans[r["chain"]] = (r["lo"], r["hi"], min(released_lo, limit + 1), limit)
-            # Append: a replayed batch adds identical records, removed by `distinct` on read.
-            new.write.mode("append").partitionBy("chain", "height_bucket").parquet(f"{state_root}/landed")
-            _write_linked(spark, new, spans, out_root, state_root, max_rows)
-            spark.createDataFrame(
-                [(r["chain"], spans[r["chain"]][3] + hold_back, batch_id) for r in bounds],
-                "chain string, tip bigint, batch_id bigint",
-            ).write.mode("append").parquet(tips_root)
+            new.withColumn("height_bucket", bucket).write.mode("append").partitionBy("chain", "height_bucket").parquet(landed_root)
+            landed = storage.read_folders(spark, landed_root, new.schema, "height_bucket", {r.b for r in buckets})
+            near = landed.join(_and_next(touched, -1), _KEY, "left_semi").persist()
+            try:
+                _write_changes(near, touched, batch_id)
+            finally:
+                near.unpersist()
+            may_repeat = False
         finally:
             new.unpersist()
 
+    def _write_changes(near: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        heights = near.groupBy(*_KEY).agg(F.min("hash").alias("first"), F.max("hash").alias("last"))
+        conflicts = heights.where("first < last").join(touched, _KEY, "left_semi").select(*_KEY)
+        if not conflicts.isEmpty():
+            conflicts.write.mode("append").parquet(f"{out_root}/{_CONFLICTS}")
+        fresh = near.groupBy(*_KEY, "hash").agg(F.min("batch_id").alias("since")).where(F.col("since") == batch_id)
+        linked = block_ops.linked_blocks(near.drop("batch_id")).join(_and_next(fresh), _KEY, "left_semi")
+        rows = block_time_rows(linked, storage.now_ms())
+        if may_repeat and storage.has_parquet(spark, out_root):
+            written = spark.read.schema(schemas.BLOCK_TIMES).parquet(out_root).select(*_KEY)
+            rows = rows.join(written, _KEY, "left_anti")
+        storage.write_block_times(rows, out_root, max_rows)
+
     return write_batch
 
 
@@ -168,138 +90,33 @@ def stream_block_times(
     available_now: bool = False,
     rotate_seconds: int = ROTATE_SECONDS,
     max_rows: int = storage.MAX_ROWS_PER_FILE,
-    hold_back: int = 0,
 ):
     """Start the tailing job; returns the StreamingQuery.
 
     With `available_now` it consumes what has landed and stops; otherwise a
     micro-batch runs every `rotate_seconds`, and files hold at most `max_rows`
-    rows, so output rotates by rows or time. With `hold_back` = K a height is
-    written only once the landed tip of its chain is at least K above it, so a
-    late sibling within K blocks of the tip is seen before anything is written;
-    the newest K heights wait for later batches.
+    rows, so output rotates by rows or time. Read the output with `read_streamed_block_times`.
     """
     state_root = state_root or f"{checkpoint.rstrip('/')}_landed"
     source = spark.readStream.schema(schemas.RAW_BLOCKS).parquet(raw_path)
-    writer = source.writeStream.foreachBatch(
-        _batch_writer(spark, out_root, state_root, max_rows, hold_back)
-    ).option(
+    writer = source.writeStream.foreachBatch(_batch_writer(spark, out_root, state_root, max_rows)).option(
         "checkpointLocation", checkpoint
     )
-    writer = (
-        writer.trigger(availableNow=True)
-        if available_now
-        else writer.trigger(processingTime=f"{rotate_seconds} seconds")
-    )
-    return writer.start()
+    trigger = {"availableNow": True} if available_now else {"processingTime": f"{rotate_seconds} seconds"}
+    return writer.trigger(**trigger).start()
 
 
-def hourly_windows(stream: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Per chain and UTC hour: rows, mean and max delta, with a watermark on timestamp_utc.
+def read_streamed_block_times(spark: SparkSession, out_root: str, hold_back: int = 0) -> DataFrame:
+    """The stream's rows without those that a late sibling invalidated.
 
-    Copies of a block (same chain and hash) arriving within the watermark delay count once.
+    With `hold_back` = K the newest K heights below each chain's highest row are
+    left out, as a sibling may still land there.
     """
-    return (
-        stream.withWatermark("timestamp_utc", delay)
-        .dropDuplicatesWithinWatermark(["chain", "hash"])
-        .groupBy("chain", F.window("timestamp_utc", "1 hour").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.avg("delta_since_parent_ms").alias("mean_ms"),
-            F.max("delta_since_parent_ms").alias("max_ms"),
-        )
-        .select("chain", F.col("w.start").alias("window_start"), "rows", "mean_ms", "max_ms")
-    )
-
-
-def stream_block_time_windows(
-    spark: SparkSession,
-    block_times_path: str,
-    out_root: str,
-    checkpoint: str,
-    chain: str,
-    available_now: bool = False,
-    delay: str = WATERMARK_DELAY,
-    rotate_seconds: int = ROTATE_SECONDS,
-    state_partitions: int | None = None,
-):
-    """Start the windowed aggregate over one chain's block_times read as a stream; returns the StreamingQuery.
-
-    Each chain has its own query, output and checkpoint, and so its own
-    watermark: a chain that lands hours behind the other loses nothing. Rows
-    further behind their own chain are dropped; `late_rows` counts them.
-    `state_partitions` fixes the number of state-store partitions when the
-    checkpoint is new (default: the session's shuffle partitions); a restarted
-    query keeps the count recorded in its checkpoint.
-    """
-    source = spark.readStream.schema(schemas.BLOCK_TIMES).parquet(block_times_path).where(F.col("chain") == chain)
-    writer = (
-        hourly_windows(source, delay)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_root)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = (
-        writer.trigger(availableNow=True)
-        if available_now
-        else writer.trigger(processingTime=f"{rotate_seconds} seconds")
-    )
-    if state_partitions is None:
-        return writer.start()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-
-
-def close_open_windows(
-    spark: SparkSession, block_times_path: str, out_root: str, chain: str, watermark_ms: int | None
-) -> DataFrame:
-    """After a bounded run, all windows of the chain: those the stream wrote, plus those still open.
-
-    Open windows are the ones ending after the final watermark; only source rows
-    from an hour before that watermark on are read (a pushed-down filter), and
-    windows the stream already wrote are skipped.
-    """
-    written = (
-        spark.read.parquet(out_root).select("chain", "window_start", "rows", "mean_ms", "max_ms")
-        if storage.has_parquet(spark, out_root)
-        else spark.createDataFrame([], "chain string, window_start timestamp, rows bigint, mean_ms double, max_ms bigint")
-    )
-    src = spark.read.schema(schemas.BLOCK_TIMES).parquet(block_times_path).where(F.col("chain") == chain)
-    if watermark_ms is not None:
-        src = src.where(F.col("timestamp_utc") >= F.timestamp_millis(F.lit(watermark_ms - 3_600_000)))
-    one = stored_blocks(src, ["timestamp_utc", "delta_since_parent_ms"])
-    open_w = (
-        one.groupBy("chain", timeutil.utc_hour_start(F.col("timestamp_utc")).alias("window_start"))
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.avg("delta_since_parent_ms").alias("mean_ms"),
-            F.max("delta_since_parent_ms").alias("max_ms"),
-        )
-        .join(written.select("chain", "window_start"), ["chain", "window_start"], "left_anti")
-    )
-    return written.unionByName(open_w)
-
-
-def late_rows(query) -> int:
-    """Rows that the query's kept progress reports as dropped, because they came behind the watermark."""
-    return sum(
-        op.get("numRowsDroppedByWatermark", 0) for p in query.recentProgress or [] for op in p.get("stateOperators") or []
-    )
-
-
-def final_watermark_ms(query) -> int | None:
-    """The event-time watermark a finished query reached, in Unix ms (None if it saw no rows)."""
-    import datetime
-
-    for progress in reversed(query.recentProgress or []):
-        wm = (progress.get("eventTime") or {}).get("watermark")
-        if wm:
-            t = datetime.datetime.strptime(wm, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=datetime.timezone.utc)
-            if t.timestamp() > 0:
-                return int(t.timestamp() * 1000)
-    return None
+    rows = storage.read_all_block_times(spark, out_root)
+    if storage.has_parquet(spark, f"{out_root}/{_CONFLICTS}"):
+        conflicts = spark.read.schema("chain string, block_number bigint").parquet(f"{out_root}/{_CONFLICTS}")
+        rows = rows.join(_and_next(conflicts), _KEY, "left_anti")
+    if hold_back:
+        tips = rows.groupBy("chain").agg(F.max("block_number").alias("_tip"))  # one row per chain
+        rows = rows.join(F.broadcast(tips), "chain").where(F.col("block_number") <= F.col("_tip") - hold_back)
+    return rows.select(*schemas.BLOCK_TIMES_COLUMNS)

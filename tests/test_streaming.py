@@ -9,8 +9,8 @@ from builders import chain_rows
 
 from chainlens import schemas
 from chainlens.plans import backfill
-from chainlens.sources.storage import read_all_block_times
-from chainlens.streaming import block_times_stream
+from chainlens.streaming import block_times_stream, window_stream
+from chainlens.streaming.block_times_stream import read_streamed_block_times
 
 
 def _land(spark, rows, folder, name):
@@ -34,7 +34,7 @@ def test_stream_equals_batch_across_restart(spark, scratch):
     # Restart from the same checkpoint.
     q = block_times_stream.stream_block_times(spark, f"{landing}/*", out, ck, available_now=True)
     q.awaitTermination()
-    got = read_all_block_times(spark, out)
+    got = read_streamed_block_times(spark, out)
     raw = spark.createDataFrame(blocks, schemas.RAW_BLOCKS)
     want = backfill.linked_rows_in_ranges(
         raw,
@@ -76,22 +76,16 @@ def test_window_streams_keep_a_chain_that_lands_later(spark, scratch):
     rows = [bt_row("consensus", 2 + i, 1000 + i, base + i * 600_000, ingestion=1) for i in range(30)]
     rows.insert(20, dict(rows[17], ingestion_ts_ms=9))  # a re-ingested copy counts once
     late = [bt_row("evm", 2 + i, 2000 + i, base + i * 900_000, ingestion=1) for i in range(12)]
-    landing = f"{scratch}/bt"
-    got = []
-    # All of one chain lands, and is consumed, before the first row of the other.
-    for i, part in enumerate([rows[:15], rows[15:], late]):
+    landing, out, ck = f"{scratch}/bt", f"{scratch}/windows", f"{scratch}/ck"
+    # All of one chain lands, and is consumed, before the first row of the other; its first hours come last.
+    for i, part in enumerate([rows[10:20], rows[20:], late, rows[:10]]):
         spark.createDataFrame(part, schemas.BLOCK_TIMES).coalesce(1).write.parquet(f"{landing}/f{i}")
-        got = []
-        for chain in schemas.CHAINS:
-            out, ck = f"{scratch}/{chain}/windows", f"{scratch}/{chain}/ck"
-            q = block_times_stream.stream_block_time_windows(spark, f"{landing}/*", out, ck, chain, available_now=True)
-            q.awaitTermination()
-            assert block_times_stream.late_rows(q) == 0
-            got.append((out, chain, block_times_stream.final_watermark_ms(q)))
-    result = []
-    for out, chain, watermark in got:
-        windows = block_times_stream.close_open_windows(spark, f"{landing}/*", out, chain, watermark)
-        result += [tuple(r) for r in windows.select("chain", "window_start", "rows", "max_ms").collect()]
+        window_stream.stream_block_time_windows(spark, f"{landing}/*", out, ck, available_now=True).awaitTermination()
+    assert {tuple(r) for r in window_stream.late_rows(spark, out).collect()} == {("consensus", 10), ("evm", 0)}
+    # Reported before the end: windows that each chain's watermark has passed.
+    assert window_stream.read_windows(spark, out).count() == 3 + 1
+    windows = window_stream.read_windows(spark, out, open_too=True)
+    result = [tuple(r) for r in windows.select("chain", "window_start", "rows", "max_ms").collect()]
     bt = spark.createDataFrame(rows + late, schemas.BLOCK_TIMES).dropDuplicates(["chain", "hash"])
     want = bt.groupBy("chain", timeutil.utc_hour_start(F.col("timestamp_utc")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"), F.max("delta_since_parent_ms").alias("max_ms")
@@ -108,7 +102,7 @@ def test_repeated_parent_after_a_long_halt_writes_nothing_twice(spark, scratch):
     # The block before the halt lands again in a later file.
     _land(spark, [blocks[1]], landing, "f1")
     block_times_stream.stream_block_times(spark, f"{landing}/*", out, ck, available_now=True).awaitTermination()
-    got = read_all_block_times(spark, out)
+    got = read_streamed_block_times(spark, out)
     assert sorted(r["block_number"] for r in got.collect()) == [2, 3, 4]
 
 
@@ -117,15 +111,41 @@ def test_hold_back_waits_for_the_tip_and_sees_late_siblings(spark, scratch):
     landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
 
     def run():
-        q = block_times_stream.stream_block_times(spark, f"{landing}/*", out, ck, available_now=True, hold_back=3)
+        q = block_times_stream.stream_block_times(spark, f"{landing}/*", out, ck, available_now=True)
         q.awaitTermination()
-        return sorted(r["block_number"] for r in read_all_block_times(spark, out).collect())
+        return sorted(r["block_number"] for r in read_streamed_block_times(spark, out, hold_back=3).collect())
 
     _land(spark, blocks[:8], landing, "f0")
-    assert run() == [2, 3, 4, 5]  # tip 8: heights up to 5 are written
+    assert run() == [2, 3, 4, 5]  # tip 8: heights up to 5 are shown
     # A late sibling at height 7 (made up for the test), within the hold-back: height 7
-    # and its child are never written.
+    # and its child are never shown.
     sibling = dict(blocks[6], hash="0x" + "5" * 64)
     _land(spark, [sibling], landing, "f1")
     _land(spark, blocks[8:], landing, "f2")
-    assert run() == [2, 3, 4, 5, 6, 9]  # tip 12: heights up to 9 released; 7 and 8 stay out
+    assert run() == [2, 3, 4, 5, 6, 9]  # tip 12: heights up to 9 are shown; 7 and 8 stay out
+
+
+def test_late_siblings_withdraw_rows_and_old_heights_cost_no_history(spark, scratch, monkeypatch):
+    from chainlens.sources import storage
+
+    monkeypatch.setattr(block_times_stream, "BUCKET", 10)
+    blocks = chain_rows("consensus", "c", [6 * i for i in range(60)])
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    read, folders = [], storage.read_folders
+    monkeypatch.setattr(storage, "read_folders", lambda *a: read.append(a[-1]) or folders(*a))
+    # One old and one new height, and a late sibling (made up) of height 25.
+    parts = [blocks[:4] + blocks[5:58], [blocks[4], blocks[58]], [dict(blocks[24], hash="0x" + "5" * 64)]]
+    for i, part in enumerate(parts):
+        _land(spark, part, landing, f"f{i}")
+        block_times_stream.stream_block_times(spark, f"{landing}/*", out, ck, available_now=True).awaitTermination()
+    assert read[1:] == [{0, 5, 6}, {2}]
+    got = sorted(r["block_number"] for r in read_streamed_block_times(spark, out).collect())
+    assert got == [n for n in range(2, 60) if n not in (25, 26)]
+
+
+def test_a_repeated_batch_writes_nothing_twice(spark, scratch):
+    raw = spark.createDataFrame(chain_rows("evm", "d", [7 * i for i in range(9)]), schemas.RAW_BLOCKS)
+    out = f"{scratch}/out"
+    for _ in range(2):  # the second writer stands for a restart after the batch was written but not yet recorded
+        block_times_stream._batch_writer(spark, out, f"{scratch}/state", 100)(raw, 0)
+    assert sorted(r["block_number"] for r in read_streamed_block_times(spark, out).collect()) == list(range(2, 10))
