@@ -16,7 +16,6 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chainlens import schemas
 from chainlens.operators import (
@@ -452,10 +451,8 @@ def coverage_vs_observed(spark: SparkSession, root: str) -> DataFrame:
 
 def offline_event_agreement(spark: SparkSession, root: str) -> DataFrame:
     """The chain's own offline events against the recomputed detection."""
-    chain_rows = backfill.offline_rows(
-        _raw(spark, root).where(F.col("chain") == F.lit(schemas.CONSENSUS)), 0
-    )
-    return stake.offline_event_agreement(chain_rows, stake.detect_offline(*_stake_inputs(spark, root)))
+    chain_events = offline.offline_events_with_epoch(backfill.epoch_blocks(_raw(spark, root), timed=False))
+    return stake.offline_event_agreement(chain_events, stake.detect_offline(*_stake_inputs(spark, root)))
 
 
 def offline_domain_slowdown(spark: SparkSession, root: str) -> DataFrame:

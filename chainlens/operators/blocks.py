@@ -364,13 +364,11 @@ def landing_quality_daily(raw: DataFrame) -> DataFrame:
         _distinct_hashes("nbrs").alias("_below"),
         F.get(F.col("nbrs"), 0)["hash"].alias("_prev"),
         F.explode("blks").alias("b"),
-    ).dropDuplicates(["chain", "b"])
+    )
     day = timeutil.utc_date_of_ms(F.col("b.timestamp_ms"))
     return per_block.groupBy("chain", day.alias("day")).agg(
-        F.count_distinct("b.hash").alias("blocks"),
-        F.count_distinct(F.when(F.col("_n") > 1, F.col("b.hash"))).alias("conflicted"),
-        F.count_distinct(
-            F.when((F.col("_below") == 1) & (F.col("b.parent_hash") != F.col("_prev")), F.col("b.hash"))
-        ).alias("reorg_edges"),
-        F.count_distinct(F.when(F.col("b.timestamp_ms").isNull(), F.col("b.hash"))).alias("no_timestamp"),
+        F.count("*").alias("blocks"),
+        F.count_if(F.col("_n") > 1).alias("conflicted"),
+        F.count_if((F.col("_below") == 1) & (F.col("b.parent_hash") != F.col("_prev"))).alias("reorg_edges"),
+        F.count_if(F.col("b.timestamp_ms").isNull()).alias("no_timestamp"),
     )

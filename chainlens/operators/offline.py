@@ -15,15 +15,16 @@ from chainlens import schemas
 from chainlens.functions import extract, numeric, timeutil
 
 
-def consensus_event_blocks(raw: DataFrame, distinct: bool = True) -> DataFrame:
+def consensus_event_blocks(raw: DataFrame, distinct: bool = True, timed: bool = True) -> DataFrame:
     """Consensus blocks with their epoch events, offline events and resolved time.
 
     Once per hash unless `distinct=False` (for callers that group by height).
+    With `timed=False` the time is null, and the wide extrinsics are not read.
     """
     blocks = raw.where(F.col("chain") == F.lit(schemas.CONSENSUS)).select(
         "block_number",
         "hash",
-        extract.resolved_timestamp().alias("timestamp_ms"),
+        (extract.resolved_timestamp() if timed else F.lit(None).cast("bigint")).alias("timestamp_ms"),
         extract.epoch_events().alias("epochs"),
         extract.offline_events().alias("offlines"),
     )
@@ -104,17 +105,9 @@ def ingest_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def offline_rows_from_blocks(blocks: DataFrame, ingestion_ts_ms) -> DataFrame:
-    """offline_operators rows of epoch blocks.
-
-    `blocks` holds block_number, hash, timestamp_ms, epochs and offlines (as
-    from `consensus_event_blocks`). Only blocks with an epoch event count; each
-    offline event takes the epoch of the block's first epoch event of the same
-    domain, else 0. shortfall = required - submitted, unclamped; shortfall_pct
-    is shortfall / expected * 100 at 2 decimals, ties away from zero, 0 when
-    expected is 0.
-    """
-    with_epoch = blocks.where(F.size("epochs") > 0).select(
+def offline_events_with_epoch(blocks: DataFrame) -> DataFrame:
+    """One row per offline event of the epoch blocks among `blocks`, as struct `o` with its epoch_index."""
+    return blocks.where(F.size("epochs") > 0).select(
         "block_number",
         "hash",
         "timestamp_ms",
@@ -122,6 +115,7 @@ def offline_rows_from_blocks(blocks: DataFrame, ingestion_ts_ms) -> DataFrame:
             F.transform(
                 "offlines",
                 lambda o: F.struct(
+                    o["event_index"].alias("event_index"),
                     o["operator_id"].alias("operator_id"),
                     o["domain_id"].alias("domain_id"),
                     o["submitted_bundles"].alias("submitted_bundles"),
@@ -137,9 +131,21 @@ def offline_rows_from_blocks(blocks: DataFrame, ingestion_ts_ms) -> DataFrame:
             )
         ).alias("o"),
     )
+
+
+def offline_rows_from_blocks(blocks: DataFrame, ingestion_ts_ms) -> DataFrame:
+    """offline_operators rows of epoch blocks.
+
+    `blocks` holds block_number, hash, timestamp_ms, epochs and offlines (as
+    from `consensus_event_blocks`). Only blocks with an epoch event count; each
+    offline event takes the epoch of the block's first epoch event of the same
+    domain, else 0. shortfall = required - submitted, unclamped; shortfall_pct
+    is shortfall / expected * 100 at 2 decimals, ties away from zero, 0 when
+    expected is 0.
+    """
     shortfall = F.col("o.min_required_bundles") - F.col("o.submitted_bundles")
     ts_utc = timeutil.timestamp_of_ms(F.col("timestamp_ms"))
-    return with_epoch.select(
+    return offline_events_with_epoch(blocks).select(
         "block_number",
         F.col("hash").alias("block_hash"),
         "timestamp_ms",

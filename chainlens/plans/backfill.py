@@ -142,7 +142,7 @@ def backfill_block_times(
     finally:
         if quarantine_root is not None:
             rec.unpersist()
-    return storage.read_written_block_times(spark, root, ts)
+    return storage.read_written_block_times(spark, root, ts).where(_in_ranges(active))
 
 
 def backfill_chain(
@@ -179,29 +179,30 @@ def backfill_chain(
     )
     if start is None:
         return spark.createDataFrame([], schemas.BLOCK_TIMES)
-    rows = linked_rows_in_ranges(raw, [HeightRange(chain, None, start, start + block_count - 1)], ts)
+    end = start + block_count - 1
+    filed = _in_ranges([HeightRange(name, None, start, end)])
+    rows = linked_rows_in_ranges(raw, [HeightRange(chain, None, start, end)], ts)
     rows = rows.withColumn("chain", F.lit(name))
     if stored is not None:
-        have = stored.where(_in_ranges([HeightRange(name, None, start, start + block_count - 1)]))
-        rows = rows.join(have.select("block_number").distinct(), "block_number", "left_anti")
+        rows = rows.join(stored.where(filed).select("block_number").distinct(), "block_number", "left_anti")
     storage.write_block_times(rows, root)
-    return storage.read_written_block_times(spark, root, ts)
+    return storage.read_written_block_times(spark, root, ts).where(filed)
 
 
-def offline_rows(raw: DataFrame, ingestion_ts_ms: int) -> DataFrame:
-    """offline_operators rows of the non-conflicted epoch blocks among consensus `raw`.
+def epoch_blocks(raw: DataFrame, timed: bool = True) -> DataFrame:
+    """The non-conflicted epoch blocks among consensus `raw`, with their events (and times, if `timed`).
 
     One `groupBy(height)` finds heights with a single distinct hash; only epoch
     blocks carry their (narrow) event payload through it.
     """
-    blocks = offline_ops.consensus_event_blocks(raw, distinct=False)
+    blocks = offline_ops.consensus_event_blocks(raw, distinct=False, timed=timed)
     payload = F.when(
         F.size("epochs") > 0, F.struct("hash", "timestamp_ms", "epochs", "offlines")
     )
     per_height = blocks.groupBy("block_number").agg(
         F.collect_set("hash").alias("_hashes"), F.collect_set(payload).alias("_payloads")
     )
-    epoch_blocks = per_height.where(
+    return per_height.where(
         (F.size("_hashes") == 1) & (F.size("_payloads") > 0)
     ).select(
         "block_number",
@@ -210,7 +211,11 @@ def offline_rows(raw: DataFrame, ingestion_ts_ms: int) -> DataFrame:
         F.get(F.col("_payloads"), 0)["epochs"].alias("epochs"),
         F.get(F.col("_payloads"), 0)["offlines"].alias("offlines"),
     )
-    return offline_ops.offline_rows_from_blocks(epoch_blocks, ingestion_ts_ms)
+
+
+def offline_rows(raw: DataFrame, ingestion_ts_ms: int) -> DataFrame:
+    """offline_operators rows of the non-conflicted epoch blocks among consensus `raw`."""
+    return offline_ops.offline_rows_from_blocks(epoch_blocks(raw), ingestion_ts_ms)
 
 
 def backfill_offline_operators(
@@ -249,4 +254,4 @@ def backfill_offline_operators(
         have = stored.where(_in_ranges(active, chain=False)).select(*schemas.OFFLINE_KEY).distinct()
         rows = rows.join(have, schemas.OFFLINE_KEY, "left_anti")
     storage.write_offline_operators(rows, root)
-    return storage.read_written_offline(spark, root, ts)
+    return storage.read_written_offline(spark, root, ts).where(_in_ranges(active, chain=False))

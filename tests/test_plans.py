@@ -74,6 +74,8 @@ def test_linking_is_one_shuffle_of_narrow_rows(spark, data_dir):
         ("consensus_enrichment", "events"),
         ("domain_links_from_digest", "digest_logs"),
         ("reconcile_links", "digest_logs"),
+        ("offline_event_agreement", "events"),
+        ("operator_offline_history", "events"),
         ("reorg_edges", None),
         ("fork_siblings", None),
         ("height_gaps", None),
@@ -97,3 +99,7 @@ def test_aggregates_combine_map_side_before_shuffling(spark, data_dir, name):
     # Below at least one hash exchange sits a partial aggregate: copies and hot
     # keys collapse before rows cross the network.
     assert any("partial_" in lines[i + 1] or "partial_" in lines[i + 2] for i in exchanges)
+
+
+def test_landing_quality_counts_without_expanding_rows(spark, data_dir):
+    assert "Expand" not in _plan(jobs.landing_quality_daily(spark, f"{data_dir}/sf0.001"))
