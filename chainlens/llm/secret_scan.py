@@ -5,18 +5,21 @@ the encoding is inferred from its characters, and three tests ask whether it
 could be random in it: chi-squared uniformity over the alphabet, runs above and
 below the alphabet's middle, and serial correlation. Their p-values are combined
 (Fisher). Ordinary text passes by chance, short text more often; how often is
-measured on the corpus itself, with decoys: ordinary words of each document run
-together to a candidate's length. For each length class the threshold is the lowest
+measured on the corpus itself, with decoys: ordinary words from all over each document
+run together, with a number among them, to a candidate's length. For each length class the threshold is the lowest
 p-value at which decoys predict at most a share FALSE_SHARE of false discoveries.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
+import random
 import re
 import string
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -42,10 +45,16 @@ ALPHABETS = (
     string.digits + string.ascii_uppercase,
     string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/-_",
 )
-_GROUPS = 6  # the alphabet's parts whose counts are compared
+_GROUPS = 6  # the alphabet's parts whose counts are compared: common letters first, as words have far more of these
+_COMMON = "etaoinsrhldcumfpgwybvkxjqz"
+_PARTS = tuple(
+    {c: i * _GROUPS // len(a) for i, c in enumerate(sorted(a, key=lambda c: (c.isupper(), _COMMON.find(c.lower()) % 99)))} for a in ALPHABETS
+)
 LENGTHS = (20, 24, 32, 48, 64)  # least characters of each length class
 _BINS = 60  # of the combined p-value, by its logarithm
+LAST_BIN = 11  # beyond it, at p-values under 0.001, a string is not random whatever the decoys say
 FALSE_SHARE = 0.01
+_WORD = re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]+)")
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -65,15 +74,17 @@ def _chi_squared_tail(x: float, df: int) -> float:
 def randomness(token: str) -> float:
     """Combined p-value of the three tests; small for strings that are not random in their encoding."""
     token = token.rstrip("=")
-    alphabet = next((a for a in ALPHABETS if not set(token) - set(a)), None)
-    if alphabet is None or len(token) < 2:
+    chars = set(token)
+    encoding = next((i for i, a in enumerate(_PARTS) if chars <= a.keys()), None)
+    if encoding is None or len(token) < 2:
         return 0.0
+    alphabet, part = ALPHABETS[encoding], _PARTS[encoding]
     at, n, k = [alphabet.index(c) for c in token], len(token), len(alphabet)
     counts, sizes = [0] * _GROUPS, [0] * _GROUPS
-    for i in range(k):
-        sizes[i * _GROUPS // k] += 1
-    for i in at:
-        counts[i * _GROUPS // k] += 1
+    for i in part.values():
+        sizes[i] += 1
+    for c in token:
+        counts[part[c]] += 1
     uniform = _chi_squared_tail(sum((c - n * s / k) ** 2 / (n * s / k) for c, s in zip(counts, sizes, strict=True)), _GROUPS - 1)
     high = [2 * i >= k for i in at]
     up, down = sum(high), n - sum(high)
@@ -99,6 +110,10 @@ def _length_class(n: int) -> int:
     return sum(n >= x for x in LENGTHS) - 1
 
 
+def _key(token: str) -> int:
+    return int.from_bytes(hashlib.blake2b(token.encode(), digest_size=8).digest(), "little", signed=True)
+
+
 def _candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, float]]:
     """(start, end, p-value) of the candidates that overlap no known secret."""
     for m in _CANDIDATE.finditer(text):
@@ -106,37 +121,51 @@ def _candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[
             yield m.start(), m.end(), randomness(m[0])
 
 
-def _decoy(text: str) -> str:
-    """Ordinary words of the text run together, to the length of a class that the text itself chooses."""
-    n = LENGTHS[zlib.crc32(text[:64].encode("utf-8", "surrogatepass")) % len(LENGTHS)]
-    return "".join(re.findall(r"[A-Za-z0-9+/_-]+", text[: 40 * n]))[:n]
+def _decoys(text: str) -> Iterator[str]:
+    """For each length class ordinary words from all over the text run together, with a number as every candidate has."""
+    draw = random.Random(zlib.crc32(text.encode("utf-8", "surrogatepass")))
+    for least, most in pairwise((*LENGTHS, 2 * LENGTHS[-1])):
+        n = int(least + draw.random() * (most - least))
+        parts, size = [str(int(10 ** (1 + 3 * draw.random())))], 0
+        for _ in range(n):
+            word = _WORD.search(text, int(draw.random() * len(text)))
+            if word and len(word[1]) < MIN_CHARS:
+                parts.append(word[1])
+                size += len(word[1])
+                if size >= n:
+                    break
+        else:
+            continue  # hardly any words
+        parts.insert(int(draw.random() * 3), parts.pop(0))
+        yield "".join(parts)[:n]
 
 
 def _tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = np.zeros((2, len(LENGTHS), _BINS), np.int64)
     for pdf in batches:
+        rows = set()
         for text in pdf["text"]:
             if text:
                 for start, end, p in _candidates(text, known_secrets(text)):
-                    counts[0, _length_class(end - start), _bin(p)] += 1
-                decoy = _decoy(text)
-                if len(decoy) >= MIN_CHARS:
-                    counts[1, _length_class(len(decoy)), _bin(randomness(decoy))] += 1
-    decoy, length, place = np.nonzero(counts)
-    yield pd.DataFrame({"decoy": decoy, "length": length, "place": place, "n": counts[decoy, length, place]})
+                    rows.add((0, _length_class(end - start), _bin(p), _key(text[start:end])))
+                rows.update((1, _length_class(len(decoy)), _bin(randomness(decoy)), _key(decoy)) for decoy in _decoys(text))
+        yield pd.DataFrame(list(rows), columns=["decoy", "length", "place", "key"])
 
 
 def thresholds(counts: np.ndarray) -> list[int]:
     """For each length class the last bin that counts as random, or -1; counts: [candidates, decoys] by class and bin.
 
-    Decoys stand for the candidates that are ordinary text: at most all of them.
+    Beyond LAST_BIN candidates are ordinary text. Their number, divided by the share of
+    decoys there, estimates how many candidates are ordinary text in all; the share
+    of decoys up to a bin then tells how many of these it takes for random.
     """
     out = []
     for found, decoys in zip(np.cumsum(counts[0], axis=1), np.cumsum(counts[1], axis=1), strict=True):
-        false = (decoys + 1) / (decoys[-1] + 1) * (found[-1] - found)
+        beyond = (decoys[-1] - decoys[LAST_BIN]) / max(decoys[-1], 1)
+        ordinary = min(found[-1], (found[-1] - found[LAST_BIN] + 1) / beyond) if beyond else found[-1]
+        false = ordinary * (decoys + 1) / (decoys[-1] + 1)
         good = np.flatnonzero((found > 0) & (false <= FALSE_SHARE * found))
-        # Beyond a p-value of 0.001 a string is not random whatever the decoys say.
-        out.append(int(min(good[-1], 11)) if len(good) else -1)
+        good = good[good <= LAST_BIN]
+        out.append(int(good[-1]) if len(good) else -1)
     return out
 
 
@@ -147,11 +176,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     points, the end is exclusive. Kinds are assign (a key word and its value),
     access (access key ids), hex (24 or more digits), each without overlaps, and random:
     candidates outside these that pass the randomness tests at their length's
-    threshold. The thresholds count all texts of `docs`. A column named secrets is replaced.
+    threshold. The thresholds count all texts of `docs`, and a string that occurs often once;
+    a few short texts give too few decoys to tell random strings. A column named secrets is replaced.
     """
     counts = np.zeros((2, len(LENGTHS), _BINS), np.int64)
-    tally = docs.select("text").mapInPandas(_tally, "decoy int, length int, place int, n bigint")
-    for decoy, length, place, n in tally.groupBy("decoy", "length", "place").agg(F.sum("n")).collect():  # at most 600 rows
+    tally = docs.select("text").mapInPandas(_tally, "decoy int, length int, place int, key bigint").distinct()
+    for decoy, length, place, n in tally.groupBy("decoy", "length", "place").agg(F.count("*")).collect():  # at most 600 rows
         counts[decoy, length, place] = n
     limit = thresholds(counts)
 
