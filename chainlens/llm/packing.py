@@ -11,16 +11,18 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.llm.tables import Workspace, runs_of
 from chainlens.llm.tokens import shared_encoder
 
-# Pieces that one task packs together; only the last sequences of each such group can stay underfull.
+# Pieces that one task packs together, as they follow each other in the input; only the last sequences of each such group can stay underfull.
 GROUP = 1 << 16
 # Each step of the local search tries the emptiest bins in turn, with the fullest that have room.
 DONORS, PARTNERS = 8, 100
@@ -103,14 +105,17 @@ def improve(bins: list[list[int]], sizes: list[int], capacity: int) -> list[list
 def _pieces(tokenizer: str, capacity: int, end_id: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, end = shared_encoder(tokenizer, "<u4", False), np.array([end_id], "<u4").tobytes()
+        count = 0
         for pdf in batches:
             out = []
-            for doc, ids in zip(pdf["doc_id"].array, encoder.encode(pdf["text"].tolist()), strict=True):
+            encoded = encoder.encode(pdf["text"].tolist())
+            for doc, file, part_id, ids in zip(pdf["doc_id"].array, pdf["file"], pdf["part"], encoded, strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    out.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            made = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    out.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), file, part_id, count))
+                    count += 1
+            made = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", "file", "part", "at"])
             yield made.assign(doc_id=made["doc_id"].astype("Int64"))
 
     return rows
@@ -120,19 +125,43 @@ def _placed(capacity: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in runs_of(batches, ["group"]):
             sizes = group["length"].tolist()
-            bins = improve(best_fit(sizes, capacity), sizes, capacity)
+            # Back in the order of the input: a sequence stands where its longest piece does.
+            bins = [sorted(b) for b in improve(best_fit(sizes, capacity), sizes, capacity)]
+            bins.sort(key=lambda b: max(b, key=sizes.__getitem__))
             order = [i for b in bins for i in b]
             number = np.repeat(np.arange(len(bins)), [len(b) for b in bins])
             ends = np.cumsum([sizes[i] for i in order])
             starts = ends - np.array(sizes)[order]
             first = np.concatenate([[0], np.flatnonzero(np.diff(number)) + 1])
             offset = starts - np.repeat(starts[first], [len(b) for b in bins])
-            out = group.iloc[order].drop(columns="group")
+            out = group.iloc[order].drop(columns=["group", "number"])
             yield out.assign(sequence_id=(int(group["group"].iloc[0]) << 32) + number, offset=offset)
 
     return rows
 
 
+def _file_name(docs: DataFrame) -> Column:
+    """The file that a row of `docs` comes from; empty if it comes from none, or from a join."""
+    try:
+        docs.select(F.input_file_name())
+    except AnalysisException:  # Spark names no file for rows made of several
+        return F.lit("")
+    return F.input_file_name()
+
+
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """`pieces` with their number in the order of file names, then of rows, instead of file, part and at.
+
+    One row for each file and task that read it passes through the driver.
+    """
+    runs = pieces.groupBy("file", "part").agg(F.min("at").alias("first"), F.count("*").alias("n")).collect()
+    runs.sort(key=lambda r: (r.file, r.part))
+    before = accumulate((r.n for r in runs), initial=0)
+    shifts = [(r.file, r.part, b - r.first) for r, b in zip(runs, before, strict=False)]
+    table = pieces.sparkSession.createDataFrame(shifts, "file string, part int, shift bigint")
+    return pieces.join(F.broadcast(table), ["file", "part"]).withColumn("number", F.col("at") + F.col("shift")).drop("file", "part", "at", "shift")
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Where each document's ids go: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
@@ -144,18 +173,22 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     32-bit ids. Null ids and repeated rows are packed like others. An empty table
     gives none.
 
-    Pieces are dealt evenly into groups of about GROUP, which are packed apart:
-    sequences stay full but for the last few of each group.
+    Each GROUP pieces that follow each other in the input (by file name, then row) are packed
+    apart: sequences stay full but for the last few of each group. Sequences are
+    numbered in the order of the input, by their longest pieces, and hold their pieces in
+    that order, so a mix of sources that the input keeps throughout holds in the sequences too.
     """
     work = Workspace(docs.sparkSession, "packing")
     pieces = work.write(
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInPandas(
-            _pieces(tokenizer, capacity, end_id), "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+        docs.select(
+            F.col("doc_id").cast("bigint").alias("doc_id"), "text", _file_name(docs).alias("file"), F.spark_partition_id().alias("part")
+        ).mapInPandas(
+            _pieces(tokenizer, capacity, end_id),
+            "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, file string, part int, at bigint",
         )
     )
-    groups = math.ceil(pieces.count() / GROUP) or 1
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-    return dealt.repartition("group").sortWithinPartitions("group").mapInPandas(
+    dealt = _numbered(pieces).withColumn("group", F.expr(f"number div {GROUP}"))
+    return dealt.repartition("group").sortWithinPartitions("group", "number").mapInPandas(
         _placed(capacity),
         "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint",
     )
