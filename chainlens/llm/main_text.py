@@ -90,7 +90,7 @@ BLOCKS = frozenset(
     "tfoot th thead tr ul".split()
 )
 VOID = frozenset("br hr".split())
-# Elements, and words in the class, id or role of any element, that mark parts of a page beside its text.
+# Elements, and words in the class, id or role of an element, that mark parts of a page beside its text.
 BESIDE = frozenset("nav aside footer form menu dialog button select head".split())
 BESIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus "
@@ -107,22 +107,48 @@ _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", r
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
 
 
-def _beside(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in BESIDE or (tag == "header" and not in_article):
-        return True
+def _signs(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element stands beside the text by its kind, and whether a listed word says so."""
+    beside = tag in BESIDE or (tag == "header" and not in_article)
     if not attributes:
-        return False
+        return beside, False
     words = {w for m in _MARKS.findall(attributes) for w in re.split(r"[^a-z]+", m.lower())}
-    return bool(words & BESIDE_WORDS) or bool(_HIDDEN.search(attributes))
+    return beside or bool(_HIDDEN.search(attributes)), tag not in ("html", "body") and bool(words & BESIDE_WORDS)
+
+
+def _places(elements: list[tuple[int, bool, bool, int]], held: list[tuple[int, int]]) -> list[int]:
+    """The place of each block, given as its (element, words).
+
+    Listed words do not count on the page's longest article and what is around it:
+    there they tell of the layout, as in "with-sidebar".
+    """
+    apart, length = [False], {}
+    for around, beside, _, _ in elements[1:]:
+        apart.append(apart[around] or beside)
+    for at, words in held:
+        article = elements[at][3]
+        if article and not apart[at]:
+            length[article] = length.get(article, 0) + words
+    at, layout = max(length, key=length.__getitem__, default=0), set()
+    while at:
+        layout.add(at)
+        at = elements[at][0]
+    for i, (around, beside, listed, _) in enumerate(elements[1:], 1):
+        apart[i] = apart[around] or beside or (listed and i not in layout)
+    outside = -1 if any(e[3] for e in elements) else 0
+    return [-1 if apart[at] else 1 if elements[at][3] else outside for at, _ in held]
 
 
 def blocks(page: str | None) -> tuple[list[str], list[tuple[int, float, int]]]:
     """The text of each block, and its (words, link share, place)."""
-    texts, facts = [], []
+    texts, facts, held = [], [], []
     parts: list[str] = []
     linked: list[str] = []
-    open_: list[tuple[str, bool, bool]] = []  # element, stands beside the text, is in an article
-    link = marked = False
+    # The element around it, its two signs, and the outermost article (or else main element) it is in; 0 is the page.
+    elements: list[tuple[int, bool, bool, int]] = [(0, False, False, 0)]
+    open_: list[tuple[str, int]] = [("", 0)]
+    in_main = {0}  # articles that are main elements, or none
+    link = False
 
     def close() -> None:
         nonlocal parts, linked
@@ -130,9 +156,9 @@ def blocks(page: str | None) -> tuple[list[str], list[tuple[int, float, int]]]:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
                 words = text.count(" ") + 1
-                place = -1 if open_ and open_[-1][1] else int(bool(open_) and open_[-1][2])
                 texts.append(text)
-                facts.append((words, min(1.0, len("".join(linked).split()) / words), place))
+                facts.append((words, min(1.0, len("".join(linked).split()) / words)))
+                held.append((open_[-1][1], words))
         parts, linked = [], []
 
     for m in _TOKEN.finditer(page or ""):
@@ -150,20 +176,22 @@ def blocks(page: str | None) -> tuple[list[str], list[tuple[int, float, int]]]:
                 if tag in VOID:
                     continue
                 if end:
-                    at = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
+                    at = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag), None)
                     if at is not None:
                         del open_[at:]
                 else:
-                    if tag in ("p", "li") and open_ and open_[-1][0] == tag:  # closes itself
+                    if tag in ("p", "li") and open_[-1][0] == tag:  # closes itself
                         open_.pop()
-                    beside, inside = open_[-1][1:] if open_ else (False, False)
-                    if tag in ("article", "main"):
-                        inside = marked = True
-                    open_.append((tag, beside or _beside(tag, attributes, inside), inside))
+                    around, at = open_[-1][1], len(elements)
+                    article = elements[around][3]
+                    if (tag == "article" and article in in_main) or (tag == "main" and not article):
+                        article = at
+                        if tag == "main":
+                            in_main.add(at)
+                    elements.append((around, *_signs(tag, attributes, bool(article)), article))
+                    open_.append((tag, at))
     close()
-    if marked:
-        facts = [(w, s, p if p else -1) for w, s, p in facts]
-    return texts, facts
+    return texts, [(*f, place) for f, place in zip(facts, _places(elements, held), strict=True)]
 
 
 def features(facts: list[tuple[int, float, int]]) -> np.ndarray:
