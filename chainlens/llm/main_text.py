@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Labelled blocks: words and link share of the block, of the one before and of the one after;
-# its place (1 in an article, 0 on a page that marks none, -1 in a part of the page that is not its text
+# its place (1 in an article, 2 there but under a word of DOUBTFUL_WORDS, 0 on a page that marks none, -1 in a part of the page that is not its text
 # or outside the marked article); 1 for main text.
 LABELLED_BLOCKS = """
 120 0.00  40 0.00  80 0.00  1 1
@@ -27,15 +27,63 @@ LABELLED_BLOCKS = """
   3 1.00  50 0.00  40 0.00  1 1
   8 0.00   1 1.00  30 0.00  1 1
  12 0.50  80 0.00  25 0.10  1 1
-  6 1.00   4 1.00   5 1.00  1 1
+  6 1.00   4 1.00   5 1.00  1 0
  10 0.00  90 0.00   0 0.00  1 1
- 25 0.90  30 0.80  10 1.00  1 1
+ 25 0.90  30 0.80  10 1.00  1 0
  40 0.00  90 0.00   2 1.00  1 1
   3 0.00   0 0.00   0 0.00  1 1
   5 1.00   0 0.00   0 0.00  1 1
   1 0.00   2 1.00   3 1.00  1 1
+  5 0.00  60 0.00   6 1.00  1 1
+ 12 0.00  40 0.00   3 1.00  1 1
+  2 0.00  30 0.00   8 1.00  1 1
+150 0.00  40 0.00   5 1.00  1 1
+  2 0.00  40 0.00  12 0.00  1 1
+  1 0.00   5 0.00   9 0.00  1 1
  70 0.10   6 0.00   4 0.00  1 1
-  2 1.00   1 1.00   1 1.00  1 1
+  2 1.00   1 1.00   1 1.00  1 0
+  2 1.00   0 0.00  60 0.00  1 1
+  7 1.00  70 0.00  90 0.00  1 1
+  1 1.00 100 0.00   0 0.00  1 1
+  3 1.00   5 0.00   5 0.00  1 1
+  2 1.00  40 0.00   0 0.00  1 1
+  4 1.00 100 0.00   5 0.00  1 1
+ 12 1.00  40 0.00  60 0.00  1 1
+  3 1.00  20 0.00   4 0.00  1 1
+  1 1.00   8 1.00 200 0.00  1 0
+  2 1.00   3 1.00  80 0.00  1 0
+  3 1.00   3 1.00  50 0.00  1 0
+  5 1.00   2 1.00  45 0.00  1 0
+  6 1.00   1 1.00  20 0.00  1 0
+  4 1.00   5 1.00   6 0.00  1 0
+  1 0.00   4 0.00   3 1.00  1 1
+  3 0.00  60 0.00   3 1.00  1 1
+  8 0.00  80 0.00   2 1.00  1 1
+  1 1.00  40 0.00   8 1.00  1 0
+  2 1.00 200 0.00   8 1.00  1 0
+  1 1.00   5 0.00   1 1.00  1 0
+  4 1.00  60 0.00   5 1.00  1 0
+  3 1.00  90 0.00   3 1.00  1 0
+  5 1.00   4 1.00  70 0.00  1 0
+  8 0.90   6 1.00  40 0.00  1 0
+  6 1.00   5 1.00   0 0.00  1 0
+ 60 0.00  50 0.00  70 0.00  2 1
+ 45 0.05  80 0.00  35 0.00  2 1
+ 90 0.00  40 0.00  60 0.00  2 1
+120 0.00  30 0.00  45 0.00  2 1
+ 60 0.00  50 0.00   0 0.00  2 0
+ 70 0.00   4 0.00   3 1.00  2 0
+ 12 0.00  80 0.00  60 0.00  2 0
+  8 0.00  70 0.00  90 0.00  2 0
+ 20 0.10  60 0.00  40 0.00  2 0
+  5 1.00  60 0.00   4 1.00  2 0
+ 50 0.80  60 0.00  70 0.00  2 0
+  1 1.00   0 0.00   0 0.00 -1 0
+  5 1.00   0 0.00   0 0.00 -1 0
+  9 1.00   0 0.00   0 0.00 -1 0
+  2 1.00   0 0.00  60 0.00 -1 0
+  7 1.00  70 0.00  90 0.00 -1 0
+  3 1.00  50 0.00  40 0.00 -1 0
   1 1.00   0 0.00   1 1.00 -1 0
  80 0.00  70 0.00  90 0.00 -1 0
  35 0.00   5 0.00  45 0.00 -1 0
@@ -97,6 +145,8 @@ BESIDE_WORDS = frozenset(
     "footer login menu modal nav navbar navigation newsletter notice pagination popup promo promoted recommended related respond "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those of them that names of ordinary parts of a text have too; in an article the tree decides.
+DOUBTFUL_WORDS = frozenset("banner menu notice recommended related search share sharing social sponsor widget".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
@@ -107,16 +157,17 @@ _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", r
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
 
 
-def _signs(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element stands beside the text by its kind, and whether a listed word says so."""
+def _signs(tag: str, attributes: str, in_article: bool) -> tuple[bool, int]:
+    """Whether an element stands beside the text by its kind, and whether listed words say so: 1 if only doubtful ones, 2 if others."""
     beside = tag in BESIDE or (tag == "header" and not in_article)
     if not attributes:
-        return beside, False
+        return beside, 0
     words = {w for m in _MARKS.findall(attributes) for w in re.split(r"[^a-z]+", m.lower())}
-    return beside or bool(_HIDDEN.search(attributes)), tag not in ("html", "body") and bool(words & BESIDE_WORDS)
+    listed = set() if tag in ("html", "body") else words & BESIDE_WORDS
+    return beside or bool(_HIDDEN.search(attributes)), bool(listed) + bool(listed - DOUBTFUL_WORDS)
 
 
-def _places(elements: list[tuple[int, bool, bool, int]], held: list[tuple[int, int]]) -> list[int]:
+def _places(elements: list[tuple[int, bool, int, int]], held: list[tuple[int, int]]) -> list[int]:
     """The place of each block, given as its (element, words).
 
     Listed words do not count on the page's longest article and what is around it:
@@ -133,10 +184,13 @@ def _places(elements: list[tuple[int, bool, bool, int]], held: list[tuple[int, i
     while at:
         layout.add(at)
         at = elements[at][0]
-    for i, (around, beside, listed, _) in enumerate(elements[1:], 1):
-        apart[i] = apart[around] or beside or (listed and i not in layout)
+    doubtful = [False] * len(elements)
+    for i, (around, beside, listed, article) in enumerate(elements[1:], 1):
+        listed = 0 if i in layout else listed
+        apart[i] = apart[around] or beside or listed > (1 if article else 0)
+        doubtful[i] = doubtful[around] or listed == 1
     outside = -1 if any(e[3] for e in elements) else 0
-    return [-1 if apart[at] else 1 if elements[at][3] else outside for at, _ in held]
+    return [-1 if apart[at] else 1 + doubtful[at] if elements[at][3] else outside for at, _ in held]
 
 
 def blocks(page: str | None) -> tuple[list[str], list[tuple[int, float, int]]]:
@@ -145,7 +199,7 @@ def blocks(page: str | None) -> tuple[list[str], list[tuple[int, float, int]]]:
     parts: list[str] = []
     linked: list[str] = []
     # The element around it, its two signs, and the outermost article (or else main element) it is in; 0 is the page.
-    elements: list[tuple[int, bool, bool, int]] = [(0, False, False, 0)]
+    elements: list[tuple[int, bool, int, int]] = [(0, False, 0, 0)]
     open_: list[tuple[str, int]] = [("", 0)]
     in_main = {0}  # articles that are main elements, or none
     link = False
@@ -195,14 +249,19 @@ def blocks(page: str | None) -> tuple[list[str], list[tuple[int, float, int]]]:
 
 
 def features(facts: list[tuple[int, float, int]]) -> np.ndarray:
-    """A row for each block: words and link share of it, the one before and the one after, and its place."""
+    """A row for each block: words and link share of it, the one before and the one after, and its place.
+
+    Neighbours in another part of the page, such as a menu before an article, count as none.
+    """
     own = np.array(facts, float).reshape(-1, 3)
-    around = np.zeros((len(own) + 2, 2))
-    around[1:-1] = own[:, :2]
-    return np.hstack([own[:, :2], around[:-2], around[2:], own[:, 2:]])
+    before, after = np.zeros((2, len(own), 2))
+    part = np.minimum(own[:, 2:], 1)
+    together = part[1:] == part[:-1]
+    before[1:], after[:-1] = own[:-1, :2] * together, own[1:, :2] * together
+    return np.hstack([own[:, :2], before, after, own[:, 2:]])
 
 
-def train_tree(x: np.ndarray, y: np.ndarray, depth: int = 5):
+def train_tree(x: np.ndarray, y: np.ndarray, depth: int = 8):
     """A decision tree by Gini impurity: a label, or (column, limit, tree up to the limit, tree above it)."""
     if depth == 0 or len(set(y)) == 1:
         return int(2 * y.sum() >= len(y))
