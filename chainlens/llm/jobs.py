@@ -24,6 +24,7 @@ from chainlens.llm import (
     quality,
     repeated_passages,
     secret_scan,
+    token_counts,
     token_files,
 )
 from chainlens.sources.storage import new_run_dir
@@ -105,3 +106,9 @@ def lines_removed(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without lines that five or more documents share."""
     rest = line_dedup.drop_repeated_lines(_read(spark, root, "documents").select("doc_id", "text"))
     return rest.select("doc_id", "n_lines", "n_dropped", _sha256("text").alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, root: str, limit: int = 2048) -> DataFrame:
+    """Every document's length in bytes and tokens, and whether it has more than `limit` tokens."""
+    counts = token_counts.count_tokens(_read(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
