@@ -178,7 +178,7 @@ def audit_conversations(rows: DataFrame) -> DataFrame:
     """
     text, initial = F.rtrim("text", F.lit(WHITE_SPACE)), F.left("role", F.lit(1))
     copies = Window.partitionBy("conv_id", "role", "digest").orderBy("turn")
-    fault = F.when(F.col("blank"), 1).when(F.row_number().over(copies) > 1, 2).when(F.col("cut"), 3).otherwise(0)
+    fault = F.when(F.col("blank"), 1).when(F.col("copy") > 1, 2).when(F.col("cut"), 3).otherwise(0)
     turns = _turns(rows).withColumn("blank", text == "").withColumn("cut", ~F.right(text, F.lit(1)).isin(".", "!", "?")).drop("text")
     # Texts stay behind: a task sees a few bytes of each turn, and repeated texts of one conversation meet in it anyway.
     turns = turns.repartition("conv_id").withColumn("copy", F.row_number().over(copies)).sortWithinPartitions(*_ORDER, "copy")
