@@ -23,6 +23,7 @@ from chainlens.operators import (
     blocks,
     bundle_reports,
     cross_chain,
+    flag_tests,
     offline,
     offline_reports,
     outages,
@@ -432,6 +433,16 @@ def flag_rate(spark: SparkSession, root: str) -> DataFrame:
     return stake.flag_rate(*_stake_inputs(spark, root))
 
 
+def flag_rate_significance(spark: SparkSession, root: str) -> DataFrame:
+    """Per domain, whether chance alone explains the number of flagged operator-epochs."""
+    return flag_tests.flag_rate_significance(operator_epoch_checks(spark, root), read_table(spark, root, "domain_epochs"))
+
+
+def offline_hour_test(spark: SparkSession, root: str) -> DataFrame:
+    """Per domain, whether operators are flagged at certain hours of the day more often than chance explains."""
+    return flag_tests.offline_hour_test(operator_epoch_checks(spark, root), read_table(spark, root, "domain_epochs"))
+
+
 def bundle_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Modelled chance that a slot and a block carry a bundle, per domain epoch."""
     _, st, ep = _stake_inputs(spark, root)
