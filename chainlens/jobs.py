@@ -21,6 +21,7 @@ from chainlens import schemas
 from chainlens.operators import (
     block_reports,
     blocks,
+    branches,
     bundle_reports,
     cross_chain,
     flag_tests,
@@ -191,6 +192,16 @@ def fork_siblings(spark: SparkSession, root: str) -> DataFrame:
     return blocks.fork_siblings(_raw(spark, root))
 
 
+def canonical_chain(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed block, whether it is on its chain's final branch, and how far it is off it."""
+    return branches.canonical_chain(read_table(spark, root, "head_arrivals"))
+
+
+def reorg_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a chain's head to another branch, with the number of blocks given up."""
+    return branches.reorg_history(read_table(spark, root, "head_arrivals"))
+
+
 def height_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Missing height ranges per chain."""
     return blocks.height_gaps(_raw(spark, root))

@@ -151,6 +151,21 @@ SLOT_TARGETS = StructType(
     ]
 )
 
+HEAD_ARRIVALS = StructType(
+    [
+        StructField("chain", StringType()),
+        StructField("block_number", LongType()),
+        StructField("hash", StringType()),
+        StructField("parent_hash", StringType()),
+        StructField("timestamp_ms", LongType()),
+        StructField("landed_at", TimestampType()),
+    ]
+)
+
+CSV_BATCHES = StructType(
+    [StructField("batch_id", LongType()), StructField("dataset", StringType()), StructField("content", StringType())]
+)
+
 TABLES = {
     "raw_blocks": RAW_BLOCKS,
     "block_times": BLOCK_TIMES,
@@ -160,4 +175,6 @@ TABLES = {
     "domain_epochs": DOMAIN_EPOCHS,
     "domain_links": DOMAIN_LINKS,
     "slot_targets": SLOT_TARGETS,
+    "head_arrivals": HEAD_ARRIVALS,
+    "csv_batches": CSV_BATCHES,
 }

@@ -39,6 +39,24 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_work_dir(spark)}/chainlens/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+class Workspace:
+    """A fresh folder in the cluster's shared work folder for one run's intermediate tables.
+
+    A written table cuts the lineage: what has been computed once survives the
+    loss of executors and is never computed again.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self._count = spark, new_run_dir(spark, name), 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """`df` written as Parquet and read back."""
+        self._count += 1
+        path = f"{self.folder}/{self._count:03d}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

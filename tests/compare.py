@@ -17,6 +17,7 @@ TABLES = [
     "domain_epochs",
     "domain_links",
     "slot_targets",
+    "head_arrivals",
 ]
 
 
