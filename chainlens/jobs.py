@@ -33,7 +33,7 @@ from chainlens.operators import (
 from chainlens.plans import backfill, compaction, forks, quarantine, ranges, table_functions
 from chainlens.sources import storage
 from chainlens.sources.tables import keep_first, read_cast, read_table, table_path
-from chainlens.streaming import block_times_stream, window_stream
+from chainlens.streaming import block_times_stream, link_stream, window_stream
 
 
 def _bt(spark: SparkSession, root: str) -> DataFrame:
@@ -520,6 +520,14 @@ def stream_block_time_windows(spark: SparkSession, root: str) -> DataFrame:
     return window_stream.read_windows(spark, f"{run}/windows", open_too=True)
 
 
+def stream_link_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """Domain links settled while blocks and the side mapping arrive; returns their latest state."""
+    run = storage.new_run_dir(spark, "stream_link_settlement")
+    paths = [_glob_of(table_path(root, name)) for name in ("raw_blocks", "domain_links")]
+    link_stream.stream_link_settlement(spark, *paths, f"{run}/links", f"{run}/checkpoint", available_now=True).awaitTermination()
+    return link_stream.read_settled_links(spark, f"{run}/links")
+
+
 # Bundle reports ------------------------------------------------------------
 
 
