@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from chainlens import schemas
 from chainlens.operators import (
     block_reports,
+    block_shifts,
+    block_summaries,
     blocks,
     branches,
     bundle_reports,
@@ -159,6 +161,23 @@ def daily_domain_vs_consensus(spark: SparkSession, root: str) -> DataFrame:
     return cross_chain.daily_domain_vs_consensus(_bt(spark, root))
 
 
+def domain_gap_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Observed minus implied domain block time, with a 95% interval over resampled days."""
+    return cross_chain.domain_gap_interval(_bt(spark, root))
+
+
+def trailing_block_times(spark: SparkSession, root: str) -> DataFrame:
+    """Block-time percentiles of each day's last 30 days, from stored hourly summaries."""
+    summaries = f"{storage.new_run_dir(spark, 'trailing_block_times')}/hours"
+    block_summaries.add_block_times(_bt(spark, root), summaries)
+    return block_summaries.trailing_block_times(block_summaries.read_summaries(spark, summaries))
+
+
+def block_time_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """When each chain's typical block time changed for good, and what it was in between."""
+    return block_shifts.block_time_shifts(_bt(spark, root))
+
+
 # Raw-block operators ------------------------------------------------------
 
 
@@ -320,6 +339,11 @@ def operator_flag_streaks(spark: SparkSession, root: str) -> DataFrame:
     return offline_reports.operator_flag_streaks(_off(spark, root))
 
 
+def offline_recurrence(spark: SparkSession, root: str) -> DataFrame:
+    """How many operators were flagged again, for any two months."""
+    return offline_reports.offline_recurrence(_off(spark, root))
+
+
 # Incremental jobs, compaction and SQL ------------------------------------
 
 

@@ -352,3 +352,23 @@ def operator_flag_streaks(off: DataFrame) -> DataFrame:
         F.col("_best._len").cast("bigint").alias("longest_streak"),
         (-F.col("_best._neg_start")).alias("streak_start_epoch"),
     )
+
+
+def offline_recurrence(off: DataFrame) -> DataFrame:
+    """Per domain and pair of months with events: how many operators were flagged in each, and in both.
+
+    Repeated events count once from the start: an operator is one row per month, so even a
+    domain with most events shuffles few rows, and an operator meets itself at most once per pair of months.
+    """
+    month = F.trunc(timeutil.utc_date(F.col("timestamp_utc")), "month")
+    flagged = off.select("domain_id", month.alias("month"), "operator_id").distinct()
+    months = flagged.groupBy("domain_id", "month").agg(F.count("*").alias("operators"))
+    side = lambda df, s: df.select("domain_id", *[F.col(c).alias(f"{c}_{s}") for c in df.columns if c not in ("domain_id", "operator_id")], *[c for c in df.columns if c == "operator_id"])
+    both = side(flagged, "a").join(side(flagged, "b"), ["domain_id", "operator_id"]).where("month_a < month_b")
+    both = both.groupBy("domain_id", "month_a", "month_b").agg(F.count("*").alias("operators_both"))
+    pairs = side(months, "a").join(side(months, "b"), "domain_id").where("month_a < month_b")
+    return pairs.join(both, ["domain_id", "month_a", "month_b"], "left").select(
+        "domain_id", "month_a", "month_b", "operators_a", "operators_b",
+        F.coalesce("operators_both", F.lit(0)).alias("operators_both"),
+        (F.coalesce("operators_both", F.lit(0)) / F.col("operators_a")).alias("recurrence"),
+    )
