@@ -17,7 +17,8 @@ _FOLDERS = [_HERE / "operators" / "sql", _HERE / "plans" / "sql", _HERE / "strea
 # Jobs whose rows carry their own write time (ingestion_ts_ms); their SQL
 # leaves that column null and is compared without it.
 WRITE_TIME = {
-    "backfill_block_times", "backfill_chain_slice", "backfill_offline_operators", "settle_forked_blocks", "stream_block_times"
+    "backfill_block_times", "backfill_chain_slice", "backfill_offline_operators", "settle_forked_blocks", "stream_block_times",
+    "resume_chain_backfill",
 }
 
 

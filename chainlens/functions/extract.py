@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 # Event and extrinsic names, matched exactly and case-sensitively.
 TIMESTAMP_SET = ("timestamp", "set")
-SEGMENT_HEADER_STORED = ("archive", "SegmentHeaderStored")
+SEGMENT_SECTION = "archive"  # networks name the section of segment headers differently
+SEGMENT_HEADER_STORED = "SegmentHeaderStored"
 BUNDLE_STORED = ("domains", "BundleStored")
 DOMAIN_EPOCH_COMPLETED = ("domains", "DomainEpochCompleted")
 OPERATOR_OFFLINE = ("domains", "OperatorOffline")

@@ -32,7 +32,7 @@ from chainlens.operators import (
     outages,
     stake,
 )
-from chainlens.plans import backfill, compaction, forks, quarantine, ranges, table_functions
+from chainlens.plans import backfill, compaction, forks, quarantine, ranges, refresh, table_functions
 from chainlens.sources import storage
 from chainlens.sources.tables import keep_first, read_cast, read_table, table_path
 from chainlens.streaming import block_times_stream, link_stream, window_stream
@@ -369,6 +369,20 @@ def backfill_block_times(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def resume_chain_backfill(spark: SparkSession, root: str, chain: str = schemas.CONSENSUS, k: int = 12) -> DataFrame:
+    """Append one chain's new block_times rows, from where it stopped; returns the appended rows."""
+    run = storage.new_run_dir(spark, "resume_chain_backfill")
+    return backfill.resume_chain(spark, _raw(spark, root), f"{run}/block_times", chain, stored=_bt(spark, root), k=k)
+
+
+def refresh_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Bring block_times, its links and offline_operators up to date; returns what was added, filled and held back."""
+    return refresh.refresh_datasets(
+        spark, _raw(spark, root), read_table(spark, root, "domain_links"), storage.new_run_dir(spark, "refresh_datasets"),
+        _bt(spark, root), _off(spark, root),
+    )
+
+
 def backfill_chain_slice(
     spark: SparkSession,
     root: str,

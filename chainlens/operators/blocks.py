@@ -31,14 +31,14 @@ BLOCK_FIELDS = [
 ]
 
 
-def block_records(raw: DataFrame, distinct: bool = True) -> DataFrame:
+def block_records(raw: DataFrame, distinct: bool = True, segment_section: str = extract.SEGMENT_SECTION) -> DataFrame:
     """One narrow row per landed block, with its resolved time and enrichment.
 
     Consensus rows carry the segment-header flag and the bundle count; domain
     rows carry the consensus hash from their digest. The other chain's columns
     are null. With `distinct=False` repeated copies are kept, for callers that
     group by height anyway (`collect_set` collapses them there, map-side), which
-    saves a shuffle.
+    saves a shuffle. Segment-header events are looked for in `segment_section`.
     """
     is_consensus = F.col("chain") == F.lit(schemas.CONSENSUS)
     is_evm = F.col("chain") == F.lit(schemas.EVM)
@@ -48,7 +48,7 @@ def block_records(raw: DataFrame, distinct: bool = True) -> DataFrame:
         "hash",
         "parent_hash",
         extract.resolved_timestamp().alias("timestamp_ms"),
-        F.when(is_consensus, extract.has_event(extract.SEGMENT_HEADER_STORED)).alias(
+        F.when(is_consensus, extract.has_event((segment_section, extract.SEGMENT_HEADER_STORED))).alias(
             "contained_store_segment_headers"
         ),
         F.when(is_consensus, extract.event_count(extract.BUNDLE_STORED)).alias("bundle_count"),
@@ -266,14 +266,14 @@ def resolve_timestamps(raw: DataFrame) -> DataFrame:
     ).dropDuplicates(["chain", "hash"])
 
 
-def consensus_enrichment(raw: DataFrame) -> DataFrame:
-    """Consensus blocks with the segment-header flag and the number of stored bundles."""
+def consensus_enrichment(raw: DataFrame, segment_section: str = extract.SEGMENT_SECTION) -> DataFrame:
+    """Consensus blocks with the segment-header flag (an event in `segment_section`) and the number of stored bundles."""
     return (
         raw.where(F.col("chain") == F.lit(schemas.CONSENSUS))
         .select(
             "block_number",
             "hash",
-            extract.has_event(extract.SEGMENT_HEADER_STORED).alias("contained_store_segment_headers"),
+            extract.has_event((segment_section, extract.SEGMENT_HEADER_STORED)).alias("contained_store_segment_headers"),
             extract.event_count(extract.BUNDLE_STORED).alias("bundle_count"),
         )
         .dropDuplicates(["hash"])

@@ -133,19 +133,18 @@ def offline_events_with_epoch(blocks: DataFrame) -> DataFrame:
     )
 
 
-def offline_rows_from_blocks(blocks: DataFrame, ingestion_ts_ms) -> DataFrame:
-    """offline_operators rows of epoch blocks.
+def offline_rows_from_events(events: DataFrame, ingestion_ts_ms) -> DataFrame:
+    """offline_operators rows of offline events with their epoch and block time.
 
-    `blocks` holds block_number, hash, timestamp_ms, epochs and offlines (as
-    from `consensus_event_blocks`). Only blocks with an epoch event count; each
-    offline event takes the epoch of the block's first epoch event of the same
-    domain, else 0. shortfall = required - submitted, unclamped; shortfall_pct
+    `events` are those of `offline_events_with_epoch`, which gives each event the
+    epoch of the block's first epoch event of the same domain, else 0.
+    shortfall = required - submitted, unclamped; shortfall_pct
     is shortfall / expected * 100 at 2 decimals, ties away from zero, 0 when
     expected is 0.
     """
     shortfall = F.col("o.min_required_bundles") - F.col("o.submitted_bundles")
     ts_utc = timeutil.timestamp_of_ms(F.col("timestamp_ms"))
-    return offline_events_with_epoch(blocks).select(
+    return events.select(
         "block_number",
         F.col("hash").alias("block_hash"),
         "timestamp_ms",

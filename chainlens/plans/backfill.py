@@ -24,6 +24,7 @@ from chainlens.plans.ranges import (
     LOOKBACK_BLOCKS,
     HeightRange,
     height_maxima,
+    near_heights,
     resolve_ranges,
 )
 from chainlens.sources import storage
@@ -66,9 +67,9 @@ def _maxima(raw: DataFrame, chains: list[str], block_times: DataFrame | None = N
     return {r["chain"]: (r["tip_height"], r[col]) for r in rows}
 
 
-def scoped_records(raw: DataFrame, ranges: list[HeightRange]) -> DataFrame:
+def scoped_records(raw: DataFrame, ranges: list[HeightRange], segment_section: str = extract.SEGMENT_SECTION) -> DataFrame:
     """Narrow records of the raw blocks in the ranges and the height just below each."""
-    return block_ops.block_records(raw.where(_in_ranges(ranges, below=1)), distinct=False)
+    return block_ops.block_records(raw.where(_in_ranges(ranges, below=1)), distinct=False, segment_section=segment_section)
 
 
 def linked_rows_in_ranges(raw: DataFrame, ranges: list[HeightRange], ingestion_ts_ms: int,
@@ -189,6 +190,39 @@ def backfill_chain(
     return storage.read_written_block_times(spark, root, ts).where(filed)
 
 
+def resume_chain(
+    spark: SparkSession,
+    raw: DataFrame,
+    root: str,
+    chain: str = schemas.CONSENSUS,
+    stored: DataFrame | None = None,
+    k: int = 12,
+    start: int | None = None,
+    end: int | None = None,
+    segment_section: str = extract.SEGMENT_SECTION,
+    lookback: int = LOOKBACK_BLOCKS,
+    ingestion_ts_ms: int | None = None,
+) -> DataFrame:
+    """Append new block_times rows of one chain under `root`, from where that chain stopped, and return them.
+
+    The chain has its own confirmation depth `k`, start and end, with the meaning they have for
+    `backfill_block_times`. The other chain's blocks, landed or stored, are neither read nor changed.
+    """
+    ts = ingestion_ts_ms if ingestion_ts_ms is not None else storage.now_ms()
+    if stored is None and storage.has_parquet(spark, root):
+        stored = read_block_times(spark, root)
+    own = F.col("chain") == F.lit(chain)
+    stored = stored.where(own) if stored is not None else None
+    found = resolve_ranges(_maxima(raw, [chain], stored), [chain], k, start, end, lambda e: max(1, e - lookback))[chain]
+    if found.empty:
+        return spark.createDataFrame([], schemas.BLOCK_TIMES)
+    rows = linked_rows_in_ranges(raw, [found], ts, scoped_records(raw, [found], segment_section))
+    if stored is not None:
+        rows = rows.join(stored.where(_in_ranges([found])).select("block_number").distinct(), "block_number", "left_anti")
+    storage.write_block_times(rows, root)
+    return storage.read_written_block_times(spark, root, ts).where(_in_ranges([found]))
+
+
 def epoch_blocks(raw: DataFrame, timed: bool = True) -> DataFrame:
     """The non-conflicted epoch blocks among consensus `raw`, with their events (and times, if `timed`).
 
@@ -214,8 +248,17 @@ def epoch_blocks(raw: DataFrame, timed: bool = True) -> DataFrame:
 
 
 def offline_rows(raw: DataFrame, ingestion_ts_ms: int) -> DataFrame:
-    """offline_operators rows of the non-conflicted epoch blocks among consensus `raw`."""
-    return offline_ops.offline_rows_from_blocks(epoch_blocks(raw), ingestion_ts_ms)
+    """offline_operators rows of the non-conflicted epoch blocks among consensus `raw`.
+
+    Their events are found first, from the `events` column alone. Block times come from the wide
+    extrinsics, which are then read near the heights of these events only.
+    """
+    work = storage.Workspace(raw.sparkSession, "offline-events")
+    found = work.write(offline_ops.offline_events_with_epoch(epoch_blocks(raw, timed=False)).drop("timestamp_ms"))
+    consensus = F.lit(schemas.CONSENSUS)
+    near = raw.where(near_heights(found.select(consensus.alias("chain"), "block_number")) & (F.col("chain") == consensus))
+    times = near.select("hash", extract.resolved_timestamp().alias("timestamp_ms")).groupBy("hash").agg(F.min("timestamp_ms").alias("timestamp_ms"))
+    return offline_ops.offline_rows_from_events(found.join(times, "hash"), ingestion_ts_ms)
 
 
 def backfill_offline_operators(

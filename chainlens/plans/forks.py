@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chainlens import schemas
 from chainlens.operators import blocks as block_ops
 from chainlens.plans.backfill import block_time_rows, quarantine_blocks
-from chainlens.plans.ranges import CONFIRMATION_DEPTH
+from chainlens.plans.ranges import CONFIRMATION_DEPTH, near_heights
 from chainlens.sources import storage
 from chainlens.sources.tables import read_block_times
 
@@ -78,7 +78,8 @@ def settle_forked_blocks(
         "chain", F.explode(F.sequence(F.col("block_number") + low, F.col("block_number") + 1)).alias("block_number")
     ).distinct()
     lost = settled.select("chain", F.explode(F.array_except("siblings", "confirmed")).alias("hash"))
-    records = block_ops.block_records(raw, distinct=False).join(near(-1), ["chain", "block_number"], "left_semi")
+    # The nested columns are read near the settled heights only.
+    records = block_ops.block_records(raw.where(near_heights(near(-1))), distinct=False).join(near(-1), ["chain", "block_number"], "left_semi")
     linked = block_ops.linked_blocks(records.join(lost, ["chain", "hash"], "left_anti"))
     rows = block_time_rows(linked.join(near(0), ["chain", "block_number"], "left_semi"), ts).where("delta_since_parent_ms is not null")
     if stored is not None:

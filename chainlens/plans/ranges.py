@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens import schemas
@@ -117,3 +117,19 @@ def resolve_ranges(
             s = None if e is None else default_start(e)
         out[chain] = HeightRange(chain, tip, s, e)
     return out
+
+
+def near_heights(heights: DataFrame, parts: int = 32) -> Column:
+    """A condition on chain and block_number that holds at all `heights`, made of literals that reach the scan.
+
+    Each chain's span is cut into `parts` equal parts, and each gives the range from its lowest to its highest
+    height. So few rows reach the driver however many heights there are, and files and
+    row groups between scattered heights are skipped. Heights within the ranges need a join to be told apart.
+    """
+    span = heights.groupBy("chain").agg(F.min("block_number").alias("_low"), F.max("block_number").alias("_high"))
+    part = F.floor((F.col("block_number") - F.col("_low")) * parts / (F.col("_high") - F.col("_low") + 1))
+    ranges = heights.join(F.broadcast(span), "chain").groupBy("chain", part).agg(F.min("block_number").alias("low"), F.max("block_number").alias("high"))
+    inside = F.lit(False)
+    for r in ranges.collect():
+        inside = inside | ((F.col("chain") == F.lit(r.chain)) & F.col("block_number").between(F.lit(r.low), F.lit(r.high)))
+    return inside

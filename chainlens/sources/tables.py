@@ -8,10 +8,11 @@ the scan because nothing is inferred from the data.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from chainlens import schemas
 
@@ -29,30 +30,17 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
 def read_cast(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan Parquet written with other physical types and cast to the declared schema.
 
-    Merges the schemas of all files (so one chain's extra columns are kept) and
-    casts each declared column; a column no file holds becomes null. When the
-    files disagree on a column's type (text timestamps in one chain, say), each
-    top-level partition folder (`chain=...`) is read with its own schema, cast,
-    and the parts are unioned: one read per folder, not per file.
+    Each top-level partition folder (`chain=...`), or else the whole path, is taken to store a
+    column with one type, which one file's footer tells. Columns that this file lacks but
+    others have are read too; a column no file holds becomes null. So reading starts at
+    once however many files there are: one footer and one scan per folder.
     """
-    try:
-        df = spark.read.option("mergeSchema", "true").parquet(path)
-        df.schema  # the footer merge happens here
-    except Exception as merge_error:
-        parts = _partition_folders(spark, path)
-        if not parts:
-            raise merge_error
-        frames = []
-        for name, value, sub in parts:
-            part = read_cast(spark, sub, schema)
-            if name in schema.fieldNames():
-                part = part.withColumn(name, F.lit(value).cast(schema[name].dataType))
-            frames.append(part)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-    return _conform(df, schema)
+    frames = []
+    for name, value, folder in _partition_folders(spark, path) or [(None, None, path)]:
+        stored = {f.name: f.dataType for f in spark.read.parquet(folder).schema}
+        part = spark.read.schema(StructType([StructField(f.name, stored.get(f.name, f.dataType)) for f in schema if f.name != name])).parquet(folder)
+        frames.append(_conform(part if name is None else part.withColumn(name, F.lit(value)), schema))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def _conform(df: DataFrame, schema: StructType) -> DataFrame:
