@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -139,7 +140,7 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("br hr".split())
 # Elements, and words in the class, id or role of an element, that mark parts of a page beside its text.
-BESIDE = frozenset("nav aside footer form menu dialog button select head".split())
+BESIDE = frozenset("nav aside footer menu dialog button select head".split())
 BESIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus "
     "footer login menu modal nav navbar navigation newsletter notice pagination popup promo promoted recommended related respond "
@@ -148,13 +149,84 @@ BESIDE_WORDS = frozenset(
 # Those of them that names of ordinary parts of a text have too; in an article the tree decides.
 DOUBTFUL_WORDS = frozenset("banner menu notice recommended related search share sharing social sponsor widget".split())
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|([^<]+|<)",
-    re.IGNORECASE | re.DOTALL,
+# Words that such names are made of besides; a name with any other word, as in "comments-in-code", is about the text.
+LAYOUT_WORDS = frozenset(
+    "action actions area article articles bar bars block blocks body bottom box btn buttons card cards col column container content "
+    "desktop entries entry feed fixed foot form global group head header heading holder icon icons inner item items js label left link "
+    "links list lists main message meta mobile module msg outer overlay page pane panel policy post posts primary region replies reply "
+    "response responses right row secondary section site slot sticky stories story text thread title top unit user wp wrap wrapper".split()
 )
-_MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements whose content is no text.
+OPAQUE = frozenset("script style noscript template textarea title svg iframe object".split())
+
+_NAME = re.compile(r"/?[a-zA-Z][^\s/>]*")
+_UNQUOTED = re.compile(r"[^\"'>]*")
+_VALUE_NEXT = re.compile(r"=\s*\Z")
+_END = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in OPAQUE}
+_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*+=\s*+(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+_NOT_SHOWN = re.compile(r"display\s*+:\s*+none", re.IGNORECASE)
+
+
+def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
+    """The tags (name, with a slash first if it closes, attributes, "") and texts ("", "", text) of a page, in one pass.
+
+    What was looked for in vain, such as the end of a tag, is not looked for again, so
+    the time follows the length of any page.
+    """
+    at, size = 0, len(page)
+    missing: set[str] = set()  # marks that no longer occur
+
+    def find(mark: str, start: int) -> int:
+        found = -1 if mark in missing else page.find(mark, start)
+        if found < 0:
+            missing.add(mark)
+        return found
+
+    def tag_end(start: int) -> int:
+        """Where the tag's > stands; those in quoted values do not count, unless the tag would never end."""
+        i = start
+        while "whole" not in missing:
+            part = _UNQUOTED.match(page, i)
+            before, i = part[0], part.end()
+            if i == size:
+                missing.add("whole")
+            elif page[i] == ">":
+                return i
+            else:
+                close = find(page[i], i + 1) if _VALUE_NEXT.search(before[-20:]) else -1
+                i = max(close, i) + 1
+        return find(">", start)
+
+    while at < size:
+        start = page.find("<", at)
+        if start < 0:
+            start = size
+        if start > at:
+            yield "", "", page[at:start]
+        if start == size:
+            return
+        at = start + 1
+        if page.startswith("<!--", start):
+            end = find("-->", start + 4)
+            at = size if end < 0 else end + 3
+        elif page[at : at + 1] in ("!", "?"):
+            at = find(">", at) + 1 or at
+        elif (name := _NAME.match(page, at)) and (end := tag_end(name.end())) >= 0:
+            tag, attributes, at = name[0].lower(), page[name.end() : end], end + 1
+            if tag not in OPAQUE:
+                yield tag, attributes, ""
+            elif not (tag == "svg" and attributes.endswith("/")):
+                close = _END[tag].search(page, at)
+                at = close.end() if close else size
+        else:
+            yield "", "", "<"
+
+
+def _listed(name: str) -> set[str]:
+    """The words of BESIDE_WORDS in a class, id or role, if all of it speaks of the page's layout."""
+    words = {w for w in re.split(r"[^a-z]+", name.lower()) if len(w) > 1}
+    return words & BESIDE_WORDS if words <= BESIDE_WORDS | LAYOUT_WORDS else set()
 
 
 def _signs(tag: str, attributes: str, in_article: bool) -> tuple[bool, int]:
@@ -162,16 +234,20 @@ def _signs(tag: str, attributes: str, in_article: bool) -> tuple[bool, int]:
     beside = tag in BESIDE or (tag == "header" and not in_article)
     if not attributes:
         return beside, 0
-    words = {w for m in _MARKS.findall(attributes) for w in re.split(r"[^a-z]+", m.lower())}
-    listed = set() if tag in ("html", "body") else words & BESIDE_WORDS
-    return beside or bool(_HIDDEN.search(attributes)), bool(listed) + bool(listed - DOUBTFUL_WORDS)
+    found = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    # Headings take their id from their own words.
+    names = [*found.get("class", "").split(), found.get("role", ""), "" if tag in HEADINGS else found.get("id", "")]
+    listed = set() if tag in ("html", "body") else set().union(*map(_listed, names))
+    hidden = "hidden" in found or bool(_NOT_SHOWN.search(found.get("style", "")))
+    return beside or hidden, bool(listed) + bool(listed - DOUBTFUL_WORDS)
 
 
-def _places(elements: list[tuple[int, bool, int, int]], held: list[tuple[int, int]]) -> list[int]:
-    """The place of each block, given as its (element, words).
+def _places(elements: list[tuple[int, bool, int, int]], held: list[tuple[int, int]], forms: list[int]) -> list[int]:
+    """The place of each block, given as its (element, words); `forms` are the elements that are forms.
 
     Listed words do not count on the page's longest article and what is around it:
-    there they tell of the layout, as in "with-sidebar".
+    there they tell of the layout, as in "sidebar-right". Nor does a form around it, or, on
+    a page without an article, one that holds at least half of the words.
     """
     apart, length = [False], {}
     for around, beside, _, _ in elements[1:]:
@@ -184,6 +260,18 @@ def _places(elements: list[tuple[int, bool, int, int]], held: list[tuple[int, in
     while at:
         layout.add(at)
         at = elements[at][0]
+    if forms:
+        inside = [0] * len(elements)
+        for at, words in held:
+            inside[at] += words
+        for i in range(len(elements) - 1, 0, -1):  # elements come after those around them
+            inside[elements[i][0]] += inside[i]
+        half = inside[0] / 2
+        marked = any(e[3] for e in elements)
+        for form in forms:
+            if form not in layout and (marked or inside[form] < half):
+                around, _, listed, article = elements[form]
+                elements[form] = (around, True, listed, article)
     doubtful = [False] * len(elements)
     for i, (around, beside, listed, article) in enumerate(elements[1:], 1):
         listed = 0 if i in layout else listed
@@ -201,7 +289,9 @@ def blocks(page: str | None) -> tuple[list[str], list[tuple[int, float, int]]]:
     # The element around it, its two signs, and the outermost article (or else main element) it is in; 0 is the page.
     elements: list[tuple[int, bool, int, int]] = [(0, False, 0, 0)]
     open_: list[tuple[str, int]] = [("", 0)]
+    n_open: dict[str, int] = {}
     in_main = {0}  # articles that are main elements, or none
+    forms: list[int] = []
     link = False
 
     def close() -> None:
@@ -215,14 +305,13 @@ def blocks(page: str | None) -> tuple[list[str], list[tuple[int, float, int]]]:
                 held.append((open_[-1][1], words))
         parts, linked = [], []
 
-    for m in _TOKEN.finditer(page or ""):
-        _, end, tag, attributes, text = m.groups()
+    for tag, attributes, text in _tokens(page or ""):
         if text:
             parts.append(text)
             if link:
                 linked.append(text + " ")
-        elif tag:
-            tag = tag.lower()
+        else:
+            end, tag = tag.startswith("/"), tag.lstrip("/")
             if tag == "a":
                 link = not end
             elif tag in BLOCKS:
@@ -230,12 +319,14 @@ def blocks(page: str | None) -> tuple[list[str], list[tuple[int, float, int]]]:
                 if tag in VOID:
                     continue
                 if end:
-                    at = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag), None)
-                    if at is not None:
-                        del open_[at:]
+                    while n_open.get(tag):  # an end without its start closes nothing
+                        closed = open_.pop()[0]
+                        n_open[closed] -= 1
+                        if closed == tag:
+                            break
                 else:
                     if tag in ("p", "li") and open_[-1][0] == tag:  # closes itself
-                        open_.pop()
+                        n_open[open_.pop()[0]] -= 1
                     around, at = open_[-1][1], len(elements)
                     article = elements[around][3]
                     if (tag == "article" and article in in_main) or (tag == "main" and not article):
@@ -243,9 +334,12 @@ def blocks(page: str | None) -> tuple[list[str], list[tuple[int, float, int]]]:
                         if tag == "main":
                             in_main.add(at)
                     elements.append((around, *_signs(tag, attributes, bool(article)), article))
+                    if tag == "form":
+                        forms.append(at)
                     open_.append((tag, at))
+                    n_open[tag] = n_open.get(tag, 0) + 1
     close()
-    return texts, [(*f, place) for f, place in zip(facts, _places(elements, held), strict=True)]
+    return texts, [(*f, place) for f, place in zip(facts, _places(elements, held, forms), strict=True)]
 
 
 def features(facts: list[tuple[int, float, int]]) -> np.ndarray:

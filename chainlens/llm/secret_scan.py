@@ -1,6 +1,6 @@
 """Secrets in texts: known patterns, and strings that pass a battery of randomness tests.
 
-Candidates are long runs of the characters that keys are written in, with at least one digit. For each,
+Candidates are long runs of the characters that keys are written in. For each,
 the encoding is inferred from its characters, and three tests ask whether it
 could be random in it: chi-squared uniformity over the alphabet, runs above and
 below the alphabet's middle, and serial correlation. Their p-values are combined
@@ -18,8 +18,9 @@ import random
 import re
 import string
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 MIN_CHARS = 20
-_CANDIDATE = re.compile(r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}")  # without any digit it is taken for a word
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 # Alphabets from narrow to wide; a candidate's encoding is the first that has all its characters.
 ALPHABETS = (
     string.digits,
@@ -54,6 +55,7 @@ LENGTHS = (20, 24, 32, 48, 64)  # least characters of each length class
 _BINS = 60  # of the combined p-value, by its logarithm
 LAST_BIN = 11  # beyond it, at p-values under 0.001, a string is not random whatever the decoys say
 FALSE_SHARE = 0.01
+NEXT_WORD = 200  # characters in which a word follows any place of ordinary text
 _WORD = re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]+)")
 
 
@@ -116,19 +118,21 @@ def _key(token: str) -> int:
 
 def _candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, float]]:
     """(start, end, p-value) of the candidates that overlap no known secret."""
+    starts, ends = [a for a, _, _ in known], [0, *accumulate((b for _, _, b in known), max)]
     for m in _CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, _, b in known):
+        if ends[bisect_left(starts, m.end())] <= m.start():
             yield m.start(), m.end(), randomness(m[0])
 
 
 def _decoys(text: str) -> Iterator[str]:
-    """For each length class ordinary words from all over the text run together, with a number as every candidate has."""
+    """For each length class ordinary words from all over the text run together, with a number among them."""
     draw = random.Random(zlib.crc32(text.encode("utf-8", "surrogatepass")))
     for least, most in pairwise((*LENGTHS, 2 * LENGTHS[-1])):
         n = int(least + draw.random() * (most - least))
         parts, size = [str(int(10 ** (1 + 3 * draw.random())))], 0
         for _ in range(n):
-            word = _WORD.search(text, int(draw.random() * len(text)))
+            at = int(draw.random() * len(text))
+            word = _WORD.search(text, at, at + NEXT_WORD)
             if word and len(word[1]) < MIN_CHARS:
                 parts.append(word[1])
                 size += len(word[1])
