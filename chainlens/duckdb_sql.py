@@ -18,7 +18,7 @@ _FOLDERS = [_HERE / "operators" / "sql", _HERE / "plans" / "sql", _HERE / "strea
 # leaves that column null and is compared without it.
 WRITE_TIME = {
     "backfill_block_times", "backfill_chain_slice", "backfill_offline_operators", "settle_forked_blocks", "stream_block_times",
-    "resume_chain_backfill",
+    "resume_chain_backfill", "compact_stream_output",
 }
 
 

@@ -35,7 +35,7 @@ from chainlens.operators import (
 from chainlens.plans import backfill, compaction, forks, quarantine, ranges, refresh, table_functions
 from chainlens.sources import storage
 from chainlens.sources.tables import keep_first, read_cast, read_table, table_path
-from chainlens.streaming import block_times_stream, link_stream, window_stream
+from chainlens.streaming import block_times_stream, compacted_stream, link_stream, window_stream
 
 
 def _bt(spark: SparkSession, root: str) -> DataFrame:
@@ -549,6 +549,16 @@ def stream_block_times(spark: SparkSession, root: str) -> DataFrame:
     return block_times_stream.read_streamed_block_times(spark, f"{run}/block_times")
 
 
+def compact_stream_output(spark: SparkSession, root: str) -> DataFrame:
+    """Tail the landed raw blocks into a table that is compacted while the stream runs; returns its rows."""
+    run = storage.new_run_dir(spark, "compact_stream_output")
+    path = _glob_of(table_path(root, "raw_blocks"))
+    compacted_stream.stream_compacted_block_times(
+        spark, path, f"{run}/block_times", f"{run}/checkpoint", every=1, available_now=True
+    ).awaitTermination()
+    return compacted_stream.read_compacted_block_times(spark, f"{run}/block_times")
+
+
 def stream_block_time_windows(spark: SparkSession, root: str) -> DataFrame:
     """Hourly block-time windows from block_times read as a stream, the newest ones included."""
     run = storage.new_run_dir(spark, "stream_block_time_windows")

@@ -81,6 +81,32 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not move {src} to {dst}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that shows up under its name only when it is whole."""
+    fs, target = _fs(spark, path)
+    part = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target.getParent()}/.{uuid.uuid4().hex}")
+    out = fs.create(part, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    if not fs.rename(part, target):
+        raise RuntimeError(f"could not write {path}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder; callers pass only those that they made in the same run."""
+    fs, p = _fs(spark, folder)
+    fs.delete(p, True)
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in `folder`, but for hidden ones; none if there is no such folder."""
+    fs, p = _fs(spark, folder)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return [n for n in names if not n.startswith((".", "_"))]
+
+
 def has_parquet(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists and holds at least one data file."""
     if not path_exists(spark, path):

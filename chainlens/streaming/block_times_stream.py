@@ -18,6 +18,8 @@ leaves out rows that it had already written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,17 @@ def _and_next(heights: DataFrame, first: int = 0) -> DataFrame:
     return heights.select("chain", F.explode(around).alias("block_number")).distinct()
 
 
-def _batch_writer(spark: SparkSession, out_root: str, state_root: str, max_rows: int):
+def _batch_writer(
+    spark: SparkSession,
+    out_root: str,
+    state_root: str,
+    max_rows: int,
+    append: Callable[[DataFrame, int], None] | None = None,
+    written: Callable[[], DataFrame] | None = None,
+) -> Callable[[DataFrame, int], None]:
+    """The work on one batch; `append` stores its rows and `written` reads all stored ones, by default as plain files in `out_root`."""
+    append = append or (lambda rows, _: storage.write_block_times(rows, out_root, max_rows))
+    written = written or (lambda: storage.read_all_block_times(spark, out_root))
     bucket = F.floor(F.col("block_number") / F.lit(BUCKET)).cast("bigint")
     landed_root = f"{state_root}/landed"
     may_repeat = True  # only the first batch after a start can be one that ran before
@@ -73,10 +85,9 @@ def _batch_writer(spark: SparkSession, out_root: str, state_root: str, max_rows:
         fresh = near.groupBy(*_KEY, "hash").agg(F.min("batch_id").alias("since")).where(F.col("since") == batch_id)
         linked = block_ops.linked_blocks(near.drop("batch_id")).join(_and_next(fresh), _KEY, "left_semi")
         rows = block_time_rows(linked, storage.now_ms())
-        if may_repeat and storage.has_parquet(spark, out_root):
-            written = spark.read.schema(schemas.BLOCK_TIMES).parquet(out_root).select(*_KEY)
-            rows = rows.join(written, _KEY, "left_anti")
-        storage.write_block_times(rows, out_root, max_rows)
+        if may_repeat:
+            rows = rows.join(written().select(*_KEY), _KEY, "left_anti")
+        append(rows, batch_id)
 
     return write_batch
 
@@ -106,16 +117,21 @@ def stream_block_times(
     return writer.trigger(**trigger).start()
 
 
+def without_withdrawn(spark: SparkSession, rows: DataFrame, out_root: str) -> DataFrame:
+    """`rows` without those at, or right above, heights that turned out to hold several blocks."""
+    if not storage.has_parquet(spark, f"{out_root}/{_CONFLICTS}"):
+        return rows
+    conflicts = spark.read.schema("chain string, block_number bigint").parquet(f"{out_root}/{_CONFLICTS}")
+    return rows.join(_and_next(conflicts), _KEY, "left_anti")
+
+
 def read_streamed_block_times(spark: SparkSession, out_root: str, hold_back: int = 0) -> DataFrame:
     """The stream's rows without those that a late sibling invalidated.
 
     With `hold_back` = K the newest K heights below each chain's highest row are
     left out, as a sibling may still land there.
     """
-    rows = storage.read_all_block_times(spark, out_root)
-    if storage.has_parquet(spark, f"{out_root}/{_CONFLICTS}"):
-        conflicts = spark.read.schema("chain string, block_number bigint").parquet(f"{out_root}/{_CONFLICTS}")
-        rows = rows.join(_and_next(conflicts), _KEY, "left_anti")
+    rows = without_withdrawn(spark, storage.read_all_block_times(spark, out_root), out_root)
     if hold_back:
         tips = rows.groupBy("chain").agg(F.max("block_number").alias("_tip"))  # one row per chain
         rows = rows.join(F.broadcast(tips), "chain").where(F.col("block_number") <= F.col("_tip") - hold_back)
