@@ -33,7 +33,7 @@ from chainlens.operators import (
     stake,
 )
 from chainlens.plans import backfill, compaction, forks, quarantine, ranges, refresh, table_functions
-from chainlens.sources import storage
+from chainlens.sources import csv_import, storage
 from chainlens.sources.tables import keep_first, read_cast, read_table, table_path
 from chainlens.streaming import block_times_stream, compacted_stream, link_stream, window_stream
 
@@ -434,6 +434,13 @@ def validate_raw_blocks(spark: SparkSession, root: str) -> DataFrame:
     return quarantine.split_raw_blocks(spark, _raw(spark, root), f"{run}/good", f"{run}/quarantine")
 
 
+def import_csv_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Import the staged CSV batches of both datasets, less what is stored already; returns the new block_times rows."""
+    run, batches = storage.new_run_dir(spark, "import_csv_batches"), read_table(spark, root, "csv_batches")
+    csv_import.import_staged_batches(batches, "offline_operators", f"{run}/offline_operators", stored=_off(spark, root))
+    return csv_import.import_staged_batches(batches, "block_times", f"{run}/block_times", stored=_bt(spark, root))
+
+
 def compact_block_times(spark: SparkSession, root: str) -> DataFrame:
     """The stored block_times rewritten once per block under each row's UTC date."""
     run = storage.new_run_dir(spark, "compact_block_times")

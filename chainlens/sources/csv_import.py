@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from chainlens import schemas
 from chainlens.functions import timeutil
 from chainlens.sources import storage
+from chainlens.sources.tables import keep_first
 
 DATASETS = {
     "block_times": schemas.BLOCK_TIMES,
@@ -65,3 +66,49 @@ def import_csv(spark: SparkSession, path: str, dataset: str, root: str) -> DataF
     else:
         storage.write_offline_operators(rows, root)
     return rows
+
+
+KEYS = {"block_times": ["chain", "hash"], "offline_operators": schemas.OFFLINE_KEY}
+
+
+def read_staged_batches(batches: DataFrame, dataset: str) -> DataFrame:
+    """Rows of the batches (batch_id, dataset, content) of one dataset, each batch and each row once.
+
+    A batch's header names its columns, in any order; absent ones are null. Lines end in a line feed, with or
+    without a carriage return. A last line that was cut off, and so lacks fields or a closing quote, is left
+    out; one cut within its last number cannot be told. Values that do not parse are null.
+    """
+    schema = DATASETS[dataset]
+    own = batches.where(F.col("dataset") == F.lit(dataset)).groupBy("batch_id").agg(F.max("content").alias("content"))
+    lines = own.select(F.split("content", "\r?\n").alias("lines")).select(
+        F.split(F.get("lines", F.lit(0)), ",").alias("names"), F.explode(F.slice("lines", 2, F.size("lines"))).alias("line")
+    )
+    bare = F.regexp_replace("line", '"[^"]*"', "")  # commas in quoted text separate nothing
+    whole = lines.where((F.size(F.split(bare, ",")) == F.size("names")) & ~bare.contains('"') & (F.col("line") != ""))
+    width = range(len(schema.fields))
+    fields = F.from_csv("line", F.lit(", ".join(f"f{i} string" for i in width)), {"quote": '"', "escape": '"'})
+    values = whole.select("names", fields.alias("f")).select("names", F.array(*[F.col(f"f.f{i}") for i in width]).alias("values"))
+    value = lambda name: F.get("values", F.array_position("names", F.lit(name)).cast("int") - 1)
+    columns = []
+    for f in schema.fields:
+        if f.name == "date":
+            parsed = timeutil.utc_date_of_ms(value("timestamp_ms").try_cast("bigint"))
+        elif isinstance(f.dataType, TimestampType):
+            parsed = F.try_to_timestamp(value(f.name))
+        else:
+            parsed = value(f.name).try_cast(f.dataType)
+        columns.append(parsed.alias(f.name))
+    return keep_first(values.select(*columns), KEYS[dataset], ["ingestion_ts_ms"])
+
+
+def import_staged_batches(batches: DataFrame, dataset: str, root: str, stored: DataFrame | None = None) -> DataFrame:
+    """Append the rows of staged batches that are not stored yet to dataset `root`; returns everything under `root`."""
+    spark, schema = batches.sparkSession, DATASETS[dataset]
+    rows = read_staged_batches(batches, dataset)
+    held = [stored] if stored is not None else []
+    held += [spark.read.schema(schema).parquet(root)] if storage.has_parquet(spark, root) else []
+    for known in held:
+        rows = rows.join(known.select(*KEYS[dataset]).distinct(), KEYS[dataset], "left_anti").select(*schema.fieldNames())
+    write = storage.write_block_times if dataset == "block_times" else storage.write_offline_operators
+    write(rows, root)
+    return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
