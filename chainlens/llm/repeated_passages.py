@@ -1,18 +1,17 @@
-"""Exact removal of byte strings that occurred earlier in the corpus, by prefix doubling over sparse positions.
+"""Exact removal of byte strings that occurred earlier in the corpus, by sparse positions that their content chooses.
 
-Positions are ranked by the bytes that follow them, first by a short prefix,
-then by longer ones; a rank is a 64-bit hash of the string, so equal strings
-have equal ranks wherever they are. After each round only positions whose rank
-is shared stay in the race:
+This is not a suffix array: no position is ranked among all others. Positions are told apart by
+64-bit hashes of the bytes that follow them, first of a short prefix, then of longer strings, so equal strings
+are found wherever they are. After each step only positions whose hash is shared stay:
 
 1. Of every window of `length` bytes the position with the smallest hash of 32 bytes
    stands for it. Equal windows choose the same position, so one position in about
-   35 is enough. Spark sorts these positions by rank.
-2. Sorting continues by the rank of the longer string that spans all windows
+   35 is enough. Spark sorts these positions by it.
+2. Sorting continues by the hash of the longer string that spans all windows
    which chose the position. All but the first of equal strings are repeats, and
    all their windows with them: they are past the threshold.
 3. Where different long strings share a short one, at the edges of copied passages,
-   their windows are ranked one by one at the full length.
+   their windows are compared one by one at the full length.
 """
 
 from __future__ import annotations
