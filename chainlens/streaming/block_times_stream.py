@@ -47,11 +47,11 @@ def _batch_writer(
     state_root: str,
     max_rows: int,
     append: Callable[[DataFrame, int], None] | None = None,
-    written: Callable[[], DataFrame] | None = None,
+    written: Callable[[], DataFrame | None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """The work on one batch; `append` stores its rows and `written` reads all stored ones, by default as plain files in `out_root`."""
     append = append or (lambda rows, _: storage.write_block_times(rows, out_root, max_rows))
-    written = written or (lambda: storage.read_all_block_times(spark, out_root))
+    written = written or (lambda: storage.read_all_block_times(spark, out_root) if storage.has_parquet(spark, out_root) else None)
     bucket = F.floor(F.col("block_number") / F.lit(BUCKET)).cast("bigint")
     landed_root = f"{state_root}/landed"
     may_repeat = True  # only the first batch after a start can be one that ran before
@@ -85,8 +85,8 @@ def _batch_writer(
         fresh = near.groupBy(*_KEY, "hash").agg(F.min("batch_id").alias("since")).where(F.col("since") == batch_id)
         linked = block_ops.linked_blocks(near.drop("batch_id")).join(_and_next(fresh), _KEY, "left_semi")
         rows = block_time_rows(linked, storage.now_ms())
-        if may_repeat:
-            rows = rows.join(written().select(*_KEY), _KEY, "left_anti")
+        if may_repeat and (known := written()) is not None:
+            rows = rows.join(known.select(*_KEY), _KEY, "left_anti")
         append(rows, batch_id)
 
     return write_batch

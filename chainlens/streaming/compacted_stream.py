@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,31 +45,28 @@ def _covered(state: dict) -> Column:
 
 
 def _tail(spark: SparkSession, root: str) -> DataFrame:
-    if not storage.has_parquet(spark, f"{root}/tail"):
-        return spark.createDataFrame([], _TAIL_SCHEMA)
     return spark.read.schema(_TAIL_SCHEMA).parquet(f"{root}/tail")
 
 
-def _parts(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
-    if not names:
-        return spark.createDataFrame([], schemas.BLOCK_TIMES)
-    parts = [spark.read.schema(schemas.BLOCK_TIMES).parquet(f"{root}/settled/{n}") for n in names]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(*schemas.BLOCK_TIMES_COLUMNS)
+def _parts(spark: SparkSession, root: str, names: list[str]) -> list[DataFrame]:
+    return [spark.read.schema(schemas.BLOCK_TIMES).parquet(f"{root}/settled/{n}").select(*schemas.BLOCK_TIMES_COLUMNS) for n in names]
 
 
-def _written(spark: SparkSession, root: str) -> DataFrame:
-    """Every row that the stream has written, once."""
+def _written(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every row that the stream has written, once; none before the first one."""
     _, state = _state(spark, root)
-    tail = _tail(spark, root).where(~_covered(state)).select(*schemas.BLOCK_TIMES_COLUMNS)
-    return _parts(spark, root, [name for name, _ in state["parts"]]).union(tail)
+    rows = _parts(spark, root, [name for name, _ in state["parts"]])
+    if storage.has_parquet(spark, f"{root}/tail"):
+        rows.append(_tail(spark, root).where(~_covered(state)).select(*schemas.BLOCK_TIMES_COLUMNS))
+    return reduce(DataFrame.union, rows) if rows else None
 
 
 def read_compacted_block_times(spark: SparkSession, root: str) -> DataFrame:
     """The stream's rows without those that a late sibling withdrew."""
-    return block_times_stream.without_withdrawn(spark, _written(spark, root), root)
+    rows = _written(spark, root)
+    if rows is None:
+        return spark.createDataFrame([], schemas.BLOCK_TIMES)
+    return block_times_stream.without_withdrawn(spark, rows, root)
 
 
 class Compaction:
@@ -88,6 +86,8 @@ class Compaction:
 
     def run(self, batch_id: int) -> None:
         """Copy settled rows of batches up to `batch_id` into a part, and switch to it."""
+        if not storage.has_parquet(self.spark, f"{self.root}/tail"):
+            return
         number, state = _state(self.spark, self.root)
         limits = {c: max(h - self.depth, state["limits"].get(c, 0)) for c, h in self.tips.items()}
         new = {"through": max(batch_id, state["through"]), "limits": state["limits"] | limits}
@@ -102,7 +102,7 @@ class Compaction:
         merged = [name for name, _ in state["parts"][len(kept) :]]
         name = uuid.uuid4().hex
         self.made.add(f"{self.root}/settled/{name}")
-        rows = moved.union(_parts(self.spark, self.root, merged))
+        rows = reduce(DataFrame.union, [moved, *_parts(self.spark, self.root, merged)])
         storage.write_block_times(rows, f"{self.root}/settled/{name}", max_rows=1_000_000)
         new["parts"] = [*kept, [name, count]]
         storage.write_text(self.spark, f"{self.root}/states/{number + 1:09d}", json.dumps(new))
