@@ -9,15 +9,18 @@ folder); its result is written and read again as the next one's documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainlens.llm import jobs, line_dedup, mixing, near_duplicates, packing, quality
 from chainlens.llm.tables import Workspace
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    judged = quality.quality_rules(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return judged.filter("kept").select(*docs.columns)
+    """Documents that pass the quality rules; their other columns may have any name, also those of the rules' results."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+    judged = quality.quality_rules(packed, spark.read.parquet(f"{tables}/labels.parquet")).filter("kept")
+    return judged.select(*[F.col("_others")[c].alias(c) if c in others else c for c in docs.columns])
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

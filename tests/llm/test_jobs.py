@@ -73,6 +73,10 @@ def test_pipeline_keeps_good_documents_once_and_packs_them(spark, scratch):
     schema = "doc_id bigint, text string, lang string, source string, n_chars bigint, part string"
     spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(i, 1, 0) for i in range(10)], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    # Columns named like results of the quality rules pass through unchanged.
+    named = spark.read.parquet(f"{scratch}/documents.parquet").withColumnsRenamed({"part": "score", "lang": "kept"})
+    good = corpus_pipeline.good_documents(spark, named, scratch)
+    assert good.columns == named.columns and {(r.score, r.kept) for r in good.collect()} == {("extra", "en")}
     packed = corpus_pipeline.run(spark, scratch).toPandas()
     assert sorted(set(packed["doc_id"])) == list(range(40)) and len(packed) == 40
     for _, sequence in packed.sort_values("offset").groupby("sequence_id"):
