@@ -50,3 +50,23 @@ def runs_of(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.Dat
             last = key
     if held:
         yield held[0] if len(held) == 1 else pd.concat(held, ignore_index=True)
+
+
+def whole_runs(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of a partition that is sorted by `keys`, in frames that hold whole groups, many at a time."""
+    held: list[pd.DataFrame] = []
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        last = (pdf[keys] == pdf[keys].iloc[-1]).all(axis=1).to_numpy()
+        start = len(pdf) - int(last.sum())
+        if held and (start or (held[-1][keys].iloc[-1] != pdf[keys].iloc[0]).any()):
+            if start:
+                held.append(pdf.iloc[:start])
+            yield pd.concat(held, ignore_index=True)
+            held = []
+        elif start:
+            yield pdf.iloc[:start].reset_index(drop=True)
+        held.append(pdf.iloc[start:])
+    if held:
+        yield pd.concat(held, ignore_index=True)
