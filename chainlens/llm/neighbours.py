@@ -1,14 +1,17 @@
 """Approximate nearest neighbours with a hierarchical k-means tree and best-bin-first search.
 
-The tree is fitted on a bounded sample; every vector is then sent down to its
-leaf. A query visits leaves in the order in which a priority queue of nodes, nearest centre
-first, reaches them. How many it visits is calibrated on sample queries: the visits widen
-until they hold the target share of the true neighbours.
+A tree is fitted on a bounded sample and every vector sent down to its leaf.
+Leaves that hold too many vectors get a tree of their own, fitted on a sample of
+them, and so on, so the tree grows with the table and leaves stay small. A query
+visits leaves in the order in which a priority queue of nodes, nearest centre
+first, reaches them. How many leaves of a tree it visits is calibrated on sample
+queries: the visits widen until they hold the target share of the true neighbours.
 """
 
 from __future__ import annotations
 
 import heapq
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,20 +19,28 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.llm.tables import Workspace
+
 SAMPLE = 20_000
 BRANCHES = 8
 LEAF = 100
 CALIBRATION_QUERIES = 300
 RECALL = 0.97
-# Vectors of a leaf, and queries of a leaf, that one task compares.
+# Leaves with more vectors are divided by a tree of their own.
+CROWDED = 20_000
+# Vectors of a leaf, and queries of a leaf, that one task handles.
 LEAF_PART = 20_000
 QUERY_PART = 2_000
+_PLACED = "vec_id bigint, embedding array<double>, leaf bigint"
 
 
 class Tree:
-    """Centres of a hierarchical k-means; `children[i]` is None for a leaf."""
+    """Centres of a hierarchical k-means; `children[i]` is None for a leaf.
+
+    `held` counts the fitted vectors of each leaf, `enough` is the calibrated number of leaf visits.
+    """
 
-    def __init__(self, vectors: np.ndarray):
+    def __init__(self, vectors: np.ndarray, k: int):
         rng = np.random.default_rng(7)
         self.centres: list[np.ndarray] = [vectors.mean(axis=0)]
         self.children: list[list[int] | None] = [None]
@@ -52,6 +63,20 @@ class Tree:
                 todo.append((len(self.centres), own[near == c]))
                 self.centres.append(centres[c])
                 self.children.append(None)
+        leaf = self.leaves(vectors)
+        self.held = dict(zip(*(x.tolist() for x in np.unique(leaf, return_counts=True)), strict=True))
+        self.enough = self._calibrated(vectors, leaf, k)
+
+    def _calibrated(self, sample: np.ndarray, leaf: np.ndarray, k: int) -> int:
+        """Leaf visits that hold RECALL of the sample queries' true neighbours."""
+        needed = []
+        for q in range(0, len(sample), max(1, len(sample) // CALIBRATION_QUERIES)):
+            distance = ((sample - sample[q]) ** 2).sum(axis=1)
+            distance[q] = np.inf
+            near = np.argsort(distance)[: min(k, len(sample) - 1)]
+            rank = {node: i for i, node in enumerate(self.visits(sample[q]), 1)}
+            needed += [rank[leaf[i]] for i in near]
+        return int(np.quantile(needed, RECALL, method="higher")) if needed else 1
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of each vector, by the nearest centre at every level."""
@@ -65,6 +90,16 @@ class Tree:
                 todo += [(c, own[near == i]) for i, c in enumerate(self.children[node])]
         return at
 
+    def searched(self, query: np.ndarray, k: int) -> Iterator[int]:
+        """The leaves that a query visits: the calibrated number, and on until they hold more than 2 * k vectors."""
+        seen = found = 0
+        for leaf in self.visits(query):
+            if seen >= self.enough and found > 2 * k:
+                break
+            seen += 1
+            found += self.held.get(leaf, 0)
+            yield leaf
+
     def visits(self, query: np.ndarray) -> Iterator[int]:
         """Leaves in best-bin-first order."""
         queue = [(0.0, 0)]
@@ -81,22 +116,67 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin((centres**2).sum(axis=1) - 2 * vectors @ centres.T, axis=1)
 
 
-def _calibrated(tree: Tree, sample: np.ndarray, k: int) -> int:
-    """Leaf visits that hold RECALL of the sample queries' true neighbours."""
-    leaf, needed = tree.leaves(sample), []
-    for q in range(0, len(sample), max(1, len(sample) // CALIBRATION_QUERIES)):
-        distance = ((sample - sample[q]) ** 2).sum(axis=1)
-        distance[q] = np.inf
-        near = np.argsort(distance)[: min(k, len(sample) - 1)]
-        rank = {node: i for i, node in enumerate(tree.visits(sample[q]), 1)}
-        needed += [rank[leaf[i]] for i in near]
-    return int(np.quantile(needed, RECALL, method="higher")) if needed else 1
-
-
 def _vectors(column: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, np.float64) for v in column]) if len(column) else np.zeros((0, 1))
 
 
+def _visiting(pdf: pd.DataFrame, tree: Tree, k: int) -> pd.DataFrame:
+    """A row for each query and leaf that it visits."""
+    out = [(i, v, leaf) for i, v in zip(pdf["vec_id"], pdf["embedding"], strict=True) for leaf in tree.searched(np.asarray(v, np.float64), k)]
+    return pd.DataFrame(out, columns=["vec_id", "embedding", "leaf"])
+
+
+def _placed(pdf: pd.DataFrame, tree: Tree) -> pd.DataFrame:
+    return pdf[["vec_id", "embedding"]].assign(leaf=tree.leaves(_vectors(pdf["embedding"])))
+
+
+def _parts(rows: DataFrame, size: int, name: str) -> DataFrame:
+    """Each leaf of `rows` with the number of parts of about `size` rows that it makes."""
+    return rows.groupBy("leaf").agg(F.ceil(F.count("*") / size).alias(name))
+
+
+def _divided(data: DataFrame, visits: DataFrame, k: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Vectors and visits with crowded leaves divided by trees of their own, until none is crowded or can be divided."""
+    done: list[tuple[DataFrame, DataFrame]] = []
+    while True:
+        crowded = work.write(data.groupBy("leaf").agg(F.count("*").alias("n")).filter(F.col("n") > CROWDED))
+        if crowded.isEmpty():
+            break
+
+        def fitted(own: pd.DataFrame) -> pd.DataFrame:
+            tree = Tree(_vectors(own.sort_values("vec_id")["embedding"]), k)
+            return pd.DataFrame({"leaf": own["leaf"].iloc[:1], "tree": [pickle.dumps(tree) if len(tree.held) > 1 else None]})
+
+        # A hash of the id picks about SAMPLE vectors of each crowded leaf.
+        chosen = data.join(crowded, "leaf").filter(F.pmod(F.xxhash64(F.lit("sample"), "vec_id"), F.col("n")) < SAMPLE).drop("n")
+        trees = work.write(chosen.groupBy("leaf").applyInPandas(fitted, "leaf bigint, tree binary")).filter("tree is not null")
+        if trees.isEmpty():
+            break
+
+        def sent(rows: DataFrame, size: int, step) -> DataFrame:
+            def below(own: pd.DataFrame, tree: pd.DataFrame) -> pd.DataFrame:
+                if not len(own):
+                    return pd.DataFrame(columns=["vec_id", "embedding", "leaf", "above"])
+                return step(own, pickle.loads(tree["tree"].iloc[0])).assign(above=own["leaf"].iloc[0])
+
+            parts = _parts(rows, size, "parts").join(trees, "leaf")
+            salted = rows.join(parts.drop("tree"), "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
+            copies = parts.select(
+                F.col("leaf").alias("divided"), "tree", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part")
+            )
+            lower = salted.groupBy("leaf", "part").cogroup(copies.groupBy("divided", "part")).applyInPandas(below, f"{_PLACED}, above bigint")
+            return lower.select("vec_id", "embedding", F.xxhash64("above", "leaf").alias("leaf"))
+
+        done.append((data.join(trees, "leaf", "left_anti"), visits.join(trees, "leaf", "left_anti")))
+        data, visits = (
+            work.write(sent(data, LEAF_PART, _placed)),
+            work.write(sent(visits, QUERY_PART, lambda own, tree: _visiting(own, tree, k))),
+        )
+    for own, asked in done:
+        data, visits = data.unionByName(own), visits.unionByName(asked)
+    return data, visits
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The `k` nearest vectors found for each query: query_id, rank (from 1), vec_id, score.
 
@@ -107,10 +187,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     null, all zero, of another length than most, or hold null, infinite or NaN take no part. A
     query with fewer than `k` candidates gets them all. Empty tables give none.
 
-    The tree is fitted on at most SAMPLE vectors and all vectors are searched
-    through it; large leaves and many queries of a leaf are split over tasks.
+    Every tree is fitted on about SAMPLE vectors at most and all vectors are
+    searched through them. Of equal vectors only the k + 1 with the smallest ids
+    can be among a query's nearest; the others are settled before the search.
+    A leaf is split over tasks by its own number of vectors and of queries.
     """
     spark = vectors.sparkSession
+    work = Workspace(spark, "neighbours")
     finite = "not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity')) and exists(embedding, x -> x <> 0)"
     clean = lambda df: df.filter("vec_id is not null and embedding is not null").filter(finite).select(
         F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")
@@ -121,41 +204,23 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     if sizes is None:
         return spark.createDataFrame([], result)
     rows, asked = rows.filter(F.size("embedding") == sizes["size"]), asked.filter(F.size("embedding") == sizes["size"])
-    sample = _vectors(rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()["embedding"])
-    tree = Tree(sample)
-    n_visits = _calibrated(tree, sample, k)
-    shared = spark.sparkContext.broadcast(tree)
+    equal = Window.partitionBy("embedding").orderBy("vec_id")
+    rows = work.write(rows.withColumn("copy", F.dense_rank().over(equal)).filter(F.col("copy") <= k + 1).drop("copy"))
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas().drop_duplicates("vec_id")
+    shared = spark.sparkContext.broadcast(Tree(_vectors(sample["embedding"]), k))
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if len(pdf):
-                yield pdf.assign(leaf=shared.value.leaves(_vectors(pdf["embedding"])))
-
-    kind = "vec_id bigint, embedding array<double>, leaf bigint"
-    leaves = rows.mapInPandas(placed, kind)
-    held = {r["leaf"]: r["count"] for r in leaves.groupBy("leaf").count().collect()}  # one row for each leaf of the tree
+        yield from (_placed(pdf, shared.value) for pdf in batches if len(pdf))
 
     def visiting(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for i, v in zip(pdf["vec_id"], pdf["embedding"], strict=True):
-                seen = found = 0
-                for leaf in shared.value.visits(np.asarray(v, np.float64)):
-                    if seen >= n_visits and found > 2 * k:
-                        break
-                    seen += 1
-                    found += held.get(leaf, 0)
-                    if leaf in held:
-                        out.append((i, v, leaf))
-            yield pd.DataFrame(out, columns=["vec_id", "embedding", "leaf"])
-
-    visits = asked.mapInPandas(visiting, kind)
-    asked_parts = -(-asked.count() // QUERY_PART) or 1
-    split = spark.sparkContext.broadcast({leaf: -(-n // LEAF_PART) for leaf, n in held.items()})
-    parts = F.udf(lambda leaf: split.value.get(leaf, 1), "int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    data = leaves.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts("leaf")).cast("int")).withColumn("block", every(F.lit(asked_parts)))
-    visits = visits.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(asked_parts)).cast("int")).withColumn("part", every(parts("leaf")))
+        yield from (_visiting(pdf, shared.value, k) for pdf in batches)
+
+    data, visits = _divided(work.write(rows.mapInPandas(placed, _PLACED)), work.write(asked.mapInPandas(visiting, _PLACED)), k, work)
+    split = _parts(data, LEAF_PART, "parts").join(_parts(visits, QUERY_PART, "blocks"), "leaf")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("vec_id"), n)
+    data = data.join(split, "leaf").withColumn("part", own("parts")).withColumn("block", every("blocks")).drop("parts", "blocks")
+    visits = visits.join(split, "leaf").withColumn("block", own("blocks")).withColumn("part", every("parts")).drop("parts", "blocks")
 
     def search(query: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         out = []
