@@ -239,8 +239,8 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
         .select("coordinate", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     )
     merged = posted.join(postings, "coordinate").distinct().join(signatures.select("node", "sketch").dropDuplicates(["node"]), "node")
-    collisions = _dealt(merged, "coordinate", ["sketch"]).mapInPandas(_collisions(percent), "a bigint, b bigint")
-    families = connected_components(collisions, work)
+    collisions = work.write(_dealt(merged, "coordinate", ["sketch"]).mapInPandas(_collisions(percent), "a bigint, b bigint"))
+    families = work.write(connected_components(collisions, work))
     sizes = families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = families.join(sizes, "root").join(nodes, "node").select(
         "node", F.col("root").alias("family"), "blocks", "one.text_key",
@@ -250,7 +250,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
         members, source["doc_id"].eqNullSafe(members["doc_id"]) & (source["text_key"] == members["text_key"])
     ).select("family", "blocks", "node", "text")
     sets = texts.mapInPandas(_sets(words), "family bigint, blocks bigint, node bigint, minima binary, shingles binary")
-    links = _dealt(sets, "family", ["minima", "shingles"]).mapInPandas(_links(percent), "a bigint, b bigint")
+    links = work.write(_dealt(sets, "family", ["minima", "shingles"]).mapInPandas(_links(percent), "a bigint, b bigint"))
     placed = signed.drop("coordinates", "sketch").join(connected_components(links, work), "node", "left")
     return placed.withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))).drop("node")
 
