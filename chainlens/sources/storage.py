@@ -70,8 +70,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_folders(spark: SparkSession, root: str, schema, column: str, values: set[int]) -> DataFrame:
     """Rows under `root/chain=.../<column>=<value>/` for the given values; other folders aren't listed."""
-    names = ",".join(map(str, sorted(values)))
-    return spark.read.schema(schema).option("basePath", root).parquet(f"{root}/chain=*/{column}={{{names}}}")
+    folders = f"{root}/chain=*/{column}={{{','.join(map(str, sorted(values)))}}}"
+    fs, p = _fs(spark, folders)
+    if not fs.globStatus(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(folders)
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:

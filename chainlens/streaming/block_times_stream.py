@@ -4,7 +4,7 @@ Landed raw files are read as a stream under the declared schema. Each
 micro-batch (`foreachBatch`)
 
 1. appends its narrow block records to the job's landed-blocks table, with the
-   number of the batch, in folders of BUCKET heights;
+   number of the batch, in folders of BUCKET heights (of more, if it spans very many);
 2. reads back only the heights it touched and their neighbours;
 3. lists touched heights that now hold several blocks under `_conflicts` in the output root:
    rows at these heights and right above them are withdrawn;
@@ -19,6 +19,7 @@ leaves out rows that it had already written.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from chainlens.sources import storage
 ROTATE_SECONDS = 60
 # Heights per folder of the landed-blocks table (about 3 hours of consensus blocks).
 BUCKET = 2_000
+# A batch that touches more than FOLDERS such folders, as when a long history is caught up, writes to folders WIDE times as wide.
+FOLDERS, WIDE = 500, 64
 _KEY = ["chain", "block_number"]
 _CONFLICTS = "_conflicts/heights"  # in the output root, where readers of the rows pass it over
 
@@ -48,32 +51,46 @@ def _batch_writer(
     max_rows: int,
     append: Callable[[DataFrame, int], None] | None = None,
     written: Callable[[], DataFrame | None] | None = None,
-) -> Callable[[DataFrame, int], None]:
-    """The work on one batch; `append` stores its rows and `written` reads all stored ones, by default as plain files in `out_root`."""
+) -> Callable[[DataFrame, int], dict[str, int]]:
+    """The work on one batch, which returns the highest height of each chain in it.
+
+    `append` stores its rows and `written` reads all stored ones, by default as plain files in `out_root`.
+    """
     append = append or (lambda rows, _: storage.write_block_times(rows, out_root, max_rows))
     written = written or (lambda: storage.read_all_block_times(spark, out_root) if storage.has_parquet(spark, out_root) else None)
-    bucket = F.floor(F.col("block_number") / F.lit(BUCKET)).cast("bigint")
-    landed_root = f"{state_root}/landed"
+    bucket = lambda heights: F.floor(F.col("block_number") / F.lit(heights)).cast("bigint")
+    landed_roots = {1: f"{state_root}/landed", WIDE: f"{state_root}/landed_wide"}
     may_repeat = True  # only the first batch after a start can be one that ran before
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> dict[str, int]:
         nonlocal may_repeat
         # Kept for the batch only; recomputed from the landed files if an executor is lost.
         new = block_ops.block_records(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
         try:
             touched = new.select(*_KEY).distinct()
             # One row for each BUCKET heights that the batch touches.
-            buckets = _and_next(touched, -1).select("chain", bucket.alias("b")).distinct().collect()
+            buckets = _and_next(touched, -1).groupBy("chain", bucket(BUCKET).alias("b")).agg(F.max("block_number").alias("next")).collect()
             if not buckets:
-                return
-            new.withColumn("height_bucket", bucket).write.mode("append").partitionBy("chain", "height_bucket").parquet(landed_root)
-            landed = storage.read_folders(spark, landed_root, new.schema, "height_bucket", {r.b for r in buckets})
-            near = landed.join(_and_next(touched, -1), _KEY, "left_semi").persist()
+                return {}
+            width = 1 if len(buckets) <= FOLDERS else WIDE
+            # One task, and so one file, for each folder.
+            placed = new.withColumn("height_bucket", bucket(width * BUCKET)).repartition("chain", "height_bucket")
+            placed.write.mode("append").partitionBy("chain", "height_bucket").parquet(landed_roots[width])
+            landed = [
+                storage.read_folders(spark, folder, new.schema, "height_bucket", {r.b // w for r in buckets})
+                for w, folder in landed_roots.items()
+                if storage.path_exists(spark, folder)
+            ]
+            near = reduce(DataFrame.union, landed).join(_and_next(touched, -1), _KEY, "left_semi").persist()
             try:
                 _write_changes(near, touched, batch_id)
             finally:
                 near.unpersist()
             may_repeat = False
+            tips: dict[str, int] = {}
+            for r in buckets:
+                tips[r.chain] = max(r.next - 1, tips.get(r.chain, 0))
+            return tips
         finally:
             new.unpersist()
 
@@ -110,9 +127,8 @@ def stream_block_times(
     """
     state_root = state_root or f"{checkpoint.rstrip('/')}_landed"
     source = spark.readStream.schema(schemas.RAW_BLOCKS).parquet(raw_path)
-    writer = source.writeStream.foreachBatch(_batch_writer(spark, out_root, state_root, max_rows)).option(
-        "checkpointLocation", checkpoint
-    )
+    write = _batch_writer(spark, out_root, state_root, max_rows)
+    writer = source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     trigger = {"availableNow": True} if available_now else {"processingTime": f"{rotate_seconds} seconds"}
     return writer.trigger(**trigger).start()
 

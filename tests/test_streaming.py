@@ -149,3 +149,24 @@ def test_a_repeated_batch_writes_nothing_twice(spark, scratch):
     for _ in range(2):  # the second writer stands for a restart after the batch was written but not yet recorded
         block_times_stream._batch_writer(spark, out, f"{scratch}/state", 100)(raw, 0)
     assert sorted(r["block_number"] for r in read_streamed_block_times(spark, out).collect()) == list(range(2, 10))
+
+
+def test_catching_up_a_long_history_writes_few_files(spark, scratch, monkeypatch):
+    from pathlib import Path
+
+    monkeypatch.setattr(block_times_stream, "BUCKET", 10)
+    monkeypatch.setattr(block_times_stream, "FOLDERS", 4)
+    monkeypatch.setattr(block_times_stream, "WIDE", 5)
+    blocks = chain_rows("consensus", "c", [6 * i for i in range(200)])
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    # A long history, then single new blocks and a late sibling (made up) of height 45.
+    parts = [blocks[:150] + blocks[151:198], [blocks[150], blocks[198]], [dict(blocks[44], hash="0x" + "5" * 64)], [blocks[199]]]
+    files = []
+    for i, part in enumerate(parts):
+        _land(spark, part, landing, f"f{i}")
+        block_times_stream.stream_block_times(spark, f"{landing}/*", out, ck, available_now=True).awaitTermination()
+        files.append(len(list(Path(f"{ck}_landed").rglob("*.parquet"))))
+    # One file for each folder: four of 50 heights, then two, one and one of 10 heights.
+    assert files == [4, 6, 7, 8]
+    got = sorted(r["block_number"] for r in read_streamed_block_times(spark, out).collect())
+    assert got == [n for n in range(2, 201) if n not in (45, 46)]
