@@ -129,8 +129,7 @@ def stream_compacted_block_times(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write(batch, batch_id)
-        for chain, height in batch.groupBy("chain").agg(F.max("block_number")).collect():  # one row per chain
+        for chain, height in write(batch, batch_id).items():
             compaction.tips[chain] = max(height, compaction.tips.get(chain, height))
         if (batch_id + 1) % every == 0:
             compaction.run(batch_id)

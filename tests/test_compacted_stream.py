@@ -83,3 +83,12 @@ def test_small_files_go_and_parts_stay_few(spark, scratch):
     assert sum(n for _, n in state["parts"]) == 935 and len(state["parts"]) <= 4
     assert len(storage.file_names(spark, f"{out}/tail")) <= 3
     assert len(storage.file_names(spark, f"{out}/settled")) <= len(state["parts"]) + 3
+
+
+def test_a_batch_lands_in_one_file_for_each_folder(spark, scratch, monkeypatch):
+    monkeypatch.setattr(block_times_stream, "BUCKET", 100)
+    _land(spark, chain_rows("consensus", "c", [6 * i for i in range(399)]), f"{scratch}/landing/f0")
+    stream_compacted_block_times(spark, f"{scratch}/landing/*", f"{scratch}/out", f"{scratch}/ck", every=1, available_now=True).awaitTermination()
+    folders = [f"{scratch}/ck_landed/landed/chain=consensus/height_bucket={b}" for b in range(4)]
+    assert [len(storage.file_names(spark, f)) for f in folders] == [1, 1, 1, 1]
+    assert read_compacted_block_times(spark, f"{scratch}/out").count() == 398
