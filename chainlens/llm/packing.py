@@ -1,14 +1,13 @@
 """Packing of tokenised documents into sequences of a fixed length.
 
 Best fit places the longest pieces first, each into the fullest sequence with
-room. Local search then empties sequences: it takes documents from the emptiest
-one and moves them, or exchanges one for one or two for one with other
-sequences that have room, always so that the sum of squared fills grows.
+room. Unless that is provably the least, local search then empties sequences: from
+the emptiest on, it moves one or two documents, or exchanges them for one, with any
+other sequence that has room, always so that the sum of squared fills grows.
 """
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
@@ -24,8 +23,8 @@ from chainlens.llm.tokens import shared_encoder
 
 # Pieces that one task packs together, as they follow each other in the input; only the last sequences of each such group can stay underfull.
 GROUP = 1 << 16
-# Each step of the local search tries the emptiest bins in turn, with the fullest that have room.
-DONORS, PARTNERS = 8, 100
+# Pieces that the local search looks at together; it takes the best exchange of the first block that has any, and gives up after all blocks.
+BLOCK = 1 << 11
 
 
 def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
@@ -50,55 +49,82 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchange(donor: list[int], other: list[int], room: int, sizes: list[int]) -> tuple[int, list[int], list[int]]:
-    """The most that can move from `donor` into the `room` of `other`: (gain, items to give, items to take)."""
-    give = [[i] for i in donor]
-    give += [[i, j] for k, i in enumerate(donor) for j in donor[:k]]
-    amount = np.array([sum(sizes[i] for i in g) for g in give])
-    back = sorted(other, key=lambda i: sizes[i])
-    take = np.array([0] + [sizes[i] for i in back])
-    at = np.searchsorted(take, amount - room)
-    ok = at < len(take)
-    gain = np.where(ok, amount - take[np.minimum(at, len(take) - 1)], 0)
-    best = int(np.argmax(gain))
-    if not gain[best]:
-        return 0, [], []
-    return int(gain[best]), give[best], [back[at[best] - 1]] if at[best] else []
+def fewest_bins(sizes: list[int], capacity: int) -> int:
+    """A number of bins that no packing can go below.
+
+    Items over half the capacity need a bin each. For every least size, the smaller
+    items from there on must fit beside those that leave room for them, or need more bins.
+    """
+    half, count = capacity // 2, np.bincount(sizes, minlength=capacity + 1)
+    upto, total = np.cumsum(count), np.cumsum(count * np.arange(capacity + 1))
+    least = np.arange(half + 1)
+    room = (upto[capacity - least] - upto[half]) * capacity - (total[capacity - least] - total[half])
+    small = total[half] - np.concatenate([[0], total[:half]])
+    return int(upto[-1] - upto[half] + max(0, np.max(-((room - small) // capacity))))
+
+
+def _amounts(sizes: np.ndarray, capacity: int) -> np.ndarray:
+    """For each number up to twice the capacity, the largest size of one or two of the items that is not above it."""
+    size, count = np.unique(sizes, return_counts=True)
+    pairs = size[:, None] + np.where(np.eye(len(size), dtype=bool) & (count < 2), 0, size)
+    reach = np.zeros(2 * capacity + 1, np.int64)
+    reach[size] = size
+    reach[pairs] = pairs
+    return np.maximum.accumulate(reach)
+
+
+def _chosen(items: list[int], amount: int, sizes: list[int]) -> list[int]:
+    """One or two of the items that add up to `amount`."""
+    seen: dict[int, int] = {}
+    for i in items:
+        if sizes[i] == amount:
+            return [i]
+        if (j := seen.get(amount - sizes[i])) is not None:
+            return [i, j]
+        seen[sizes[i]] = i
+    raise ValueError(f"no items of size {amount}")
 
 
 def improve(bins: list[list[int]], sizes: list[int], capacity: int) -> list[list[int]]:
-    """Empties bins by local search until no exchange helps or no fewer bins are possible."""
-    bins = [list(b) for b in bins]
-    fewest = math.ceil(sum(sizes) / capacity)
-    fill = [sum(sizes[i] for i in b) for b in bins]
-    under = {b for b in range(len(bins)) if fill[b] < capacity}
+    """Empties bins by local search until no exchange between any two bins helps or no fewer bins are possible."""
+    bins, size, fewest = [list(b) for b in bins], np.array(sizes, np.int64), fewest_bins(sizes, capacity)
     used = len(bins)
-    while used > fewest and len(under) > 1:
-        by_fill = sorted(under, key=fill.__getitem__)
-        best = (0, -1, -1, [], [])
-        for donor in by_fill[:DONORS]:
-            for b in by_fill[: -PARTNERS - 1 : -1]:
-                if fill[b] < fill[donor] or b == donor:
-                    continue
-                gain, give, take = _exchange(bins[donor], bins[b], capacity - fill[b], sizes)
-                if gain > best[0]:
-                    best = (gain, donor, b, give, take)
-                if gain and gain == capacity - fill[b]:
+    if used <= fewest:
+        return bins
+    fill = np.array([sum(sizes[i] for i in b) for b in bins])
+    bin_of = np.empty(len(sizes), np.int64)
+    for b, items in enumerate(bins):
+        bin_of[items] = b
+    at, helped = 0, True
+    while helped and used > fewest:
+        helped, hopeless = False, set()
+        for donor in np.argsort(fill, kind="stable"):
+            while 0 < fill[donor] < capacity and used > fewest:
+                like = tuple(sorted(sizes[i] for i in bins[donor]))
+                if like in hopeless:
+                    break
+                reach = _amounts(size[bins[donor]], capacity)
+                for start in (*range(at, len(size), BLOCK), *range(0, at, BLOCK)):
+                    back, owner = size[start : start + BLOCK], bin_of[start : start + BLOCK]
+                    room = capacity - fill[owner]
+                    gain = np.maximum(reach[room], reach[room + back] - back)
+                    gain[(fill[owner] < fill[donor]) | (owner == donor)] = 0
+                    best = int(np.argmax(gain))
+                    if gain[best] > 0:
+                        break
+                else:
+                    hopeless.add(like)
                     break
-            if best[0]:
-                break
-        gain, donor, b, give, take = best
-        if not gain:
-            break
-        bins[donor] = [i for i in bins[donor] if i not in give] + take
-        bins[b] = [i for i in bins[b] if i not in take] + give
-        fill[donor] -= gain
-        fill[b] += gain
-        if fill[b] == capacity:
-            under.discard(b)
-        if not bins[donor]:
-            under.discard(donor)
-            used -= 1
+                at, other, most = start, int(owner[best]), int(gain[best])
+                take = [] if reach[room[best]] == most else [start + best]
+                give = _chosen(bins[donor], most + sum(sizes[i] for i in take), sizes)
+                bins[donor] = [i for i in bins[donor] if i not in give] + take
+                bins[other] = [i for i in bins[other] if i not in take] + give
+                bin_of[give], bin_of[take] = other, donor
+                fill[donor] -= most
+                fill[other] += most
+                used -= not bins[donor]
+                helped, hopeless = True, set()
     return [b for b in bins if b]
 
 

@@ -210,6 +210,17 @@ def test_local_search_empties_bins():
     assert packing.improve([[0], [1]], [6, 6], 10) == [[0], [1]]
 
 
+def test_local_search_tries_every_bin():
+    # No two or three of these sizes fill a bin, so best fit leaves room in nearly every one.
+    rng = np.random.default_rng(5)
+    sizes = rng.integers(900, 1900, 2000).tolist()
+    start = packing.best_fit(sizes, 4096)
+    bins = packing.improve(start, sizes, 4096)
+    assert sorted(i for b in bins for i in b) == list(range(2000)) and max(sum(sizes[i] for i in b) for b in bins) <= 4096
+    assert packing.fewest_bins(sizes, 4096) <= len(bins) <= 0.98 * len(start)
+    assert packing.fewest_bins([6, 6, 7, 5, 5, 3], 10) == 4
+
+
 def test_token_files_round_trip(spark, table):
     rows = [*odd_rows(), (-5, "first  !"), (31, "a\n b <|x|> !!")]
     folder = new_run_dir(spark, "test-token-files")
