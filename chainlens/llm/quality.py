@@ -11,19 +11,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.llm import arrays
+from chainlens.llm.tables import Workspace
 
 BUCKETS = 1 << 16
-# Labelled documents that are used at most, of each label: good ones make the trusted model, both set the threshold.
-LABELLED = 20_000
 SMOOTHING = 0.5
 # A score is the sum of ratios over this many words more than the text has, so short texts need strong evidence.
 EXTRA_WORDS = 20
 # How much worse it is to reject a good document than to keep a bad one, when the threshold is set.
 CARE = 20
+# Scores this close are counted together first when the threshold is sought; there are at most some ten thousand such bins.
+SCORE_BIN = 0.001
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -39,21 +40,22 @@ def _buckets(flat: arrays.Flat) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return word, text, both.astype(np.int64), np.concatenate([text, text[:-1][text[:-1] == text[1:]]]) if len(word) else text
 
 
-def _counts(trusted):
-    """A task's counts by bucket: over all its texts and over the trusted ones."""
+def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A task's counts by bucket: over all its texts and over the trusted ones, those of quality 1."""
+    total, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    for pdf in batches:
+        texts, known = arrays.as_bytes(pdf["text"]), pdf["quality"].eq(1).to_numpy(bool)
+        for a, b in arrays.slices([len(t) for t in texts]):
+            _, _, bucket, text = _buckets(arrays.Flat(texts[a:b]))
+            total += np.bincount(bucket, minlength=BUCKETS)
+            good += np.bincount(bucket[known[a:b][text]], minlength=BUCKETS)
+    seen = np.flatnonzero(total)
+    yield pd.DataFrame({"bucket": seen, "total": total[seen], "good": good[seen]})
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-        for pdf in batches:
-            texts, known = arrays.as_bytes(pdf["text"]), pdf["doc_id"].isin(trusted.value).to_numpy()
-            for a, b in arrays.slices([len(t) for t in texts]):
-                _, _, bucket, text = _buckets(arrays.Flat(texts[a:b]))
-                total += np.bincount(bucket, minlength=BUCKETS)
-                good += np.bincount(bucket[known[a:b][text]], minlength=BUCKETS)
-        seen = np.flatnonzero(total)
-        yield pd.DataFrame({"bucket": seen, "total": total[seen], "good": good[seen]})
 
-    return rows
+def _scores(bucket: np.ndarray, text: np.ndarray, ratio: np.ndarray, n_texts: int) -> np.ndarray:
+    """The mean log-likelihood ratio of each text."""
+    return np.bincount(text, ratio[bucket], minlength=n_texts) / (np.bincount(text, minlength=n_texts) + EXTRA_WORDS)
 
 
 def _repeated_words(word: np.ndarray, text: np.ndarray, n_texts: int, width: int = 5) -> np.ndarray:
@@ -79,7 +81,6 @@ def measure(texts: list[str | None], ratio: np.ndarray) -> pd.DataFrame:
     for a, b in arrays.slices([len(t) for t in encoded]):
         flat = arrays.Flat(encoded[a:b])
         word, text, bucket, of = _buckets(flat)
-        weight = np.bincount(of, minlength=b - a)
         sums = lambda mask: np.add.reduceat(mask.astype(np.int64), flat.starts)
         out.append(
             pd.DataFrame(
@@ -89,7 +90,7 @@ def measure(texts: list[str | None], ratio: np.ndarray) -> pd.DataFrame:
                     "n_symbols": sums(_SYMBOL[flat.bytes]),
                     "n_dup_lines": [_repeated_lines(t) for t in texts[a:b]],
                     "n_repeat_words": _repeated_words(word, text, b - a),
-                    "score": np.bincount(of, ratio[bucket], minlength=b - a) / (weight + EXTRA_WORDS),
+                    "score": _scores(bucket, of, ratio, b - a),
                 }
             )
         )
@@ -101,18 +102,29 @@ def _repeated_lines(text: str | None) -> int:
     return len(lines) - len(set(lines))
 
 
-def best_threshold(good: np.ndarray, bad: np.ndarray) -> float:
+def best_threshold(examples: DataFrame) -> float:
     """The score with the smallest weighted error rates when lower scores are rejected.
 
-    Rejected good examples weigh CARE times as much as kept bad ones; without examples of both nothing is rejected.
+    `examples` has score and quality (1 good, 0 bad). Rejected good examples weigh CARE
+    times as much as kept bad ones; without examples of both nothing is rejected.
     """
-    if not len(good) or not len(bad):
+    cuts = examples.groupBy("score").agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"))
+    cuts = cuts.withColumn("bin", F.floor(F.col("score") / SCORE_BIN))
+    n_good, n_bad = cuts.agg(F.sum("good"), F.sum("bad")).first()
+    if not n_good or not n_bad:
         return float("-inf")
-    good, bad = np.sort(good), np.sort(bad)
-    cuts = np.unique(np.concatenate([good, bad]))
-    wrong = CARE * np.searchsorted(good, cuts) / len(good) + 1 - np.searchsorted(bad, cuts) / len(bad)
-    best = int(np.argmin(wrong))
-    return float((cuts[best] + cuts[best - 1]) / 2) if best else float(cuts[0])
+    # Running sums over the few bins, then inside each bin.
+    bins = cuts.groupBy("bin").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"), F.max("score").alias("top"))
+    earlier = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    before = bins.select("bin", *[F.sum(c).over(earlier).alias(f"{c}_before") for c in ("good", "bad")], F.max("top").over(earlier).alias("top_before"))
+    lower = Window.partitionBy("bin").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    below = lambda c: F.coalesce(F.sum(c).over(lower), F.lit(0)) + F.coalesce(f"{c}_before", F.lit(0))
+    best = (
+        cuts.join(before, "bin")
+        .select("score", F.coalesce(F.max("score").over(lower), "top_before").alias("previous"), (CARE * below("good") / n_good + 1 - below("bad") / n_bad).alias("wrong"))
+        .orderBy("wrong", "score").first()
+    )
+    return best.score if best.previous is None else (best.score + best.previous) / 2
 
 
 def quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -123,43 +135,38 @@ def quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     fails the base rules with fewer than 10 words, or if over 20 % of its words
     lie in repeated five-word windows; kept says that it passed them and that its
     score reaches the threshold. The score compares counts over all of `docs`
-    with those of the trusted documents, at most LABELLED of them; the threshold
+    with those of all trusted documents; the threshold
     is the one that best parts good and bad labelled documents, with care for the good ones. Without labels of
     both kinds only the base rules reject. Columns of these names are replaced.
     An empty table gives none.
     """
     spark = docs.sparkSession
     graded = labels.filter("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sample = {
-        q: np.array([r[0] for r in graded.filter(F.col("quality") == q).orderBy(F.xxhash64("doc_id")).limit(LABELLED).select("doc_id").collect()], np.int64)
-        for q in (0, 1)
-    }
-    trusted = spark.sparkContext.broadcast(sample[1])
+    texts = docs.select("doc_id", "text")
     counts = (
-        docs.select("doc_id", "text").mapInPandas(_counts(trusted), "bucket int, total bigint, good bigint")
+        texts.join(graded, "doc_id", "left").select("text", "quality").mapInPandas(_counts, "bucket int, total bigint, good bigint")
         .groupBy("bucket").agg(F.sum("total"), F.sum("good")).collect()  # at most BUCKETS rows
     )
-    table = np.zeros((3, BUCKETS))
+    table = np.zeros((2, BUCKETS))
     for i, total, good in counts:
-        table[:2, i] = total, good
-    share = (table[:2] + SMOOTHING) / (table[:2].sum(axis=1, keepdims=True) + SMOOTHING * BUCKETS)
+        table[:, i] = total, good
+    share = (table + SMOOTHING) / (table.sum(axis=1, keepdims=True) + SMOOTHING * BUCKETS)
     ratio = spark.sparkContext.broadcast(np.log(share[1] / share[0]))
 
     @F.pandas_udf("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, score double")
     def measured(text: pd.Series) -> pd.DataFrame:
         return measure(list(text), ratio.value)
 
-    both = spark.sparkContext.broadcast(np.concatenate([sample[0], sample[1]]))
-
     def scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            pdf = pdf[pdf["doc_id"].isin(both.value)]
-            yield pd.DataFrame({"doc_id": pdf["doc_id"], "score": measure(list(pdf["text"]), ratio.value)["score"].to_numpy(float)})
-
-    known = docs.select("doc_id", "text").mapInPandas(scores, "doc_id bigint, score double").groupBy("doc_id").agg(F.min("score")).toPandas()
-    known.columns = ["doc_id", "score"]
-    good, bad = (known["score"][known["doc_id"].isin(sample[q])].to_numpy(float) for q in (1, 0))
-    threshold = best_threshold(good, bad)
+            encoded = arrays.as_bytes(pdf["text"])
+            for a, b in arrays.slices([len(t) for t in encoded]):
+                _, _, bucket, of = _buckets(arrays.Flat(encoded[a:b]))
+                yield pd.DataFrame({"doc_id": pdf["doc_id"].iloc[a:b], "score": _scores(bucket, of, ratio.value, b - a)})
+
+    # Scores meet the labels, not texts: these rows are narrow.
+    known = texts.filter("doc_id is not null").mapInPandas(scores, "doc_id bigint, score double").groupBy("doc_id").agg(F.min("score").alias("score"))
+    threshold = best_threshold(Workspace(spark, "quality").write(known.join(graded, "doc_id").select("score", "quality")))
     new = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "base_failed", "kept")
     failed = (F.col("m.n_words") < 10) | (100 * F.col("m.n_repeat_words") > 20 * F.col("m.n_words"))
     rows = docs.select(F.struct(*[c for c in docs.columns if c not in new]).alias("row"), measured("text").alias("m"))

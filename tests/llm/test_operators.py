@@ -12,7 +12,9 @@ import zlib
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from chainlens.llm import (
     arrays,
@@ -273,6 +275,29 @@ def test_quality_counts_and_verdicts(table):
     assert all(r.kept != (r.n_words < 10) for r in got if r.doc_id in (200, 201, 203, 5))
 
 
+def test_every_labelled_document_is_trusted(spark):
+    # Made-up texts: 4,000 of 24,000 good documents, the last by the hash of their ids, have words of their own.
+    ids = [r.id for r in spark.range(24_000).orderBy(F.xxhash64("id")).collect()]
+    words = ["".join(c) for c in zip("abcdefghijkl", "mnopqrstuvwx", strict=True)]
+    text = lambda prefix: " ".join(prefix + w for w in words)
+    rows = [(i, text("x" if n < 20_000 else "y")) for n, i in enumerate(ids)] + [(30_000 + i, text("z")) for i in range(100)]
+    docs = spark.createDataFrame(pd.DataFrame(rows, columns=["doc_id", "text"]))
+    labels = docs.select("doc_id", F.when(F.col("doc_id") < 30_000, 1).otherwise(0).alias("quality"))
+    kept = quality.quality_rules(docs, labels).groupBy(F.substring("text", 1, 1)).agg(F.count_if("kept")).collect()
+    assert dict(kept) == {"x": 20_000, "y": 4_000, "z": 0}
+
+
+def test_quality_threshold_has_the_least_weighted_error(spark):
+    rng = np.random.default_rng(4)
+    good, bad = np.round(rng.normal(0.01, 0.01, 300), 4), np.round(rng.normal(-0.01, 0.01, 200), 4)
+    examples = pd.DataFrame({"score": [*good, *bad], "quality": [1] * 300 + [0] * 200})
+    cuts = np.unique(examples.score)
+    wrong = [quality.CARE * (good < c).mean() + (bad >= c).mean() for c in cuts]
+    best = int(np.argmin(np.round(wrong, 9)))
+    assert quality.best_threshold(spark.createDataFrame(examples)) == pytest.approx((cuts[best] + cuts[best - 1]) / 2)
+    assert quality.best_threshold(spark.createDataFrame(examples[:300])) == float("-inf")
+
+
 @pytest.mark.parametrize("crowded", [20_000, 400])
 def test_neighbours_recall_and_odd_vectors(spark, monkeypatch, crowded):
     monkeypatch.setattr(neighbours, "CROWDED", crowded)
