@@ -7,7 +7,9 @@ the mean log-likelihood ratio of its words; a text below the threshold is reject
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -40,19 +42,51 @@ def _buckets(flat: arrays.Flat) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return word, text, both.astype(np.int64), np.concatenate([text, text[:-1][text[:-1] == text[1:]]]) if len(word) else text
 
 
+def _packed_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each text's buckets in rising order, as compressed steps from one to the next: about half as large as the compressed text."""
+    for pdf in batches:
+        texts = arrays.as_bytes(pdf["text"])
+        for a, b in arrays.slices([len(t) for t in texts]):
+            _, _, bucket, text = _buckets(arrays.Flat(texts[a:b]))
+            placed = np.sort(text * BUCKETS + bucket)
+            cuts = np.searchsorted(placed, np.arange(b - a + 1) * BUCKETS)
+            placed = (placed % BUCKETS).astype(np.uint16)
+            steps = [np.diff(placed[i:j], prepend=np.uint16(0)) for i, j in pairwise(cuts)]
+            yield pd.DataFrame({"doc_id": pdf["doc_id"].iloc[a:b], "buckets": [zlib.compress(s.tobytes(), 1) for s in steps]})
+
+
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A task's counts by bucket: over all its texts and over the trusted ones, those of quality 1."""
     total, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
     for pdf in batches:
-        texts, known = arrays.as_bytes(pdf["text"]), pdf["quality"].eq(1).to_numpy(bool)
-        for a, b in arrays.slices([len(t) for t in texts]):
-            _, _, bucket, text = _buckets(arrays.Flat(texts[a:b]))
-            total += np.bincount(bucket, minlength=BUCKETS)
-            good += np.bincount(bucket[known[a:b][text]], minlength=BUCKETS)
+        packed, known = pdf["buckets"].to_numpy(), pdf["quality"].eq(1).to_numpy(bool)
+        for a, b in arrays.slices([len(p) for p in packed]):
+            each = [np.cumsum(np.frombuffer(zlib.decompress(p), np.uint16), dtype=np.uint16) for p in packed[a:b]]
+            total += np.bincount(np.concatenate(each), minlength=BUCKETS)
+            trusted = [e for e, k in zip(each, known[a:b], strict=True) if k]
+            if trusted:
+                good += np.bincount(np.concatenate(trusted), minlength=BUCKETS)
     seen = np.flatnonzero(total)
     yield pd.DataFrame({"bucket": seen, "total": total[seen], "good": good[seen]})
 
 
+def bucket_counts(texts: DataFrame, graded: DataFrame) -> DataFrame:
+    """bucket, total and good: how often each bucket occurs in all texts and in those of quality 1, in parts to be added up.
+
+    Texts stay where they are read; only their packed buckets meet the labels.
+    """
+    packed = texts.filter("doc_id is not null").mapInPandas(_packed_buckets, "doc_id bigint, buckets binary")
+    # Merged at every size, so disk use grows in step with the texts and does not jump once the labels are too many to broadcast.
+    labelled = packed.join(graded.hint("merge"), "doc_id", "left").select("buckets", "quality")
+
+    def unlabelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _counts(pdf.assign(quality=np.nan) for pdf in _packed_buckets(batches))
+
+    # Documents without an id have no label; in the join they would all meet in one task.
+    parts = "bucket int, total bigint, good bigint"
+    return labelled.mapInPandas(_counts, parts).union(texts.filter("doc_id is null").mapInPandas(unlabelled, parts))
+
+
 def _scores(bucket: np.ndarray, text: np.ndarray, ratio: np.ndarray, n_texts: int) -> np.ndarray:
     """The mean log-likelihood ratio of each text."""
     return np.bincount(text, ratio[bucket], minlength=n_texts) / (np.bincount(text, minlength=n_texts) + EXTRA_WORDS)
@@ -143,10 +177,7 @@ def quality_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     graded = labels.filter("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     texts = docs.select("doc_id", "text")
-    counts = (
-        texts.join(graded, "doc_id", "left").select("text", "quality").mapInPandas(_counts, "bucket int, total bigint, good bigint")
-        .groupBy("bucket").agg(F.sum("total"), F.sum("good")).collect()  # at most BUCKETS rows
-    )
+    counts = bucket_counts(texts, graded).groupBy("bucket").agg(F.sum("total"), F.sum("good")).collect()  # at most BUCKETS rows
     table = np.zeros((2, BUCKETS))
     for i, total, good in counts:
         table[:, i] = total, good

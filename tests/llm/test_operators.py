@@ -287,6 +287,27 @@ def test_every_labelled_document_is_trusted(spark):
     assert dict(kept) == {"x": 20_000, "y": 4_000, "z": 0}
 
 
+def test_trusted_words_are_counted_without_shuffling_texts(spark, table):
+    # Made-up texts, some without an id or words, one id twice; labels are few enough to be broadcast.
+    rows = [(i, prose(i, 50)) for i in range(30)] + [(None, prose(40, 50)), (3, prose(41, 5)), (50, None), (51, " "), (52, prose(42, 70_000))]
+    graded = table([*[(i, int(i < 10)) for i in range(20)], (52, 1)], "doc_id bigint, quality int")
+    counts = quality.bucket_counts(table(rows), graded)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan
+    for line, below in pairwise(plan.splitlines()):
+        assert "Exchange" not in line or "MapInPandas" in below or "text#" not in below
+    want = np.zeros((2, quality.BUCKETS), np.int64)
+    for doc, text in rows:
+        bucket = quality._buckets(arrays.Flat(arrays.as_bytes([text])))[2]
+        np.add.at(want[0], bucket, 1)
+        if doc is not None and (doc < 10 or doc == 52):
+            np.add.at(want[1], bucket, 1)
+    got = np.zeros_like(want)
+    for r in counts.collect():
+        got[:, r.bucket] += r.total, r.good
+    assert (got == want).all()
+
+
 def test_quality_threshold_has_the_least_weighted_error(spark):
     rng = np.random.default_rng(4)
     good, bad = np.round(rng.normal(0.01, 0.01, 300), 4), np.round(rng.normal(-0.01, 0.01, 200), 4)
