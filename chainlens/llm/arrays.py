@@ -39,11 +39,11 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def slices(sizes: list[int]) -> Iterator[tuple[int, int]]:
-    """Index ranges of consecutive texts of about SLICE_BYTES together; a longer text stands alone."""
+def slices(sizes: list[int], most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Index ranges of consecutive texts of about `most` bytes together; a longer text stands alone."""
     start = total = 0
     for i, n in enumerate(sizes):
-        if i > start and total + n > SLICE_BYTES:
+        if i > start and total + n > most:
             yield start, i
             start, total = i, 0
         total += n
