@@ -42,19 +42,20 @@ def _seen(min_chars: int):
     """Packed parts of a task's two filters; parts without bits are left out."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        once, twice = np.zeros(FILTER_BITS, bool), np.zeros(FILTER_BITS, bool)
+        once, twice = np.zeros(FILTER_BITS // 8, np.uint8), np.zeros(FILTER_BITS // 8, np.uint8)
         for pdf in batches:
             keys = [k for t in pdf["text"] for k in set(line_keys(t, min_chars)) if k]
             if not keys:
                 continue
             places, count = np.unique(_bits(keys), return_counts=True)
-            twice[places[once[places] | (count > 1)]] = True
-            once[places] = True
-        for part in range(FILTER_BITS // _PART_BITS):
-            a = once[part * _PART_BITS : (part + 1) * _PART_BITS]
+            at, first = np.unique(places >> 3, return_index=True)
+            bit = np.uint8(128) >> (places & 7).astype(np.uint8)
+            new, repeated = (np.bitwise_or.reduceat(x, first) for x in (bit, np.where(count > 1, bit, np.uint8(0))))
+            twice[at] |= (once[at] & new) | repeated
+            once[at] |= new
+        for part, (a, b) in enumerate(zip(once.reshape(-1, _PART_BITS // 8), twice.reshape(-1, _PART_BITS // 8), strict=True)):
             if a.any():
-                b = twice[part * _PART_BITS : (part + 1) * _PART_BITS]
-                yield pd.DataFrame({"part": [part], "once": [np.packbits(a).tobytes()], "twice": [np.packbits(b).tobytes()]})
+                yield pd.DataFrame({"part": [part], "once": [a.tobytes()], "twice": [b.tobytes()]})
 
     return rows
 

@@ -14,6 +14,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ from chainlens.llm.tokens import shared_encoder
 GROUP = 1 << 16
 # Pieces that the local search looks at together; it takes the best exchange of the first block that has any, and gives up after all blocks.
 BLOCK = 1 << 11
+_PIECE = pa.schema(
+    [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
+    + [("file", pa.string()), ("part", pa.int32()), ("at", pa.int64())]
+)
 
 
 def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
@@ -129,20 +134,20 @@ def improve(bins: list[list[int]], sizes: list[int], capacity: int) -> list[list
 
 
 def _pieces(tokenizer: str, capacity: int, end_id: int):
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = shared_encoder(tokenizer, "<u4", False), np.array([end_id], "<u4").tobytes()
         count = 0
-        for pdf in batches:
+        for batch in batches:
             out = []
-            encoded = encoder.encode(pdf["text"].tolist())
-            for doc, file, part_id, ids in zip(pdf["doc_id"].array, pdf["file"], pdf["part"], encoded, strict=True):
+            others = [batch.column(c).to_pylist() for c in ("doc_id", "file", "part")]
+            for doc, file, part_id, ids in zip(*others, encoder.encode_column(batch.column("text")), strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     out.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), file, part_id, count))
                     count += 1
-            made = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", "file", "part", "at"])
-            yield made.assign(doc_id=made["doc_id"].astype("Int64"))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), _PIECE.types, strict=True)], schema=_PIECE)
 
     return rows
 
@@ -208,7 +213,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     pieces = work.write(
         docs.select(
             F.col("doc_id").cast("bigint").alias("doc_id"), "text", _file_name(docs).alias("file"), F.spark_partition_id().alias("part")
-        ).mapInPandas(
+        ).mapInArrow(
             _pieces(tokenizer, capacity, end_id),
             "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, file string, part int, at bigint",
         )

@@ -11,17 +11,19 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from chainlens.llm.arrays import IS_SPACE, Flat, as_bytes, ramp, slices
 
-# Bytes that a worker's remembered units may take before it starts afresh, and what each takes besides its text and ids.
-REMEMBERED = 1 << 27
+# Bytes that a worker's remembered units may take, and what each takes besides its text and ids.
+REMEMBERED = 3 << 25
 _ENTRY = 130
-# Texts looked at together: the longer, the more of their words are the same.
-_SLICE = 1 << 22
+# Bytes of the texts looked at together: the more, the more of their words are the same, but the more memory their arrays take.
+_SLICE = 1 << 20
 # Words of letters alone, up to Latin-1, after a space.
 _WORD = re.compile(rb" (?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
 _OTHER, _SIGN, _SPACE, _END = range(4)
@@ -46,7 +48,9 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._dtype, self._spaces = np.dtype(dtype), spaces
+        # Units met lately, and those met before them, which go unless they are met again.
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         self._size = 0
         letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
         normalizer = self._tokenizer.normalizer
@@ -71,13 +75,14 @@ class Encoder:
 
     def _ids(self, units: list[bytes]) -> list[bytes]:
         """Ids of different units; those met for the first time are remembered."""
-        if self._size > REMEMBERED:
-            self._known.clear()
-            self._size = 0
-        known = self._known
+        if self._size > REMEMBERED // 2:
+            self._older, self._known, self._size = self._known, {}, 0
+        known, older = self._known, self._older
         new = [u for u in units if u not in known]
-        words = [u for u in new if _WORD.fullmatch(u)]
-        found = dict(zip(words, self._encode_words(words), strict=True)) if words else {}
+        found = {u: older[u] for u in new if u in older}
+        words = [u for u in new if u not in found and _WORD.fullmatch(u)]
+        if words:
+            found.update(zip(words, self._encode_words(words), strict=True))
         others = [u for u in new if u not in found]
         found.update(zip(others, self._encode(others), strict=True))
         known.update(found)
@@ -143,6 +148,11 @@ class Encoder:
             out += self._encode_some(as_bytes(texts[a:b]))
         return out
 
+    def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each whole text of an Arrow column, of which only a few texts and their ids are taken out at a time."""
+        for a, b in slices(pc.binary_length(texts).fill_null(0).to_pylist(), _SLICE):
+            yield from self._encode_some(as_bytes(texts[a:b].to_pylist()))
+
 
 def _places(data: bytes, part: bytes):
     """Every place where `part` begins in `data`."""

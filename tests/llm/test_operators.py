@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import re
 import time
+import tracemalloc
 import zlib
 from itertools import pairwise
 
@@ -148,6 +149,25 @@ def test_shared_lines_match_brute_force(table):
     assert sum(e[3] for e in expected) >= 5
 
 
+def test_line_filters_take_a_bit_for_each_place():
+    lines = [f"line {i} of a text that is long enough to count" for i in range(2_000)]
+    batches = [pd.DataFrame({"text": lines[:1_500]}), pd.DataFrame({"text": lines[1_000:]})]
+    tracemalloc.start()
+    try:
+        parts = pd.concat(line_dedup._seen(40)(iter(batches)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    once, twice = np.zeros(line_dedup.FILTER_BITS, bool), np.zeros(line_dedup.FILTER_BITS, bool)
+    for part, a, b in parts.itertuples(index=False):
+        at = slice(part * line_dedup._PART_BITS, (part + 1) * line_dedup._PART_BITS)
+        once[at], twice[at] = np.unpackbits(np.frombuffer(a, np.uint8)), np.unpackbits(np.frombuffer(b, np.uint8))
+    count = np.zeros(line_dedup.FILTER_BITS, np.int64)
+    np.add.at(count, line_dedup._bits([k for pdf in batches for t in pdf["text"] for k in line_dedup.line_keys(t, 40)]).ravel(), 1)
+    assert (once == (count > 0)).all() and (twice == (count > 1)).all()
+    assert peak < 50_000_000
+
+
 def test_repeated_passages_match_brute_force(table):
     rows = [r for r in odd_rows() if r[0] != 20] + [(20, prose(1, 120)), (3000, "ab" * 300)]
     seen, expected = {}, []

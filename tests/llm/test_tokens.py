@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -54,3 +56,29 @@ def test_known_words_need_no_tokenizer(name, dtype, spaces, again):
     before = counting.seen
     encoder.encode([again])
     assert before and counting.seen == before
+
+
+def test_words_met_again_stay_known_while_others_pass(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 50_000)
+    encoder = tokens.Encoder(tokenizer_file(KINDS[0][0]), *KINDS[0][1:])
+    encoder._tokenizer = counting = _Counting(encoder._tokenizer)
+    for i in range(200):
+        encoder.encode([" river stone bridge"])
+        encoder.encode([" ".join(f"n{i}x{j}" for j in range(20))])
+        before = counting.seen
+        encoder.encode([" river stone bridge"])
+        assert counting.seen == before
+    assert len(encoder._known) + len(encoder._older) < 500
+
+
+def test_memory_does_not_grow_with_the_column():
+    encoder = tokens.Encoder(tokenizer_file(KINDS[0][0]), *KINDS[0][1:])
+    column = pa.array(["river stone bridge, " * 500] * 3_000)
+    tracemalloc.start()
+    try:
+        total = sum(map(len, encoder.encode_column(column)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert total == 3_000 * 500 * 4 * 4
+    assert peak < 60_000_000
